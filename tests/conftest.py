@@ -65,7 +65,7 @@ def normalize(value):
     if isinstance(value, (list, tuple)):
         return tuple(normalize(v) for v in value)
     if isinstance(value, dict):
-        return tuple(sorted((k, normalize(v)) for k, v in value.items()))
+        return tuple(normalize(v) for v in value.values())
     if hasattr(value, "asDict"):
         return normalize(tuple(value))
     if hasattr(value, "tzinfo") and value.tzinfo is not None:
