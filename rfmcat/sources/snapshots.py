@@ -23,7 +23,6 @@ from pyspark.sql import types as T
 
 from rfmcat.runtime import hadoop_fs
 
-_DATE_PREFIX = "date_id="
 _RUN_PREFIX = "run="
 
 
@@ -35,10 +34,11 @@ def _run_stamp() -> str:
 class SnapshotStore:
     """Dated, versioned snapshots of one output table under ``root``."""
 
-    def __init__(self, spark: SparkSession, root: str, schema: T.StructType):
+    def __init__(self, spark: SparkSession, root: str, schema: T.StructType, key_name: str = "date_id"):
         self.spark = spark
         self.root = root.rstrip("/")
         self.schema = schema
+        self.prefix = f"{key_name}="
 
     # -- listing -----------------------------------------------------------
     def _list(self, path: str) -> list[str]:
@@ -55,9 +55,9 @@ class SnapshotStore:
         """The newest complete run folder of every stored date."""
         found: dict[int, str] = {}
         for name in self._list(self.root):
-            if not name.startswith(_DATE_PREFIX):
+            if not name.startswith(self.prefix):
                 continue
-            key = int(name[len(_DATE_PREFIX):])
+            key = int(name[len(self.prefix):])
             runs = sorted(r for r in self._list(f"{self.root}/{name}") if r.startswith(_RUN_PREFIX))
             for run in reversed(runs):
                 path = f"{self.root}/{name}/{run}"
@@ -69,6 +69,11 @@ class SnapshotStore:
     def dates(self) -> list[int]:
         return sorted(self.complete_runs())
 
+    def latest(self) -> DataFrame:
+        """The snapshot with the largest key; empty when nothing is stored."""
+        keys = self.dates()
+        return self.empty() if not keys else self.read(keys[-1])
+
     def latest_before(self, date_key: int) -> int | None:
         earlier = [k for k in self.dates() if k < date_key]
         return earlier[-1] if earlier else None
@@ -104,7 +109,7 @@ class SnapshotStore:
     # -- writing -----------------------------------------------------------
     def write(self, df: DataFrame, date_key: int, max_file_rows: int | None = None) -> str:
         """Write ``df`` as the complete snapshot of ``date_key``; returns its folder."""
-        path = f"{self.root}/{_DATE_PREFIX}{date_key}/{_RUN_PREFIX}{_run_stamp()}"
+        path = f"{self.root}/{self.prefix}{date_key}/{_RUN_PREFIX}{_run_stamp()}"
         out = df.select([F.col(f.name).cast(f.dataType).alias(f.name) for f in self.schema.fields])
         writer = out.write.mode("errorifexists")
         if max_file_rows:

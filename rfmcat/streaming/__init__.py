@@ -1,0 +1 @@
+"""Structured Streaming jobs: streamed metrics, continuous segment refresh, streamed loading."""
