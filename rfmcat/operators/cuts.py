@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from rfmcat.config import SegmentationConfig
 from rfmcat.operators.percentiles import approx_percentiles, exact_percentiles
-from rfmcat.runtime import bounded_broadcast, materialize
+from rfmcat.runtime import small_table
 
 METRIC_TYPES = {"recency": "int", "frequency": "bigint", "monetary": "decimal(28,4)"}
 COMMON_TYPE = "decimal(28,4)"
@@ -84,5 +84,5 @@ def metric_cuts(eligible: DataFrame, keys: Sequence[str], config: SegmentationCo
 
 def attach_cuts(eligible: DataFrame, cuts: DataFrame, keys: Sequence[str], broadcast_rows: int) -> DataFrame:
     """Give each customer row its group's cuts (one small row per category)."""
-    small = bounded_broadcast(materialize(cuts), broadcast_rows)
+    small = small_table(cuts, broadcast_rows)
     return eligible.join(small, list(keys), "inner")

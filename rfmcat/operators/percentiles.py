@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rfmcat.operators.positions import UPTO, WEIGHT, running_positions
-from rfmcat.runtime import bounded_broadcast, materialize
+from rfmcat.runtime import small_table
 
 P_TYPE = "decimal(9,6)"
 
@@ -77,7 +77,7 @@ def exact_percentiles(
     )
     if by is not None:
         wanted = wanted.drop(by)
-    wanted = bounded_broadcast(materialize(wanted), broadcast_rows)
+    wanted = small_table(wanted, broadcast_rows)
 
     cond = (F.col("_rank") <= F.col(UPTO)) & (F.col("_rank") > F.col(UPTO) - F.col(WEIGHT))
     for g in groups:

@@ -5,11 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rfmcat.config import SegmentationConfig
+from rfmcat.config import BAND_IDS, SegmentationConfig
 from rfmcat.functions.bands import band_by_bounds
 from rfmcat.functions.codes import segment_code
 from rfmcat.operators.cuts import cut_column
-from rfmcat.runtime import bounded_broadcast
 
 
 def recency_band_quantile(config: SegmentationConfig):
@@ -60,11 +59,17 @@ def attach_scores(
     broadcast_rows: int,
 ) -> DataFrame:
     """Look up each band's score (inner joins: a band without a score row
-    drops the customer row) and add ``segment_code``."""
+    drops the customer row) and add ``segment_code``.
+
+    Only rows of the five band ids can match, and band ids are unique in a
+    score table, so each lookup side is at most five rows and is broadcast.
+    """
     out = banded
     for metric, table in (("recency", recency_scores), ("frequency", frequency_scores), ("monetary", monetary_scores)):
-        lookup = table.select(F.col("band_id").alias(f"{metric}_band"), F.col("score").alias(f"_{metric}_score"))
-        out = out.join(bounded_broadcast(lookup, broadcast_rows), f"{metric}_band", "inner")
+        lookup = table.where(F.col("band_id").isin(list(BAND_IDS))).select(
+            F.col("band_id").alias(f"{metric}_band"), F.col("score").alias(f"_{metric}_score")
+        )
+        out = out.join(F.broadcast(lookup), f"{metric}_band", "inner")
     return out.withColumn(
         "segment_code", segment_code(F.col("_recency_score"), F.col("_frequency_score"), F.col("_monetary_score"))
     ).drop("_recency_score", "_frequency_score", "_monetary_score")

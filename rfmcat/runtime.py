@@ -42,9 +42,24 @@ def new_workspace(spark: SparkSession, name: str) -> str:
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Write ``df`` to the shared checkpoint folder and continue from the copy."""
-    shared_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    """Write ``df`` as a Parquet table in the shared folder and continue from it.
+
+    This cuts the lineage (a lost executor never reruns the plan above it),
+    computes ``df`` exactly once, and gives every later branch the same rows.
+    """
+    spark = df.sparkSession
+    path = new_workspace(spark, "stage")
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
+def small_table(df: DataFrame, max_rows: int) -> DataFrame:
+    """Cache a small derived table, check its size, and mark it for broadcast
+    when it holds at most ``max_rows`` rows."""
+    df = df.cache()
+    if df.count() <= max_rows:
+        return F.broadcast(df)
+    return df
 
 
 def bounded_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
