@@ -7,16 +7,24 @@ import pytest
 
 from tests.conftest import assert_same_rows, data_dir, duck_for
 
-MODULES = ["segments", "history", "reports", "quality", "runs"]
+# (module with the queries, module with their reference SQL)
+MODULES = [
+    ("segments", "segments_sql"),
+    ("history", "history_sql"),
+    ("reports", "reports_sql"),
+    ("quality", "quality_sql"),
+    ("runs", "runs_sql"),
+    ("runs", "replays_sql"),
+]
 
 
 def cases():
     out = []
-    for name in MODULES:
-        sql = importlib.import_module(f"rfmcat.plans.{name}_sql")
+    for plan, sql_name in MODULES:
+        sql = importlib.import_module(f"rfmcat.plans.{sql_name}")
         for const in dir(sql):
             if const.isupper() and not const.startswith("_") and const != "PRELUDE":
-                out.append((name, const.lower()))
+                out.append((plan, sql_name, const.lower()))
     return out
 
 
@@ -33,10 +41,10 @@ def duck():
 
 
 @pytest.mark.parametrize("folder", ["odd", "sf0.01"])
-@pytest.mark.parametrize("module, query", cases())
-def test_query_matches_reference_sql(spark, duck, folder, module, query):
-    if folder == "sf0.01" and module not in ("segments", "runs"):
+@pytest.mark.parametrize("module, sql_module, query", cases())
+def test_query_matches_reference_sql(spark, duck, folder, module, sql_module, query):
+    if folder == "sf0.01" and sql_module not in ("segments_sql", "runs_sql"):
         pytest.skip("checked on the odd table set")
     plan = importlib.import_module(f"rfmcat.plans.{module}")
-    sql = getattr(importlib.import_module(f"rfmcat.plans.{module}_sql"), query.upper())
+    sql = getattr(importlib.import_module(f"rfmcat.plans.{sql_module}"), query.upper())
     assert_same_rows(getattr(plan, query)(spark, data_dir(folder)), duck(folder), sql)
