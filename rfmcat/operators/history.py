@@ -23,7 +23,9 @@ def previous_labels(snapshot: DataFrame, with_bands: bool) -> DataFrame:
     which the history join then reports as two rows, as stored.
     """
     cols = [*LABEL_KEYS, "segment_code", *(PREV_BANDS if with_bands else [])]
-    return with_type(snapshot).select(*cols).distinct()
+    # Partitioning on the join key first lets the de-duplication and the
+    # history join share one shuffle of the stored snapshot.
+    return with_type(snapshot).select(*cols).repartition(*LABEL_KEYS).distinct()
 
 
 def attach_previous(current: DataFrame, labels: DataFrame, with_bands: bool) -> DataFrame:

@@ -6,6 +6,7 @@ import datetime as dt
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from rfmcat.config import SegmentationConfig
 from rfmcat.operators.bridge import product_bridge
@@ -15,6 +16,24 @@ from rfmcat.runtime import materialize
 from rfmcat.sources.tables import TableSet, calendar_today
 
 
+def todays_run(calendar: DataFrame, lookback_days: int = 750) -> Run:
+    """The run of the calendar's day 0, with the key of day lag ``lookback_days``
+    as cutoff; both rows are read in one small scan and must be unique."""
+    rows = (
+        calendar.where(F.col("day_lag").isin(0, lookback_days))
+        .select("day_lag", "calendar_date", "date_id")
+        .limit(4)
+        .collect()
+    )
+    today = [r for r in rows if r.day_lag == 0]
+    cutoff = [r for r in rows if r.day_lag == lookback_days]
+    if len(today) != 1:
+        raise ValueError(f"the calendar must have exactly one day with lag 0, found {len(today)}")
+    if len(cutoff) != 1:
+        raise ValueError(f"the calendar must have exactly one row with day lag {lookback_days}, found {len(cutoff)}")
+    return Run(today[0].calendar_date, int(cutoff[0].date_id))
+
+
 @dataclass
 class Inputs:
     """The tables of one data set plus the run they are scored for.
@@ -32,8 +51,9 @@ class Inputs:
     def load(cls, spark: SparkSession, root: str, as_of: dt.date | None = None, lookback_days: int = 750) -> Inputs:
         tables = TableSet(spark, root)
         calendar = tables.calendar_dim
-        day = as_of or calendar_today(calendar)
-        return cls(spark, tables, resolve_run(calendar, day, lookback_days))
+        if as_of is not None:
+            return cls(spark, tables, resolve_run(calendar, as_of, lookback_days))
+        return cls(spark, tables, todays_run(calendar, lookback_days))
 
     @property
     def today(self) -> dt.date:

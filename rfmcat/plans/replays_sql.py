@@ -165,3 +165,10 @@ streak AS (
 )
 SELECT category_id, customer_id, segment_code, CAST(tenure_days AS INTEGER) AS tenure_days FROM streak
 """
+
+DAILY_CODE_STABILITY = multi_run_sql(_LAST_7_DAYS, flat=True) + """
+SELECT date_id, category_id, count(*) AS customers,
+       count(*) FILTER (WHERE prev_segment_code = segment_code) AS unchanged,
+       CAST(count(*) FILTER (WHERE prev_segment_code = segment_code) AS DOUBLE) / count(*) AS unchanged_share
+FROM snapshots WHERE prev_segment_code IS NOT NULL GROUP BY date_id, category_id
+"""

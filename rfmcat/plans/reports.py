@@ -135,3 +135,14 @@ def customer_segment_profile(spark: SparkSession, root: str) -> DataFrame:
     return scored.groupBy("customer_id").agg(
         F.sort_array(F.collect_list(F.struct("category_id", "segment_code"))).alias("segments")
     ).select("customer_id", F.size("segments").cast("int").alias("categories"), "segments")
+
+
+def category_spend_share(spark: SparkSession, root: str) -> DataFrame:
+    """Each scored customer's share of their scored spend that falls in each
+    top-level category, to rank cross-category offers.  Rows with NULL spend,
+    and customers whose scored spend totals zero, get a NULL share."""
+    scored = _flat(spark, root).where(F.col("customer_id").isNotNull())
+    totals = scored.groupBy("customer_id").agg(F.sum("monetary").cast("decimal(38,4)").alias("total_monetary"))
+    joined = scored.join(totals, "customer_id", "inner")
+    share = F.when(F.col("total_monetary") != 0, F.col("monetary").cast("double") / F.col("total_monetary").cast("double"))
+    return joined.select("category_id", "customer_id", "segment_code", "monetary", "total_monetary", share.alias("share"))

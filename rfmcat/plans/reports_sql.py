@@ -64,3 +64,11 @@ SELECT customer_id, CAST(count(*) AS INTEGER) AS categories,
        list({'category_id': category_id, 'segment_code': segment_code} ORDER BY category_id) AS segments
 FROM flat_scored WHERE customer_id IS NOT NULL GROUP BY customer_id
 """
+
+CATEGORY_SPEND_SHARE = PRELUDE + """,
+scored AS (SELECT * FROM flat_scored WHERE customer_id IS NOT NULL),
+totals AS (SELECT customer_id, CAST(sum(monetary) AS DECIMAL(38,4)) AS total_monetary FROM scored GROUP BY customer_id)
+SELECT s.category_id, s.customer_id, s.segment_code, s.monetary, t.total_monetary,
+       CASE WHEN t.total_monetary <> 0 THEN CAST(s.monetary AS DOUBLE) / CAST(t.total_monetary AS DOUBLE) END AS share
+FROM scored s JOIN totals t ON t.customer_id = s.customer_id
+"""

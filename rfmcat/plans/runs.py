@@ -213,3 +213,14 @@ def rfm_flat_point_in_time(spark: SparkSession, root: str, as_of: dt.date | None
     return run_snapshot(inputs, FLAT, store, inputs.run_for(day), lines=lines)
 
 
+
+
+def daily_code_stability(spark: SparkSession, root: str, days: int = 7) -> DataFrame:
+    """Per day and top-level category of the last ``days`` daily runs: how many
+    customers had a code the day before, and how many kept it."""
+    history = rfm_flat_daily_replay(spark, root, days)
+    known = history.where(F.col("prev_segment_code").isNotNull())
+    return known.groupBy("date_id", "category_id").agg(
+        F.count(F.lit(1)).alias("customers"),
+        F.count(F.when(F.col("prev_segment_code") == F.col("segment_code"), 1)).alias("unchanged"),
+    ).withColumn("unchanged_share", (F.col("unchanged") / F.col("customers")).cast("double"))
