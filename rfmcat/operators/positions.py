@@ -16,7 +16,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rfmcat.runtime import default_parallelism, materialize, small_table
+from rfmcat.runtime import cached_rows, default_parallelism, materialize
 
 SLICE = "_slice"
 WEIGHT = "_weight"
@@ -57,12 +57,13 @@ def running_positions(
 
     slice_sums = sliced.groupBy(SLICE, *groups).agg(F.sum(WEIGHT).alias("_slice_weight"))
     earlier = Window.partitionBy(*groups).orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = small_table(
-        slice_sums.withColumn("_offset", F.coalesce(F.sum("_slice_weight").over(earlier), F.lit(0).cast("long"))),
-        broadcast_rows,
+    offsets, n_offsets = cached_rows(
+        slice_sums.withColumn("_offset", F.coalesce(F.sum("_slice_weight").over(earlier), F.lit(0).cast("long")))
     )
     totals = offsets.groupBy(*groups).agg((F.max(F.col("_offset") + F.col("_slice_weight"))).alias("_total"))
     small = offsets.select(F.col(SLICE).alias("_o_slice"), *[F.col(g).alias(f"_o_{g}") for g in groups], "_offset")
+    if n_offsets <= broadcast_rows:
+        small = F.broadcast(small)
 
     inside = Window.partitionBy(SLICE, *groups).orderBy(*ordered).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     cond = F.col(SLICE) == F.col("_o_slice")

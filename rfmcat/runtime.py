@@ -53,13 +53,17 @@ def materialize(df: DataFrame) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def cached_rows(df: DataFrame) -> tuple[DataFrame, int]:
+    """Cache a small derived table and count its rows."""
+    df = df.cache()
+    return df, df.count()
+
+
 def small_table(df: DataFrame, max_rows: int) -> DataFrame:
     """Cache a small derived table, check its size, and mark it for broadcast
     when it holds at most ``max_rows`` rows."""
-    df = df.cache()
-    if df.count() <= max_rows:
-        return F.broadcast(df)
-    return df
+    df, n = cached_rows(df)
+    return F.broadcast(df) if n <= max_rows else df
 
 
 def bounded_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
