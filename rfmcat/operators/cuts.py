@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rfmcat.config import SegmentationConfig
-from rfmcat.operators.percentiles import approx_percentiles, exact_percentiles
+from rfmcat.operators.percentiles import approx_percentiles, exact_percentiles_bounded
 from rfmcat.runtime import small_table
 
 METRIC_TYPES = {"recency": "int", "frequency": "bigint", "monetary": "decimal(28,4)"}
@@ -35,22 +35,26 @@ def cut_columns(config: SegmentationConfig) -> list[str]:
     return [cut_column(m, p) for m, ps in cut_plan(config).items() for p in ps]
 
 
-def metric_cuts(eligible: DataFrame, keys: Sequence[str], config: SegmentationConfig, method: str | None = None) -> DataFrame:
-    """One row per group of ``keys`` with each cut in its metric's own type.
+def metric_cuts_bounded(
+    eligible: DataFrame, keys: Sequence[str], config: SegmentationConfig, method: str | None = None
+) -> tuple[DataFrame, int | None]:
+    """One row per group of ``keys`` with each cut in its metric's own type,
+    and a proven bound on the number of rows (None when unknown).
 
     ``exact``: all metrics are stacked into one long column and cut in a
     single distributed pass.  ``approx``: one sketch aggregation per group.
-    A metric with no non-NULL value in a group gets NULL cuts.
+    A metric with no non-NULL value in a group gets NULL cuts.  Every
+    eligible group has a frequency (a count, never NULL), so every group
+    gets a row.
     """
     plan = cut_plan(config)
     method = method or config.percentile_method
-    groups = eligible.select(*keys).distinct()
     if method == "exact":
         stacked = F.array(
             *[F.struct(F.lit(m).alias("metric"), F.col(m).cast(COMMON_TYPE).alias("value")) for m in plan]
         )
         long = eligible.select(*keys, F.inline(stacked))
-        cuts = exact_percentiles(
+        cuts, bound = exact_percentiles_bounded(
             long, [*keys, "metric"], "value", plan, by="metric", broadcast_rows=config.broadcast_rows
         )
         wide = cuts.groupBy(*keys).agg(
@@ -62,7 +66,8 @@ def metric_cuts(eligible: DataFrame, keys: Sequence[str], config: SegmentationCo
                 for p in ps
             ]
         )
-    elif method == "approx":
+        return wide.select(*keys, *cut_columns(config)), bound
+    if method == "approx":
         parts = []
         for m, ps in plan.items():
             one = approx_percentiles(eligible, keys, m, ps, config.approx_accuracy)
@@ -77,12 +82,25 @@ def metric_cuts(eligible: DataFrame, keys: Sequence[str], config: SegmentationCo
         wide = parts[0]
         for part in parts[1:]:
             wide = wide.join(part, list(keys), "full_outer")
-    else:
-        raise ValueError(f"unknown percentile method {method!r}")
-    return groups.join(wide, list(keys), "left").select(*keys, *cut_columns(config))
+        return wide.select(*keys, *cut_columns(config)), None
+    raise ValueError(f"unknown percentile method {method!r}")
+
+
+def metric_cuts(eligible: DataFrame, keys: Sequence[str], config: SegmentationConfig, method: str | None = None) -> DataFrame:
+    """One row per group of ``keys`` with its cuts (see :func:`metric_cuts_bounded`)."""
+    return metric_cuts_bounded(eligible, keys, config, method)[0]
+
 
+def attach_cuts(
+    eligible: DataFrame, cuts: DataFrame, keys: Sequence[str], broadcast_rows: int, bound: int | None = None
+) -> DataFrame:
+    """Give each customer row its group's cuts (one small row per category).
 
-def attach_cuts(eligible: DataFrame, cuts: DataFrame, keys: Sequence[str], broadcast_rows: int) -> DataFrame:
-    """Give each customer row its group's cuts (one small row per category)."""
-    small = small_table(cuts, broadcast_rows)
+    With a proven ``bound`` on the cut rows no count is needed; otherwise the
+    cuts are cached and counted before they are broadcast.
+    """
+    if bound is not None and bound <= broadcast_rows:
+        small = F.broadcast(cuts)
+    else:
+        small = small_table(cuts, broadcast_rows)
     return eligible.join(small, list(keys), "inner")

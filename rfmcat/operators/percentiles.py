@@ -20,7 +20,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rfmcat.operators.positions import UPTO, WEIGHT, running_positions
-from rfmcat.runtime import small_table
 
 P_TYPE = "decimal(9,6)"
 
@@ -40,7 +39,7 @@ def _probability_expr(probabilities: Sequence[Decimal] | Mapping[str, Sequence[D
     return arr(probabilities)
 
 
-def exact_percentiles(
+def exact_percentiles_bounded(
     df: DataFrame,
     group_cols: Sequence[str],
     value_col: str,
@@ -48,21 +47,18 @@ def exact_percentiles(
     by: str | None = None,
     slices: int | None = None,
     broadcast_rows: int = 2_000_000,
-) -> DataFrame:
-    """One row per group and p: ``group_cols``, ``p``, ``cut``.
-
-    NULL values are ignored.  Groups with no non-NULL value give no rows, so
-    callers left-join to keep them with NULL cuts.  ``probabilities`` is a
-    list, or a mapping from the values of column ``by`` (one of the group
-    columns) to lists.
-    """
+) -> tuple[DataFrame, int]:
+    """:func:`exact_percentiles` plus a proven upper bound on the number of
+    groups in the result, known without counting it."""
     groups = list(group_cols)
     counts = (
         df.where(F.col(value_col).isNotNull())
         .groupBy(*groups, value_col)
         .agg(F.count(F.lit(1)).alias("_count"))
     )
-    positioned, totals = running_positions(counts, groups, [value_col], weight_col="_count", slices=slices, broadcast_rows=broadcast_rows)
+    positioned, totals, group_bound = running_positions(
+        counts, groups, [value_col], weight_col="_count", slices=slices, broadcast_rows=broadcast_rows
+    )
 
     wanted = totals.select(
         *[F.col(g).alias(f"_w_{g}") for g in groups],
@@ -77,12 +73,35 @@ def exact_percentiles(
     )
     if by is not None:
         wanted = wanted.drop(by)
-    wanted = small_table(wanted, broadcast_rows)
+    # At most one row per group and probability.
+    most_ps = max(len(v) for v in probabilities.values()) if isinstance(probabilities, Mapping) else len(probabilities)
+    if group_bound * most_ps <= broadcast_rows:
+        wanted = F.broadcast(wanted)
 
     cond = (F.col("_rank") <= F.col(UPTO)) & (F.col("_rank") > F.col(UPTO) - F.col(WEIGHT))
     for g in groups:
         cond = cond & F.col(g).eqNullSafe(F.col(f"_w_{g}"))
-    return positioned.join(wanted, cond, "inner").select(*groups, "p", F.col(value_col).alias("cut"))
+    cuts = positioned.join(wanted, cond, "inner").select(*groups, "p", F.col(value_col).alias("cut"))
+    return cuts, group_bound
+
+
+def exact_percentiles(
+    df: DataFrame,
+    group_cols: Sequence[str],
+    value_col: str,
+    probabilities: Sequence[Decimal] | Mapping[str, Sequence[Decimal]],
+    by: str | None = None,
+    slices: int | None = None,
+    broadcast_rows: int = 2_000_000,
+) -> DataFrame:
+    """One row per group and p: ``group_cols``, ``p``, ``cut``.
+
+    NULL values are ignored.  Groups with no non-NULL value give no rows, so
+    callers left-join to keep them with NULL cuts.  ``probabilities`` is a
+    list, or a mapping from the values of column ``by`` (one of the group
+    columns) to lists.
+    """
+    return exact_percentiles_bounded(df, group_cols, value_col, probabilities, by, slices, broadcast_rows)[0]
 
 
 def approx_percentiles(

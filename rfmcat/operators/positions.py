@@ -37,8 +37,9 @@ def running_positions(
     With no weight every row weighs 1, so ``_upto`` is the row number.  The
     order must be total inside a group for row numbers to be unique.
 
-    Returns ``(rows, totals)``; ``totals`` has one row per group with its
-    total weight in ``_total``.
+    Returns ``(rows, totals, bound)``; ``totals`` has one row per group with
+    its total weight in ``_total``, and ``bound`` is a proven upper bound on
+    the number of groups (the number of (slice, group) pairs).
     """
     spark = df.sparkSession
     groups = list(group_cols)
@@ -75,7 +76,7 @@ def running_positions(
     if not group_cols:
         rows = rows.drop("_all")
         totals = totals.drop("_all")
-    return rows, totals
+    return rows, totals, n_offsets
 
 
 def number_rows(df: DataFrame, order_cols: Sequence[Column | str], name: str = "row_num", slices: int | None = None) -> DataFrame:
@@ -83,5 +84,5 @@ def number_rows(df: DataFrame, order_cols: Sequence[Column | str], name: str = "
 
     Numbers are consecutive and unique when the order is total.
     """
-    rows, _ = running_positions(df, [], order_cols, slices=slices)
+    rows, _, _ = running_positions(df, [], order_cols, slices=slices)
     return rows.withColumn(name, F.col(UPTO)).drop(UPTO, WEIGHT, SLICE)

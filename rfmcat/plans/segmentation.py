@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from rfmcat.config import SegmentationConfig
 from rfmcat.functions.dates import date_to_key, key_of
 from rfmcat.operators.bridge import attach_categories, product_bridge
-from rfmcat.operators.cuts import attach_cuts, metric_cuts
+from rfmcat.operators.cuts import attach_cuts, metric_cuts_bounded
 from rfmcat.operators.history import attach_previous, previous_labels
 from rfmcat.operators.lines import Run, filter_known_products, filter_status, tag_runs
 from rfmcat.operators.metrics import filter_eligible, group_metrics
@@ -102,8 +102,8 @@ def score_metrics(metrics: DataFrame, scores: Scores, runs: Sequence[Run], confi
     """
     keys = group_keys(runs)
     eligible = materialize(filter_eligible(metrics, config.min_orders, config.max_recency))
-    cuts = metric_cuts(eligible, keys, config)
-    banded = band_metrics(attach_cuts(eligible, cuts, keys, config.broadcast_rows), config)
+    cuts, bound = metric_cuts_bounded(eligible, keys, config)
+    banded = band_metrics(attach_cuts(eligible, cuts, keys, config.broadcast_rows, bound), config)
     scored = attach_scores(banded, scores.recency, scores.frequency, scores.monetary, config.broadcast_rows)
     return scored.select("run_date", "type_id", "category_id", "customer_id", *METRICS, *BANDS, "segment_code")
 

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from rfmcat.config import FLAT, HIERARCHY, SegmentationConfig
 from rfmcat.operators import bridge as bridge_ops
 from rfmcat.operators import lines as line_ops
-from rfmcat.operators.cuts import attach_cuts, cut_columns, metric_cuts
+from rfmcat.operators.cuts import attach_cuts, cut_columns, metric_cuts, metric_cuts_bounded
 from rfmcat.operators.metrics import filter_eligible, group_metrics
 from rfmcat.operators.percentiles import exact_percentiles
 from rfmcat.operators.scoring import attach_scores, band_metrics, band_scores as stack_scores
@@ -136,7 +136,8 @@ def approx_hierarchy_cuts(spark: SparkSession, root: str) -> DataFrame:
 def _with_cuts(inputs: Inputs, config: SegmentationConfig) -> DataFrame:
     eligible = _eligible(inputs, config)
     keys = ["type_id", "category_id"]
-    return attach_cuts(eligible, metric_cuts(eligible, keys, config), keys, config.broadcast_rows)
+    cuts, bound = metric_cuts_bounded(eligible, keys, config)
+    return attach_cuts(eligible, cuts, keys, config.broadcast_rows, bound)
 
 
 def metrics_with_cuts(spark: SparkSession, root: str) -> DataFrame:
