@@ -9,6 +9,7 @@ so accepted plus quarantined rows account for every input row once.
 
 from __future__ import annotations
 
+import logging
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,6 +20,8 @@ from rfmcat.functions.dates import is_valid_key
 from rfmcat.runtime import default_parallelism
 from rfmcat.schemas import ORDER_LINE_COLUMNS, ORDER_LINES
 
+log = logging.getLogger("rfmcat.ingest")
+
 QUARANTINE = T.StructType([*ORDER_LINES.fields, T.StructField("reason", T.StringType(), True)])
 
 
@@ -62,12 +65,15 @@ def ingest_order_lines(spark: SparkSession, lines: DataFrame, target: str, slice
     typed = lines.select([F.col(f.name).cast(f.dataType).alias(f.name) for f in ORDER_LINES.fields])
     by_day_layout(accepted_lines(typed), slices).write.mode("errorifexists").partitionBy("date_id").parquet(accepted_path)
     quarantined_lines(typed).write.mode("errorifexists").parquet(quarantine_path)
-    return IngestResult(
+    result = IngestResult(
         accepted_path,
         quarantine_path,
         read_accepted(spark, accepted_path).count(),
         spark.read.schema(QUARANTINE).parquet(quarantine_path).count(),
     )
+    log.info("accepted %d order lines into %s, quarantined %d into %s",
+             result.accepted, accepted_path, result.quarantined, quarantine_path)
+    return result
 
 
 def read_accepted(spark: SparkSession, path: str) -> DataFrame:

@@ -72,3 +72,28 @@ def test_empty_result_is_a_complete_empty_snapshot(spark):
     assert out.count() == 0
     assert st.dates() == [20240630]
     assert out.columns == FLAT_SNAPSHOT.fieldNames()
+
+
+def test_stopped_replay_resumes_from_the_last_complete_day(spark):
+    from rfmcat.plans.runs import replay
+    from tests.test_golden import make_inputs as fixture
+
+    class FixtureInputs:
+        def __init__(self):
+            self.lines, self.products, self.scores = fixture(spark)
+
+        def bridge(self, config):
+            from rfmcat.operators.bridge import product_bridge
+            return product_bridge(self.products, config.levels)
+
+    runs = [seg.resolve_run(None, AS_OF - dt.timedelta(days=i), 750) for i in reversed(range(4))]
+    whole = store(spark)
+    all_at_once = sorted(map(tuple, replay(FixtureInputs(), FLAT, whole, runs).collect()))
+
+    stopped = store(spark)
+    replay(FixtureInputs(), FLAT, stopped, runs[:2])
+    resumed = sorted(map(tuple, replay(FixtureInputs(), FLAT, stopped, runs).collect()))
+    assert resumed == all_at_once
+    assert stopped.dates() == [r.run_key for r in runs]
+    with_prev = [r for r in all_at_once if r[0] != runs[0].run_key]
+    assert with_prev and all(r[-1] is not None for r in with_prev if r[2] in (1, 3))
