@@ -9,6 +9,7 @@ from rfmcat.functions.dates import (
     is_valid_key,
     key_of,
     key_to_date,
+    run_date,
     utc_day_number,
 )
 
@@ -20,6 +21,7 @@ __all__ = [
     "is_valid_key",
     "key_of",
     "key_to_date",
+    "run_date",
     "segment_code",
     "utc_day_number",
 ]

@@ -70,3 +70,8 @@ def utc_day_number(ts: Column | str) -> Column:
     """Days since 1970-01-01 of the UTC calendar day of a timestamp,
     independent of the session time zone."""
     return F.floor(F.unix_micros(_col(ts)) / F.lit(86_400_000_000)).cast("int")
+
+
+def run_date(as_of: dt.date | None = None) -> Column:
+    """The run date as a constant: ``as_of``, or today's date read once on the driver."""
+    return F.lit(as_of or dt.date.today())

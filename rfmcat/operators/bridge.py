@@ -36,3 +36,15 @@ def attach_categories(lines: DataFrame, bridge: DataFrame, broadcast_rows: int,
     """
     side = bridge if type_ids is None else bridge.where(F.col("type_id").isin(list(type_ids)))
     return lines.join(bounded_broadcast(side, broadcast_rows), "item_id", "inner")
+
+
+def tag_level(df: DataFrame, category_col: str, type_id: int) -> DataFrame:
+    """Give one level's rows the common key: ``category_col`` becomes
+    ``details_id``, with the level's ``type_id`` and the constant brand marker -1."""
+    rest = [c for c in df.columns if c not in (category_col, "type_id")]
+    return df.select(
+        F.lit(type_id).cast("int").alias("type_id"),
+        F.col(category_col).alias("details_id"),
+        F.lit(-1).cast("int").alias("brand_id"),
+        *rest,
+    )

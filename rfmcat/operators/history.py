@@ -37,3 +37,18 @@ def attach_previous(current: DataFrame, labels: DataFrame, with_bands: bool) ->
         *([F.col(b).alias(f"prev_{b}") for b in PREV_BANDS] if with_bands else []),
     )
     return current.join(prev, LABEL_KEYS, "left")
+
+
+def attach_previous_code(current: DataFrame, previous: DataFrame) -> DataFrame:
+    """Left join of the previous run's distinct codes on (category, customer)."""
+    return attach_previous(with_type(current), previous_labels(previous, with_bands=False), with_bands=False)
+
+
+def attach_previous_bands(current: DataFrame, previous: DataFrame) -> DataFrame:
+    """Left join of the previous run's distinct codes and bands on (level, category, customer)."""
+    return attach_previous(current, previous_labels(previous, with_bands=True), with_bands=True)
+
+
+def migration_counts(snapshot: DataFrame, group: list[str]) -> DataFrame:
+    """Rows per group, previous code and current code; a NULL previous code is new."""
+    return snapshot.groupBy(*group, "prev_segment_code", "segment_code").agg(F.count(F.lit(1)).alias("customers"))

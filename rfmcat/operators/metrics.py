@@ -47,3 +47,32 @@ def filter_eligible(metrics: DataFrame, min_orders: int = 2, max_recency: int =
     """Repeat customers who are still active: frequency >= min_orders and
     recency <= max_recency, judged per row."""
     return metrics.where((F.col("frequency") >= min_orders) & (F.col("recency") <= max_recency))
+
+
+def recency(sales: DataFrame, keys: Sequence[str], as_of: dt.date) -> DataFrame:
+    """Days from each group's latest line to ``as_of``."""
+    return sales.groupBy(*keys).agg(
+        days_between(key_to_date(F.max("date_id")), F.lit(as_of)).cast("int").alias("recency")
+    )
+
+
+def frequency(sales: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Distinct non-NULL orders per group (lines of one order count once)."""
+    return sales.groupBy(*keys).agg(F.count_distinct("order_id").cast("long").alias("frequency"))
+
+
+def monetary(sales: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Summed non-NULL line value per group, NULL when there is none."""
+    return sales.groupBy(*keys).agg(F.sum("nmv").cast("decimal(28,4)").alias("monetary"))
+
+
+def category_metrics(sales: DataFrame, bridge: DataFrame, as_of: dt.date, type_ids: Sequence[int] = (1,)) -> DataFrame:
+    """All three metrics per (type_id, category_id, customer_id) in one
+    aggregation, for lines already limited to the run's window."""
+    tagged = sales.join(bridge.where(F.col("type_id").isin(list(type_ids))), "item_id", "inner")
+    return group_metrics(tagged, ["type_id", "category_id"], as_of)
+
+
+def hierarchy_metrics(sales: DataFrame, bridge: DataFrame, as_of: dt.date) -> DataFrame:
+    """The three metrics at every level of the bridge, each straight from the lines."""
+    return category_metrics(sales, bridge, as_of, (1, 2, 3))

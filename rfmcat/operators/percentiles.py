@@ -121,3 +121,20 @@ def approx_percentiles(
         F.col("_cuts").alias("cut"),
     )
     return agg.where(F.col("_cuts").isNotNull()).select(*group_cols, F.inline(pairs))
+
+
+def discrete_percentiles(
+    df: DataFrame,
+    keys: Sequence[str],
+    column: str,
+    ps: Sequence[Decimal],
+    method: str = "exact",
+    accuracy: int = 10000,
+) -> DataFrame:
+    """Discrete percentiles of ``column`` per group of ``keys``: one row per
+    group and p with its ``cut``; ``method`` is "exact" or "approx"."""
+    if method == "exact":
+        return exact_percentiles(df, keys, column, ps)
+    if method == "approx":
+        return approx_percentiles(df, keys, column, ps, accuracy)
+    raise ValueError(f"unknown percentile method {method!r}")

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -11,6 +13,15 @@ from rfmcat.functions.codes import segment_code
 from rfmcat.operators.cuts import cut_column
 
 
+@dataclass(frozen=True)
+class Scores:
+    """The three band-to-score lookup tables."""
+
+    recency: DataFrame
+    frequency: DataFrame
+    monetary: DataFrame
+
+
 def recency_band_quantile(config: SegmentationConfig):
     return band_by_bounds(F.col("recency"), [F.col(cut_column("recency", p)) for p in config.recency_percentiles])
 
@@ -27,6 +38,26 @@ def monetary_band(config: SegmentationConfig):
     return band_by_bounds(F.col("monetary"), [F.col(cut_column("monetary", p)) for p in config.monetary_percentiles])
 
 
+def band_recency_quantile(df: DataFrame, config: SegmentationConfig) -> DataFrame:
+    """Add ``recency_band`` against the row's recency cuts; 10 is most recent."""
+    return df.withColumn("recency_band", recency_band_quantile(config))
+
+
+def band_recency_fixed(df: DataFrame, config: SegmentationConfig) -> DataFrame:
+    """Add ``recency_band`` against fixed, inclusive day limits."""
+    return df.withColumn("recency_band", recency_band_fixed(config))
+
+
+def band_frequency(df: DataFrame, config: SegmentationConfig) -> DataFrame:
+    """Add ``frequency_band`` against the row's order-count cuts; 50 is most orders."""
+    return df.withColumn("frequency_band", frequency_band(config))
+
+
+def band_monetary(df: DataFrame, config: SegmentationConfig) -> DataFrame:
+    """Add ``monetary_band`` against the row's spend cuts; NULL spend gives 50."""
+    return df.withColumn("monetary_band", monetary_band(config))
+
+
 def band_metrics(with_cuts: DataFrame, config: SegmentationConfig) -> DataFrame:
     """Add recency_band, frequency_band and monetary_band.
 

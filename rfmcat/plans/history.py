@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rfmcat.config import FLAT, HIERARCHY
-from rfmcat.operators.history import previous_labels
+from rfmcat.operators.history import migration_counts, previous_labels
 from rfmcat.operators.positions import number_rows
 from rfmcat.plans import segmentation as seg
 from rfmcat.plans.inputs import Inputs
@@ -21,13 +21,13 @@ from rfmcat.plans.segments import flat_scored, hierarchy_scored
 def flat_with_history(inputs: Inputs, previous: DataFrame | None = None) -> DataFrame:
     """The flat run's snapshot rows, with the stored previous snapshot attached."""
     prev = inputs.tables.flat_previous if previous is None else previous
-    return seg.snapshot_rows(seg.with_history(flat_scored(inputs), prev, FLAT), FLAT)
+    return seg.project_snapshot(seg.with_history(flat_scored(inputs), prev, FLAT), FLAT)
 
 
 def hierarchy_with_history(inputs: Inputs, previous: DataFrame | None = None) -> DataFrame:
     """The hierarchical run's snapshot rows, with the stored previous snapshot attached."""
     prev = inputs.tables.detail_previous if previous is None else previous
-    return seg.snapshot_rows(seg.with_history(hierarchy_scored(inputs), prev, HIERARCHY), HIERARCHY)
+    return seg.project_snapshot(seg.with_history(hierarchy_scored(inputs), prev, HIERARCHY), HIERARCHY)
 
 
 def previous_flat_labels(spark: SparkSession, root: str) -> DataFrame:
@@ -59,16 +59,12 @@ def snapshot_key_conflicts(spark: SparkSession, root: str) -> DataFrame:
 
 def segment_migration(spark: SparkSession, root: str) -> DataFrame:
     """Customers per top-level category moving from each previous code to each current one."""
-    rows = flat_with_history(Inputs.load(spark, root))
-    return rows.groupBy("category_id", "prev_segment_code", "segment_code").agg(F.count(F.lit(1)).alias("customers"))
+    return migration_counts(flat_with_history(Inputs.load(spark, root)), ["category_id"])
 
 
 def hierarchy_segment_migration(spark: SparkSession, root: str) -> DataFrame:
     """Customers per level and category moving between codes since the last run."""
-    rows = hierarchy_with_history(Inputs.load(spark, root))
-    return rows.groupBy("type_id", "category_id", "prev_segment_code", "segment_code").agg(
-        F.count(F.lit(1)).alias("customers")
-    )
+    return migration_counts(hierarchy_with_history(Inputs.load(spark, root)), ["type_id", "category_id"])
 
 
 def band_transitions(spark: SparkSession, root: str) -> DataFrame:

@@ -8,10 +8,11 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rfmcat.config import SegmentationConfig
+from rfmcat.config import ALL_LEVELS, SegmentationConfig
 from rfmcat.operators.bridge import product_bridge
 from rfmcat.operators.lines import Run
-from rfmcat.plans.segmentation import Scores, resolve_run
+from rfmcat.operators.scoring import Scores
+from rfmcat.plans.segmentation import resolve_run
 from rfmcat.runtime import materialize
 from rfmcat.sources.tables import TableSet, calendar_today
 
@@ -78,7 +79,5 @@ class Inputs:
     def bridge(self, config: SegmentationConfig) -> DataFrame:
         """The item-to-category bridge of all levels, written once and reused."""
         if "all" not in self._bridges:
-            from rfmcat.config import ALL_LEVELS
-
             self._bridges["all"] = materialize(product_bridge(self.products, ALL_LEVELS))
         return self._bridges["all"]

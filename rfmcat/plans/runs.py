@@ -58,7 +58,7 @@ def run_snapshot(
     run = run or inputs.run
     source = inputs.lines if lines is None else lines
     scored = seg.scored_segments(source, inputs.products, inputs.scores, [run], config, inputs.bridge(config))
-    rows = seg.snapshot_rows(seg.with_history(scored, _previous(store, run.run_key), config), config)
+    rows = seg.project_snapshot(seg.with_history(scored, _previous(store, run.run_key), config), config)
     store.write(rows, run.run_key, config.file_rows)
     return store.read(run.run_key)
 
@@ -79,7 +79,7 @@ def replay(
         )
         for run in pending:
             day = scored.where(F.col("run_date") == F.lit(run.run_date))
-            rows = seg.snapshot_rows(seg.with_history(day, _previous(store, run.run_key), config), config)
+            rows = seg.project_snapshot(seg.with_history(day, _previous(store, run.run_key), config), config)
             store.write(rows, run.run_key, config.file_rows)
     keys = [r.run_key for r in runs]
     return store.history().where(F.col("date_id").isin(keys))

@@ -10,20 +10,20 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Sequence
-from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rfmcat.config import SegmentationConfig
+from rfmcat.config import FLAT, HIERARCHY, SegmentationConfig
 from rfmcat.functions.dates import date_to_key, key_of
 from rfmcat.operators.bridge import attach_categories, product_bridge
 from rfmcat.operators.cuts import attach_cuts, metric_cuts_bounded
 from rfmcat.operators.history import attach_previous, previous_labels
 from rfmcat.operators.lines import Run, filter_known_products, filter_status, tag_runs
 from rfmcat.operators.metrics import filter_eligible, group_metrics
-from rfmcat.operators.scoring import attach_scores, band_metrics
+from rfmcat.operators.scoring import Scores, attach_scores, band_metrics
 from rfmcat.runtime import materialize
+from rfmcat.sources.tables import default_scores
 
 METRICS = ["recency", "frequency", "monetary"]
 BANDS = ["recency_band", "frequency_band", "monetary_band"]
@@ -57,15 +57,6 @@ def resolve_run(calendar: DataFrame | None, as_of: dt.date, days: int = 750) ->
     return Run(as_of, lookback_cutoff(calendar, days, as_of))
 
 
-@dataclass(frozen=True)
-class Scores:
-    """The three band-to-score lookup tables."""
-
-    recency: DataFrame
-    frequency: DataFrame
-    monetary: DataFrame
-
-
 def group_keys(runs: Sequence[Run]) -> list[str]:
     """Cut groups: per level and category, and per run date when there are several."""
     return ["run_date", "type_id", "category_id"] if len(runs) > 1 else ["type_id", "category_id"]
@@ -134,7 +125,7 @@ def with_history(scored: DataFrame, previous: DataFrame | None, config: Segmenta
     return attach_previous(scored, previous_labels(previous, config.history_bands), config.history_bands)
 
 
-def snapshot_rows(scored_with_history: DataFrame, config: SegmentationConfig) -> DataFrame:
+def project_snapshot(scored_with_history: DataFrame, config: SegmentationConfig) -> DataFrame:
     """Shape rows as the stored snapshot: the flat layout has no type_id."""
     cols = [date_to_key(F.col("run_date")).alias("date_id")]
     if not config.flat:
@@ -151,19 +142,25 @@ def segment_rows(scored: DataFrame, config: SegmentationConfig) -> DataFrame:
     return scored.select(*cols, "category_id", "customer_id", *METRICS, *BANDS, "segment_code")
 
 
-def rfm_flat(lines, products, scores, run, previous=None, config=None, bridge=None) -> DataFrame:
-    """The flat job for one run: top-level segments with the previous code."""
-    from rfmcat.config import FLAT
+def _run_job(sales, products, as_of, previous, scores, calendar, config, bridge):
+    run = as_of if isinstance(as_of, Run) else resolve_run(calendar, as_of, config.lookback_days)
+    if scores is None:
+        spark = sales.sparkSession
+        scores = Scores(default_scores(spark, "recency"), default_scores(spark, "frequency"), default_scores(spark, "monetary"))
+    scored = scored_segments(sales, products, scores, [run], config, bridge)
+    return project_snapshot(with_history(scored, previous, config), config)
 
-    config = config or FLAT
-    scored = scored_segments(lines, products, scores, [run], config, bridge)
-    return snapshot_rows(with_history(scored, previous, config), config)
 
+def rfm_flat(sales, products, as_of, previous=None, scores=None, calendar=None, config=FLAT, bridge=None) -> DataFrame:
+    """The flat job for one run date: top-level segments with the previous code.
+
+    ``as_of`` is the run date (or a resolved :class:`Run`); the window's
+    cutoff comes from ``calendar`` when given, else ``as_of`` minus the
+    lookback.  ``scores`` defaults to the standard band scores.
+    """
+    return _run_job(sales, products, as_of, previous, scores, calendar, config, bridge)
 
-def rfm_hierarchy(lines, products, scores, run, previous=None, config=None, bridge=None) -> DataFrame:
-    """The hierarchical job for one run: all three levels, previous code and bands."""
-    from rfmcat.config import HIERARCHY
 
-    config = config or HIERARCHY
-    scored = scored_segments(lines, products, scores, [run], config, bridge)
-    return snapshot_rows(with_history(scored, previous, config), config)
+def rfm_hierarchy(sales, products, as_of, previous=None, scores=None, calendar=None, config=HIERARCHY, bridge=None) -> DataFrame:
+    """The hierarchical job for one run date: all three levels, previous code and bands."""
+    return _run_job(sales, products, as_of, previous, scores, calendar, config, bridge)

@@ -19,10 +19,11 @@ from rfmcat.operators import lines as line_ops
 from rfmcat.operators.cuts import attach_cuts, cut_columns, metric_cuts, metric_cuts_bounded
 from rfmcat.operators.metrics import filter_eligible, group_metrics
 from rfmcat.operators.percentiles import exact_percentiles
-from rfmcat.operators.scoring import attach_scores, band_metrics, band_scores as stack_scores
+from rfmcat.operators.scoring import band_metrics, recency_band_fixed
+from rfmcat.operators.scoring import band_scores as stack_scores
 from rfmcat.plans import segmentation as seg
 from rfmcat.plans.inputs import Inputs
-from rfmcat.runtime import bounded_broadcast, materialize
+from rfmcat.runtime import materialize
 
 LINE_COLUMNS = ["customer_id", "order_id", "item_id", "product_item_id", "date_id", "nmv", "order_status", "loaded_at"]
 METRIC_COLUMNS = ["recency", "frequency", "monetary"]
@@ -181,8 +182,6 @@ def monetary_bands(spark: SparkSession, root: str) -> DataFrame:
 def recency_fixed_bands(spark: SparkSession, root: str) -> DataFrame:
     """Recency band at every level from fixed, inclusive day limits."""
     eligible = _eligible(Inputs.load(spark, root), HIERARCHY)
-    from rfmcat.operators.scoring import recency_band_fixed
-
     return eligible.select(*DETAIL_KEYS, "recency", recency_band_fixed(HIERARCHY).alias("recency_band"))
 
 
@@ -223,19 +222,9 @@ def union_levels(*frames: DataFrame) -> DataFrame:
 def stacked_levels(spark: SparkSession, root: str) -> DataFrame:
     """The per-level banded rows stacked, tagged with level and brand marker -1."""
     scored = hierarchy_scored(Inputs.load(spark, root))
+    cols = ["category_id", "customer_id", "recency", "recency_band", "frequency", "frequency_band", "monetary", "monetary_band"]
     per_level = [
-        scored.where(F.col("type_id") == t).select(
-            F.lit(t).cast("int").alias("type_id"),
-            F.col("category_id").alias("details_id"),
-            F.lit(-1).cast("int").alias("brand_id"),
-            "customer_id",
-            "recency",
-            "recency_band",
-            "frequency",
-            "frequency_band",
-            "monetary",
-            "monetary_band",
-        )
+        bridge_ops.tag_level(scored.where(F.col("type_id") == t).select(*cols), "category_id", t)
         for t in HIERARCHY.type_ids
     ]
     return union_levels(*per_level)

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from rfmcat.runtime import hadoop_fs
+from rfmcat.schemas import DETAIL_SNAPSHOT, FLAT_SNAPSHOT
 
 _RUN_PREFIX = "run="
 
@@ -116,3 +117,22 @@ class SnapshotStore:
             writer = writer.option("maxRecordsPerFile", int(max_file_rows))
         writer.parquet(path)
         return path
+
+
+def read_previous_snapshot(spark: SparkSession, root: str, as_of: dt.date, schema: T.StructType) -> DataFrame:
+    """The newest complete snapshot under ``root`` dated before ``as_of``; empty on a first run."""
+    key = as_of.year * 10000 + as_of.month * 100 + as_of.day
+    return SnapshotStore(spark, root, schema).read_previous(key)
+
+
+def write_flat_snapshot(df: DataFrame, root: str, as_of: dt.date) -> str:
+    """Store ``df`` as the complete flat snapshot of ``as_of``."""
+    key = as_of.year * 10000 + as_of.month * 100 + as_of.day
+    return SnapshotStore(df.sparkSession, root, FLAT_SNAPSHOT).write(df, key)
+
+
+def write_hierarchy_snapshot(df: DataFrame, root: str, as_of: dt.date, max_rows: int = 4_000_000) -> str:
+    """Store ``df`` as the complete hierarchical snapshot of ``as_of``, in files
+    of at most ``max_rows`` rows."""
+    key = as_of.year * 10000 + as_of.month * 100 + as_of.day
+    return SnapshotStore(df.sparkSession, root, DETAIL_SNAPSHOT).write(df, key, max_rows)

@@ -15,7 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from rfmcat.schemas import TABLES
+from rfmcat.operators.scoring import Scores
+from rfmcat.schemas import ORDER_LINES, TABLES
 
 
 @dataclass(frozen=True)
@@ -104,3 +105,53 @@ def default_scores(spark: SparkSession, metric: str) -> DataFrame:
     bands = spark.range(1, 6).select((F.col("id") * 10).cast("int").alias("band_id"))
     score = (F.lit(6) - F.col("band_id") / 10) if metric == "recency" else F.col("band_id") / 10
     return bands.select("band_id", score.cast("int").alias("score"))
+
+
+def _read(spark: SparkSession, src: str, schema: T.StructType, columns: dict[str, str] | None) -> DataFrame:
+    """Read ``src`` (a Parquet path, or ``catalog:<db>.<table>``) and shape it to
+    ``schema``; ``columns`` maps our column names to the source's names."""
+    df = spark.table(src.split(":", 1)[1]) if src.startswith("catalog:") else spark.read.parquet(src)
+    names = columns or {}
+    out = []
+    for f in schema.fields:
+        source = names.get(f.name, f.name)
+        value = F.col(source) if source in df.columns else F.lit(None)
+        out.append(value.cast(f.dataType).alias(f.name))
+    return df.select(*out)
+
+
+def read_sales(spark: SparkSession, src: str, columns: dict[str, str] | None = None) -> DataFrame:
+    """Order lines with the declared columns and types.  Without a catalogue
+    key column, ``product_item_id`` takes the item key."""
+    df = _read(spark, src, ORDER_LINES, columns)
+    source_has_key = (columns or {}).get("product_item_id", "product_item_id")
+    if src.startswith("catalog:"):
+        present = source_has_key in spark.table(src.split(":", 1)[1]).columns
+    else:
+        present = source_has_key in spark.read.parquet(src).columns
+    return df if present else df.withColumn("product_item_id", F.col("item_id"))
+
+
+def read_products(spark: SparkSession, src: str, columns: dict[str, str] | None = None) -> DataFrame:
+    """Catalogue items with their three category levels and names."""
+    return _read(spark, src, TABLES["product_dim"], columns)
+
+
+def read_calendar(spark: SparkSession, src: str | None = None, as_of: dt.date | None = None, columns=None) -> DataFrame:
+    """The date dimension; without ``src``, a calendar ending on ``as_of``."""
+    if src is None:
+        if as_of is None:
+            raise ValueError("a calendar needs a source or an as_of day")
+        return default_calendar(spark, as_of)
+    return _read(spark, src, TABLES["calendar_dim"], columns)
+
+
+def read_scores(spark: SparkSession, src: dict[str, str] | None = None):
+    """The three band-to-score lookups (``src`` maps metric to a table path);
+    without ``src``, the default scores."""
+    def one(metric: str) -> DataFrame:
+        if src and metric in src:
+            return _read(spark, src[metric], TABLES["recency_scores"], None)
+        return default_scores(spark, metric)
+
+    return Scores(one("recency"), one("frequency"), one("monetary"))

@@ -8,6 +8,7 @@ population, never over one batch) and published as a complete replacement.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from rfmcat.config import SegmentationConfig
 from rfmcat.operators.lines import Run
@@ -19,11 +20,9 @@ from rfmcat.streaming.metrics import metrics_store, start_metrics_stream
 
 def rescore(metrics: DataFrame, scores: seg.Scores, run: Run, previous: DataFrame | None, config: SegmentationConfig) -> DataFrame:
     """Snapshot rows of ``run`` from a metrics table."""
-    from pyspark.sql import functions as F
-
     with_run = metrics.withColumn("run_date", F.lit(run.run_date))
     scored = seg.score_metrics(with_run, scores, [run], config)
-    return seg.snapshot_rows(seg.with_history(scored, previous, config), config)
+    return seg.project_snapshot(seg.with_history(scored, previous, config), config)
 
 
 def start_segment_refresh(

@@ -12,7 +12,7 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from rfmcat.config import FLAT, HIERARCHY
+from rfmcat.operators.scoring import Scores
 from rfmcat.plans import segmentation as seg
 from rfmcat.sources.tables import default_scores
 
@@ -91,7 +91,7 @@ def make_inputs(spark, sales=SALES, products=PRODUCTS):
         [(i, l1, f"L1 {l1}", l2, f"L2 {l2}", leaf, f"Leaf {leaf}") for i, l1, l2, leaf in products],
         "item_id bigint, level1_id int, level1_name string, level2_id int, level2_name string, leaf_id int, leaf_name string",
     )
-    scores = seg.Scores(default_scores(spark, "recency"), default_scores(spark, "frequency"), default_scores(spark, "monetary"))
+    scores = Scores(default_scores(spark, "recency"), default_scores(spark, "frequency"), default_scores(spark, "monetary"))
     return lines, prods, scores
 
 
@@ -109,7 +109,7 @@ def test_flat_fixture(spark):
     lines, prods, scores = make_inputs(spark)
     run = seg.resolve_run(None, AS_OF, 750)
     assert run.cutoff_key == 20220611
-    out = seg.rfm_flat(lines, prods, scores, run)
+    out = seg.rfm_flat(lines, prods, run, scores=scores)
     assert as_tuples(out, FLAT_COLS) == FLAT_EXPECTED
     assert {r.date_id for r in out.collect()} == {20240630}
     assert all(r.prev_segment_code is None for r in out.collect())
@@ -117,7 +117,7 @@ def test_flat_fixture(spark):
 
 def test_hierarchy_fixture(spark):
     lines, prods, scores = make_inputs(spark)
-    out = seg.rfm_hierarchy(lines, prods, scores, seg.resolve_run(None, AS_OF, 750))
+    out = seg.rfm_hierarchy(lines, prods, seg.resolve_run(None, AS_OF, 750), scores=scores)
     assert as_tuples(out, ["type_id", *FLAT_COLS]) == HIERARCHY_EXPECTED
 
 
@@ -127,7 +127,7 @@ def test_previous_code_attaches_by_level_category_and_customer(spark):
         [(20240629, 1, 1, 1, 311, 10, 10, 10), (20240629, 1, 1, 5, 222, 20, 20, 20)],
         "date_id int, type_id int, category_id int, customer_id bigint, segment_code int, recency_band int, frequency_band int, monetary_band int",
     )
-    out = seg.rfm_hierarchy(lines, prods, scores, seg.resolve_run(None, AS_OF, 750), previous=previous)
+    out = seg.rfm_hierarchy(lines, prods, seg.resolve_run(None, AS_OF, 750), previous=previous, scores=scores)
     with_code = {(r.type_id, r.category_id, r.customer_id): r.prev_segment_code for r in out.collect() if r.prev_segment_code}
     assert with_code == {(1, 1, 1): 311}
     assert not [r for r in out.collect() if r.customer_id == 5]
@@ -137,8 +137,8 @@ def test_unknown_catalogue_key_leaves_hierarchy_only(spark):
     lines, prods, scores = make_inputs(spark)
     lines = lines.withColumn("product_item_id", F.when(F.col("order_id") == 5, F.lit(99)).otherwise(F.col("product_item_id")))
     run = seg.resolve_run(None, AS_OF, 750)
-    flat = as_tuples(seg.rfm_flat(lines, prods, scores, run), FLAT_COLS)
-    detail = seg.rfm_hierarchy(lines, prods, scores, run)
+    flat = as_tuples(seg.rfm_flat(lines, prods, run, scores=scores), FLAT_COLS)
+    detail = seg.rfm_hierarchy(lines, prods, run, scores=scores)
     assert flat == FLAT_EXPECTED
     assert not [r for r in detail.collect() if r.customer_id == 2]
 
@@ -147,28 +147,28 @@ def test_repeated_catalogue_rows_do_not_inflate_spend(spark):
     products = PRODUCTS + [(1, 1, 1, 1)]
     lines, prods, scores = make_inputs(spark, products=products)
     prods = prods.withColumn("level1_name", F.when(F.col("item_id") == 1, F.upper("level1_name")).otherwise(F.col("level1_name")))
-    out = seg.rfm_flat(lines, prods, scores, seg.resolve_run(None, AS_OF, 750))
+    out = seg.rfm_flat(lines, prods, seg.resolve_run(None, AS_OF, 750), scores=scores)
     assert as_tuples(out, FLAT_COLS) == FLAT_EXPECTED
 
 
 def test_future_lines_are_left_out(spark):
     sales = SALES + [(2, 24, 1, 20240701, 10, 4)]
     lines, prods, scores = make_inputs(spark, sales=sales)
-    out = seg.rfm_flat(lines, prods, scores, seg.resolve_run(None, AS_OF, 750))
+    out = seg.rfm_flat(lines, prods, seg.resolve_run(None, AS_OF, 750), scores=scores)
     assert as_tuples(out, FLAT_COLS) == FLAT_EXPECTED
 
 
 def test_null_customer_is_scored_as_one_group(spark):
     sales = [(None if c == 2 else c, o, i, d, v, s) for c, o, i, d, v, s in SALES]
     lines, prods, scores = make_inputs(spark, sales=sales)
-    out = seg.rfm_flat(lines, prods, scores, seg.resolve_run(None, AS_OF, 750))
+    out = seg.rfm_flat(lines, prods, seg.resolve_run(None, AS_OF, 750), scores=scores)
     assert (1, None, 30, 2, 30, 40, 10, 10, 211) in as_tuples(out, FLAT_COLS)
 
 
 def test_missing_score_row_drops_the_customer(spark):
     lines, prods, scores = make_inputs(spark)
-    scores = seg.Scores(scores.recency, scores.frequency, scores.monetary.where(F.col("band_id") != 50))
-    out = seg.rfm_flat(lines, prods, scores, seg.resolve_run(None, AS_OF, 750))
+    scores = Scores(scores.recency, scores.frequency, scores.monetary.where(F.col("band_id") != 50))
+    out = seg.rfm_flat(lines, prods, seg.resolve_run(None, AS_OF, 750), scores=scores)
     assert not [r for r in out.collect() if r.customer_id == 7]
 
 

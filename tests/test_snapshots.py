@@ -22,7 +22,7 @@ def run_into(spark, st, as_of=AS_OF, lines=None):
     run = seg.resolve_run(None, as_of, 750)
     prev_key = st.latest_before(run.run_key)
     previous = None if prev_key is None else st.read(prev_key)
-    rows = seg.rfm_flat(base_lines if lines is None else lines, prods, scores, run, previous)
+    rows = seg.rfm_flat(base_lines if lines is None else lines, prods, run, previous, scores)
     st.write(rows, run.run_key, FLAT.file_rows)
     return st.read(run.run_key)
 
