@@ -29,7 +29,7 @@ def filter_status(lines: DataFrame, statuses: Sequence[int] = (4,)) -> DataFrame
     return lines.where(F.col("order_status").isin(list(statuses)))
 
 
-def filter_window(lines: DataFrame, cutoff_key: int, run_key: int | None) -> DataFrame:
+def filter_lookback(lines: DataFrame, cutoff_key: int, run_key: int | None) -> DataFrame:
     """Keep lines with a real date key from ``cutoff_key`` to ``run_key`` inclusive.
 
     The bounds are literals on the stored column, so they reach the Parquet
@@ -44,7 +44,7 @@ def filter_window(lines: DataFrame, cutoff_key: int, run_key: int | None) -> Dat
 
 def completed_window_lines(lines: DataFrame, run: Run, statuses: Sequence[int] = (4,), exclude_future: bool = True) -> DataFrame:
     """Completed lines inside one run's window, all columns kept, repeats kept."""
-    return filter_window(filter_status(lines, statuses), run.cutoff_key, run.run_key if exclude_future else None)
+    return filter_lookback(filter_status(lines, statuses), run.cutoff_key, run.run_key if exclude_future else None)
 
 
 def filter_known_products(lines: DataFrame, products: DataFrame) -> DataFrame:
@@ -69,11 +69,11 @@ def tag_runs(lines: DataFrame, runs: Sequence[Run], exclude_future: bool = True)
         raise ValueError("no runs")
     if len(runs) == 1:
         run = runs[0]
-        kept = filter_window(lines, run.cutoff_key, run.run_key if exclude_future else None)
+        kept = filter_lookback(lines, run.cutoff_key, run.run_key if exclude_future else None)
         return kept.withColumn("run_date", F.lit(run.run_date))
     low = min(r.cutoff_key for r in runs)
     high = max(r.run_key for r in runs) if exclude_future else None
-    kept = filter_window(lines, low, high)
+    kept = filter_lookback(lines, low, high)
     date = F.col("date_id")
     choices = []
     for r in runs:

@@ -184,7 +184,7 @@ def spend_anomalies(spark: SparkSession, root: str) -> DataFrame:
 def window_status_mix(spark: SparkSession, root: str) -> DataFrame:
     """Lines, orders and spend per order status inside the window (any status)."""
     inputs = Inputs.load(spark, root)
-    lines = line_ops.filter_window(inputs.lines, inputs.run.cutoff_key, inputs.run.run_key)
+    lines = line_ops.filter_lookback(inputs.lines, inputs.run.cutoff_key, inputs.run.run_key)
     return lines.groupBy("order_status").agg(
         F.count(F.lit(1)).alias("lines"),
         F.count_distinct("order_id").alias("orders"),

@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from rfmcat.config import FLAT, HIERARCHY, SegmentationConfig
 from rfmcat.operators.lines import Run
+from rfmcat.operators.history import LABEL_KEYS, with_type
 from rfmcat.plans import segmentation as seg
 from rfmcat.plans.inputs import Inputs
 from rfmcat.runtime import materialize, new_workspace
@@ -70,21 +71,61 @@ def replay(
     runs: Sequence[Run],
 ) -> DataFrame:
     """Write the snapshots of ``runs`` in date order, chaining history, and
-    return them stacked.  Complete days in the store are kept as they are."""
+    return them stacked.  Complete days in the store are kept as they are.
+
+    A run's previous snapshot is the output of the run before it in
+    ``runs``, which carries exactly that run's scored codes; the first run
+    still to write takes the store's newest complete snapshot before it.  So
+    history for every day is attached in one join, and the days are then
+    written one by one, in order.
+    """
     runs = sorted(runs, key=lambda r: r.run_date)
-    pending = [r for r in runs if r.run_key not in set(store.dates())]
+    done = set(store.dates())
+    pending = [r for r in runs if r.run_key not in done]
     if pending:
         scored = materialize(
             seg.scored_segments(inputs.lines, inputs.products, inputs.scores, pending, config, inputs.bridge(config))
         )
+        rows = materialize(_with_chained_history(scored, pending, _previous(store, pending[0].run_key), config))
         for run in pending:
-            day = scored.where(F.col("run_date") == F.lit(run.run_date))
-            rows = seg.project_snapshot(seg.with_history(day, _previous(store, run.run_key), config), config)
-            store.write(rows, run.run_key, config.file_rows)
+            store.write(rows.where(F.col("date_id") == F.lit(run.run_key)), run.run_key, config.file_rows)
     keys = [r.run_key for r in runs]
     return store.history().where(F.col("date_id").isin(keys))
 
 
+def _with_chained_history(scored: DataFrame, runs: Sequence[Run], first_previous: DataFrame | None, config: SegmentationConfig) -> DataFrame:
+    """Snapshot rows of every run, each with the labels of the run before it."""
+    band_cols = seg.BANDS if config.history_bands else []
+    following = {a.run_date: b.run_date for a, b in zip(runs, runs[1:])}
+    next_run = None
+    for before, after in following.items():
+        cond = F.col("run_date") == F.lit(before)
+        next_run = F.when(cond, F.lit(after)) if next_run is None else next_run.when(cond, F.lit(after))
+    labels = [] if next_run is None else [
+        scored.select(next_run.alias("for_run"), *LABEL_KEYS, "segment_code", *band_cols).where(F.col("for_run").isNotNull())
+    ]
+    if first_previous is not None:
+        labels.append(
+            with_type(first_previous).select(F.lit(runs[0].run_date).alias("for_run"), *LABEL_KEYS, "segment_code", *band_cols)
+        )
+    if not labels:
+        return seg.project_snapshot(seg.with_history(scored, None, config), config)
+    stacked = labels[0]
+    for more in labels[1:]:
+        stacked = stacked.unionByName(more)
+    prev = (
+        stacked.repartition(*LABEL_KEYS)
+        .distinct()
+        .select(
+            F.col("for_run").alias("run_date"),
+            *LABEL_KEYS,
+            F.col("segment_code").alias("prev_segment_code"),
+            *[F.col(b).alias(f"prev_{b}") for b in band_cols],
+        )
+    )
+    return seg.project_snapshot(scored.join(prev, ["run_date", *LABEL_KEYS], "left"), config)
+
+
 def daily_runs(inputs: Inputs, days: int, last: dt.date | None = None) -> list[Run]:
     end = last or inputs.today
     return [inputs.run_for(end - dt.timedelta(days=i)) for i in reversed(range(days))]

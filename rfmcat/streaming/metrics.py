@@ -23,7 +23,7 @@ from pyspark.sql import types as T
 from rfmcat.config import SegmentationConfig
 from rfmcat.functions.dates import days_between, key_to_date
 from rfmcat.operators.bridge import attach_categories
-from rfmcat.operators.lines import Run, filter_known_products, filter_status, filter_window
+from rfmcat.operators.lines import Run, filter_known_products, filter_status, filter_lookback
 from rfmcat.schemas import METRIC_FIELDS
 from rfmcat.sources.snapshots import SnapshotStore
 
@@ -45,7 +45,7 @@ def streamed_metric_state(
     lines = filter_status(stream, config.statuses)
     if config.require_known_product:
         lines = filter_known_products(lines, products)
-    lines = filter_window(lines, run.cutoff_key, run.run_key if config.exclude_future else None)
+    lines = filter_lookback(lines, run.cutoff_key, run.run_key if config.exclude_future else None)
     tagged = attach_categories(
         lines.select("customer_id", "order_id", "item_id", "date_id", "nmv"), bridge, config.broadcast_rows, config.type_ids
     )
