@@ -55,7 +55,13 @@ def metric_cuts_bounded(
         )
         long = eligible.select(*keys, F.inline(stacked))
         cuts, bound = exact_percentiles_bounded(
-            long, [*keys, "metric"], "value", plan, by="metric", broadcast_rows=config.broadcast_rows
+            long,
+            [*keys, "metric"],
+            "value",
+            plan,
+            by="metric",
+            broadcast_rows=config.broadcast_rows,
+            in_memory_values=config.in_memory_values,
         )
         wide = cuts.groupBy(*keys).agg(
             *[

@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rfmcat.operators.positions import UPTO, WEIGHT, running_positions
+from rfmcat.runtime import materialize
 
 P_TYPE = "decimal(9,6)"
 
@@ -39,6 +40,43 @@ def _probability_expr(probabilities: Sequence[Decimal] | Mapping[str, Sequence[D
     return arr(probabilities)
 
 
+def _targets(totals: DataFrame, groups: list[str], probabilities, by: str | None, prefix: str) -> DataFrame:
+    """One row per group and p with the rank ceil(p * n) (at least 1)."""
+    wanted = totals.select(
+        *[F.col(g).alias(f"{prefix}{g}") for g in groups],
+        "_total",
+        F.explode(_probability_expr(probabilities, by)).alias("p"),
+    )
+    return wanted.withColumn(
+        "_rank",
+        F.greatest(F.ceil(F.col("p") * F.col("_total").cast("decimal(20,0)")).cast("long"), F.lit(1).cast("long")),
+    )
+
+
+def _in_memory_cuts(counts: DataFrame, groups: list[str], value_col: str, probabilities, by: str | None) -> DataFrame:
+    """Cuts from each group's sorted list of (value, count): the first value
+    whose running count reaches the rank.  Only for groups whose number of
+    distinct values has been checked to be small."""
+    per_group = counts.groupBy(*groups).agg(
+        F.array_sort(F.collect_list(F.struct(F.col(value_col).alias("v"), F.col("_count").alias("c")))).alias("_values"),
+        F.sum("_count").alias("_total"),
+    )
+    ps = _probability_expr(probabilities, by)
+    with_p = per_group.select(*groups, "_values", "_total", F.explode(ps).alias("p"))
+    rank = F.greatest(F.ceil(F.col("p") * F.col("_total").cast("decimal(20,0)")).cast("long"), F.lit(1).cast("long"))
+    start = F.struct(F.lit(0).cast("long").alias("seen"), F.lit(None).cast(counts.schema[value_col].dataType).alias("cut"))
+    walk = F.aggregate(
+        F.col("_values"),
+        start,
+        lambda acc, x: F.struct(
+            (acc["seen"] + x["c"]).alias("seen"),
+            F.when(acc["cut"].isNull() & (acc["seen"] + x["c"] >= F.col("_rank")), x["v"]).otherwise(acc["cut"]).alias("cut"),
+        ),
+        lambda acc: acc["cut"],
+    )
+    return with_p.withColumn("_rank", rank).select(*groups, "p", walk.alias("cut"))
+
+
 def exact_percentiles_bounded(
     df: DataFrame,
     group_cols: Sequence[str],
@@ -47,32 +85,29 @@ def exact_percentiles_bounded(
     by: str | None = None,
     slices: int | None = None,
     broadcast_rows: int = 2_000_000,
+    in_memory_values: int = 100_000,
 ) -> tuple[DataFrame, int]:
     """:func:`exact_percentiles` plus a proven upper bound on the number of
-    groups in the result, known without counting it."""
+    groups in the result, known without counting it.
+
+    The distinct values are counted per group first.  When no group has more
+    than ``in_memory_values`` distinct values (checked), each group's sorted
+    list is walked in one task; otherwise every group goes through the
+    range-partitioned running positions, which never hold a group in one task.
+    """
     groups = list(group_cols)
-    counts = (
-        df.where(F.col(value_col).isNotNull())
-        .groupBy(*groups, value_col)
-        .agg(F.count(F.lit(1)).alias("_count"))
+    counts = materialize(
+        df.where(F.col(value_col).isNotNull()).groupBy(*groups, value_col).agg(F.count(F.lit(1)).alias("_count"))
     )
+    sizes = counts.groupBy(*groups).agg(F.count(F.lit(1)).alias("_distinct"))
+    largest, n_groups = sizes.agg(F.max("_distinct"), F.count(F.lit(1))).first()
+    if largest is None or largest <= in_memory_values:
+        return _in_memory_cuts(counts, groups, value_col, probabilities, by), n_groups or 0
+
     positioned, totals, group_bound = running_positions(
         counts, groups, [value_col], weight_col="_count", slices=slices, broadcast_rows=broadcast_rows
     )
-
-    wanted = totals.select(
-        *[F.col(g).alias(f"_w_{g}") for g in groups],
-        "_total",
-        F.explode(_probability_expr(probabilities, by)).alias("p"),
-    )
-    if by is not None:
-        wanted = wanted.withColumn(by, F.col(f"_w_{by}"))
-    wanted = wanted.withColumn(
-        "_rank",
-        F.greatest(F.ceil(F.col("p") * F.col("_total").cast("decimal(20,0)")).cast("long"), F.lit(1).cast("long")),
-    )
-    if by is not None:
-        wanted = wanted.drop(by)
+    wanted = _targets(totals, groups, probabilities, by, "_w_")
     # At most one row per group and probability.
     most_ps = max(len(v) for v in probabilities.values()) if isinstance(probabilities, Mapping) else len(probabilities)
     if group_bound * most_ps <= broadcast_rows:
@@ -93,6 +128,7 @@ def exact_percentiles(
     by: str | None = None,
     slices: int | None = None,
     broadcast_rows: int = 2_000_000,
+    in_memory_values: int = 100_000,
 ) -> DataFrame:
     """One row per group and p: ``group_cols``, ``p``, ``cut``.
 
@@ -101,7 +137,7 @@ def exact_percentiles(
     list, or a mapping from the values of column ``by`` (one of the group
     columns) to lists.
     """
-    return exact_percentiles_bounded(df, group_cols, value_col, probabilities, by, slices, broadcast_rows)[0]
+    return exact_percentiles_bounded(df, group_cols, value_col, probabilities, by, slices, broadcast_rows, in_memory_values)[0]
 
 
 def approx_percentiles(

@@ -2,6 +2,8 @@
 
 import math
 import random
+
+import pytest
 from decimal import Decimal
 
 from pyspark.sql import functions as F
@@ -20,7 +22,8 @@ def brute(values, p):
     return xs[rank - 1]
 
 
-def test_exact_matches_brute_force_with_ties_and_nulls(spark):
+@pytest.mark.parametrize("in_memory_values", [0, 100_000])
+def test_exact_matches_brute_force_with_ties_and_nulls(spark, in_memory_values):
     rng = random.Random(7)
     rows = []
     for g in range(5):
@@ -30,7 +33,7 @@ def test_exact_matches_brute_force_with_ties_and_nulls(spark):
             rows.append((g, v))
     rows.append((9, None))  # a group with no values gives no cuts
     df = spark.createDataFrame(rows, "g int, v decimal(28,4)")
-    got = {(r.g, r.p): r.cut for r in exact_percentiles(df, ["g"], "v", PS, slices=3).collect()}
+    got = {(r.g, r.p): r.cut for r in exact_percentiles(df, ["g"], "v", PS, slices=3, in_memory_values=in_memory_values).collect()}
     for g in range(5):
         values = [v for gg, v in rows if gg == g]
         for p in PS:
@@ -38,9 +41,10 @@ def test_exact_matches_brute_force_with_ties_and_nulls(spark):
     assert not [k for k in got if k[0] == 9]
 
 
-def test_position_is_exact_for_seven_hundredths(spark):
+@pytest.mark.parametrize("in_memory_values", [0, 100_000])
+def test_position_is_exact_for_seven_hundredths(spark, in_memory_values):
     df = spark.range(1, 101).select(F.lit(1).alias("g"), F.col("id").cast("decimal(28,4)").alias("v"))
-    cut = exact_percentiles(df, ["g"], "v", [Decimal("0.07")]).first().cut
+    cut = exact_percentiles(df, ["g"], "v", [Decimal("0.07")], in_memory_values=in_memory_values).first().cut
     assert cut == Decimal(7)
 
 
@@ -50,10 +54,11 @@ def test_quintile_cuts_of_one_to_hundred(spark):
     assert cuts == [50, 75, 87, 98]
 
 
-def test_large_amounts_keep_every_digit(spark):
+@pytest.mark.parametrize("in_memory_values", [0, 100_000])
+def test_large_amounts_keep_every_digit(spark, in_memory_values):
     big = [Decimal("123456789012345.6789") + i for i in range(10)]
     df = spark.createDataFrame([(1, v) for v in big], "g int, v decimal(28,4)")
-    assert exact_percentiles(df, ["g"], "v", [Decimal("0.5")]).first().cut == big[4]
+    assert exact_percentiles(df, ["g"], "v", [Decimal("0.5")], in_memory_values=in_memory_values).first().cut == big[4]
 
 
 def test_approx_is_within_error_bound(spark):

@@ -4,6 +4,7 @@ them, and a single hot value in a category are aggregated exactly."""
 import datetime as dt
 from decimal import Decimal
 
+import pytest
 from pyspark.sql import functions as F
 
 from rfmcat.operators.metrics import group_metrics
@@ -28,9 +29,10 @@ def test_hot_customer_and_hot_order(spark):
     assert out.recency == (dt.date(2024, 2, 1) - dt.date(2024, 1, 28)).days
 
 
-def test_one_value_holding_most_rows(spark):
+@pytest.mark.parametrize("in_memory_values", [0, 100_000])
+def test_one_value_holding_most_rows(spark, in_memory_values):
     df = spark.range(10000).select(
         F.lit(1).alias("g"), F.when(F.col("id") < 9000, F.lit(2)).otherwise(F.col("id")).cast("long").alias("v")
     )
-    cuts = {r.p: r.cut for r in exact_percentiles(df, ["g"], "v", [Decimal("0.5"), Decimal("0.9"), Decimal("0.91")], slices=8).collect()}
+    cuts = {r.p: r.cut for r in exact_percentiles(df, ["g"], "v", [Decimal("0.5"), Decimal("0.9"), Decimal("0.91")], slices=8, in_memory_values=in_memory_values).collect()}
     assert cuts[Decimal("0.5")] == 2 and cuts[Decimal("0.9")] == 2 and cuts[Decimal("0.91")] == 9099
