@@ -1,11 +1,12 @@
 """Discrete percentiles per group: the value at position ceil(p * n).
 
-``exact_percentiles`` counts each distinct value once per group, finds every
-value's range of positions with :func:`running_positions` and picks, for each
-requested p, the value whose range holds ceil(p * n).  Positions are computed
-in exact decimal arithmetic, so p = 0.07 over 100 values is position 7, and
-the cut is always one of the input values, in full precision.  No group is
-ever held in one task or in memory.
+``exact_percentiles`` counts each distinct value once per group and picks,
+for each requested p, the value whose range of positions holds ceil(p * n).
+Groups with few distinct values (a checked bound) walk their sorted value
+list in one task; otherwise every value's position range comes from
+:func:`running_positions`, which never holds a group in one task.  Positions
+are computed in exact decimal arithmetic, so p = 0.07 over 100 values is
+position 7, and the cut is always one of the input values, in full precision.
 
 ``approx_percentiles`` is the fast path for very large groups: Spark's
 mergeable quantile sketch, whose rank error is at most n / accuracy.
@@ -16,7 +17,7 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from decimal import Decimal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rfmcat.operators.positions import UPTO, WEIGHT, running_positions
@@ -40,17 +41,19 @@ def _probability_expr(probabilities: Sequence[Decimal] | Mapping[str, Sequence[D
     return arr(probabilities)
 
 
+def _rank() -> Column:
+    """Position ceil(p * n) (at least 1) of columns ``p`` and ``_total``, in decimal arithmetic."""
+    return F.greatest(F.ceil(F.col("p") * F.col("_total").cast("decimal(20,0)")).cast("long"), F.lit(1).cast("long"))
+
+
 def _targets(totals: DataFrame, groups: list[str], probabilities, by: str | None, prefix: str) -> DataFrame:
-    """One row per group and p with the rank ceil(p * n) (at least 1)."""
+    """One row per group and p with its rank; group columns get ``prefix``."""
     wanted = totals.select(
         *[F.col(g).alias(f"{prefix}{g}") for g in groups],
         "_total",
         F.explode(_probability_expr(probabilities, by)).alias("p"),
     )
-    return wanted.withColumn(
-        "_rank",
-        F.greatest(F.ceil(F.col("p") * F.col("_total").cast("decimal(20,0)")).cast("long"), F.lit(1).cast("long")),
-    )
+    return wanted.withColumn("_rank", _rank())
 
 
 def _in_memory_cuts(counts: DataFrame, groups: list[str], value_col: str, probabilities, by: str | None) -> DataFrame:
@@ -63,7 +66,6 @@ def _in_memory_cuts(counts: DataFrame, groups: list[str], value_col: str, probab
     )
     ps = _probability_expr(probabilities, by)
     with_p = per_group.select(*groups, "_values", "_total", F.explode(ps).alias("p"))
-    rank = F.greatest(F.ceil(F.col("p") * F.col("_total").cast("decimal(20,0)")).cast("long"), F.lit(1).cast("long"))
     start = F.struct(F.lit(0).cast("long").alias("seen"), F.lit(None).cast(counts.schema[value_col].dataType).alias("cut"))
     walk = F.aggregate(
         F.col("_values"),
@@ -74,7 +76,7 @@ def _in_memory_cuts(counts: DataFrame, groups: list[str], value_col: str, probab
         ),
         lambda acc: acc["cut"],
     )
-    return with_p.withColumn("_rank", rank).select(*groups, "p", walk.alias("cut"))
+    return with_p.withColumn("_rank", _rank()).select(*groups, "p", walk.alias("cut"))
 
 
 def exact_percentiles_bounded(
