@@ -5,6 +5,8 @@ write any query's result as a Parquet table.
     python -m rfmcat daily-hierarchy --tables /data/shop --store /warehouse/rfm_detail --as-of 2026-06-30
     python -m rfmcat replay-flat --tables /data/shop --store /warehouse/rfm_level1 --days 7
     python -m rfmcat query segment_summary --tables /data/shop --out /warehouse/segment_summary
+    python -m rfmcat stream-ingest --landing /landing/order_lines --target /warehouse/order_lines
+    python -m rfmcat stream-flat --landing /landing/order_lines --tables /data/shop --workspace /warehouse/rfm_live
 
 The daily jobs take their history from the store's newest complete snapshot
 dated before the run, so a re-run of the same day is idempotent.
@@ -20,6 +22,8 @@ from pyspark.sql import SparkSession
 from rfmcat.config import FLAT, HIERARCHY
 from rfmcat.plans import history, quality, reports, runs, segments
 from rfmcat.plans.inputs import Inputs
+from rfmcat.streaming.ingest import order_line_stream, start_ingest_streams
+from rfmcat.streaming.refresh import start_segment_refresh
 
 
 def _query(name: str):
@@ -40,6 +44,15 @@ def main(argv: list[str] | None = None) -> None:
         p.add_argument("--as-of", type=dt.date.fromisoformat, help="run date (default: the calendar's day 0)")
         if name.startswith("replay"):
             p.add_argument("--days", type=int, default=7)
+    si = sub.add_parser("stream-ingest", help="load landed order-line files into the accepted table and quarantine")
+    si.add_argument("--landing", required=True)
+    si.add_argument("--target", required=True)
+    si.add_argument("--once", action="store_true", help="process what has landed, then stop")
+    sf = sub.add_parser("stream-flat", help="keep the flat segmentation current from landed order-line files")
+    sf.add_argument("--landing", required=True)
+    sf.add_argument("--tables", required=True)
+    sf.add_argument("--workspace", required=True)
+    sf.add_argument("--once", action="store_true", help="process what has landed, then stop")
     q = sub.add_parser("query")
     q.add_argument("name")
     q.add_argument("--tables", required=True)
@@ -50,6 +63,18 @@ def main(argv: list[str] | None = None) -> None:
     if args.command == "query":
         _query(args.name)(spark, args.tables).write.mode("errorifexists").parquet(args.out)
         return
+    if args.command == "stream-ingest":
+        for query in start_ingest_streams(order_line_stream(spark, args.landing), args.target, args.once):
+            query.awaitTermination()
+        return
+    if args.command == "stream-flat":
+        inputs = Inputs.load(spark, args.tables)
+        query, _, _ = start_segment_refresh(
+            spark, order_line_stream(spark, args.landing), inputs.bridge(FLAT), inputs.products, inputs.scores,
+            inputs.run, inputs.tables.flat_previous, FLAT, args.workspace, args.once,
+        )
+        query.awaitTermination()
+        return
     config = FLAT if args.command.endswith("flat") else HIERARCHY
     inputs = Inputs.load(spark, args.tables, args.as_of)
     store = runs.snapshot_store(spark, args.store, config)
