@@ -172,3 +172,25 @@ SELECT date_id, category_id, count(*) AS customers,
        CAST(count(*) FILTER (WHERE prev_segment_code = segment_code) AS DOUBLE) / count(*) AS unchanged_share
 FROM snapshots WHERE prev_segment_code IS NOT NULL GROUP BY date_id, category_id
 """
+
+SEGMENT_VALUE_TREND = multi_run_sql(_LAST_12_MONTH_ENDS, flat=True) + """
+SELECT date_id, category_id, segment_code, count(*) AS customers, CAST(sum(monetary) AS DECIMAL(38,4)) AS spend
+FROM snapshots GROUP BY date_id, category_id, segment_code
+"""
+
+REACTIVATED_CUSTOMERS = multi_run_sql(_LAST_12_MONTH_ENDS, flat=True) + """,
+numbered AS (
+  SELECT s.date_id, s.category_id, s.customer_id, s.segment_code, r.pos
+  FROM snapshots s
+  JOIN (SELECT CAST(strftime(run_date, '%Y%m%d') AS INTEGER) AS date_id, row_number() OVER (ORDER BY run_date) AS pos FROM runs) r
+    ON r.date_id = s.date_id
+),
+seen AS (
+  SELECT *, lag(pos) OVER (PARTITION BY category_id, customer_id ORDER BY pos) AS last_pos,
+            lag(date_id) OVER (PARTITION BY category_id, customer_id ORDER BY pos) AS last_seen_date_id
+  FROM numbered
+)
+SELECT date_id, category_id, customer_id, segment_code, last_seen_date_id,
+       CAST(pos - last_pos - 1 AS INTEGER) AS runs_missed
+FROM seen WHERE last_pos < pos - 1
+"""

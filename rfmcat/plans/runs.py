@@ -205,6 +205,53 @@ def rfm_flat_monthly_backfill(spark: SparkSession, root: str, months: int = 12)
     return replay(inputs, FLAT, store, month_end_runs(inputs, months))
 
 
+def segment_value_trend(spark: SparkSession, root: str, months: int = 12) -> DataFrame:
+    """Per month end of the backfill, top-level category and segment code:
+    the customers scored and their summed spend, for the dashboard's trend lines."""
+    history = rfm_flat_monthly_backfill(spark, root, months)
+    return history.groupBy("date_id", "category_id", "segment_code").agg(
+        F.count(F.lit(1)).alias("customers"),
+        F.sum("monetary").cast("decimal(38,4)").alias("spend"),
+    )
+
+
+def returning_customers(history: DataFrame, run_keys: Sequence[int]) -> DataFrame:
+    """Rows of ``history`` whose (category, customer) was not scored in the
+    run just before, but was scored in an earlier one of ``run_keys``.
+
+    ``last_seen_date_id`` is the latest earlier run that scored them and
+    ``runs_missed`` how many runs in between did not.  A window per category
+    and customer holds at most one row per run.
+    """
+    keys = list(run_keys)
+    pos = F.array_position(F.array(*[F.lit(k) for k in keys]), F.col("date_id")).cast("int")
+    scored = history.select("date_id", "category_id", "customer_id", "segment_code").withColumn("_pos", pos)
+    in_order = Window.partitionBy("category_id", "customer_id").orderBy("_pos")
+    seen = scored.select(
+        "*",
+        F.lag("_pos").over(in_order).alias("_last_pos"),
+        F.lag("date_id").over(in_order).alias("last_seen_date_id"),
+    )
+    return seen.where(F.col("_last_pos") < F.col("_pos") - 1).select(
+        "date_id",
+        "category_id",
+        "customer_id",
+        "segment_code",
+        "last_seen_date_id",
+        (F.col("_pos") - F.col("_last_pos") - 1).cast("int").alias("runs_missed"),
+    )
+
+
+def reactivated_customers(spark: SparkSession, root: str, months: int = 12) -> DataFrame:
+    """Win-back audience: per month end of the backfill, customers scored in a
+    top-level category again after at least one month end without a score there."""
+    inputs = Inputs.load(spark, root)
+    runs = month_end_runs(inputs, months)
+    store = snapshot_store(spark, new_workspace(spark, "flat-returns"), FLAT)
+    history = replay(inputs, FLAT, store, runs)
+    return returning_customers(history, [r.run_key for r in runs])
+
+
 def code_tenure(history: DataFrame, run_keys: Sequence[int]) -> DataFrame:
     """For each (category, customer) of the last run: how many consecutive
     runs, ending with the last, scored it with its current code.
