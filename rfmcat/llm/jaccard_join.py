@@ -3,9 +3,10 @@
 Comparing all documents is out of the question, so the join works on groups:
 
 1. Documents with the same shingle set become one node.
-2. MinHash bands put similar nodes into common buckets.  Each node is checked
-   against the smallest node of its buckets, and the nodes linked so far form
-   groups of similar documents.
+2. MinHash bands put similar nodes into common buckets.  Nodes with too many
+   tokens that no other node has cannot be linked and go no further.  The others
+   are checked against the most central node of their buckets, and the nodes
+   linked so far form groups of similar documents.
 3. Where a bucket still holds several groups, a token-group matrix keeps each
    group's token union, in blocks of bounded size.  A node can only be linked
    to a member of a block if the union holds the required share of the node's
@@ -23,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rfmcat.llm.components import components
-from rfmcat.llm.similar import bucketed, sketch, star_links, token_sets, verified
+from rfmcat.llm.similar import bucketed, open_members, sketch, star_links, token_sets, verified
 from rfmcat.runtime import materialize
 
 #: Members whose token union shares one row of the matrix.
@@ -82,6 +83,7 @@ def ngram_components(
     sketches = sketch(texts, width, bands, rows)
     members, first = bucketed(sketches)
     sets = token_sets(texts, members, first, width)
+    members = open_members(members, sets, percent)
     links = star_links(members, sets, percent)
     more = _matrix_links(members, components(links), sets, percent)
     roots = components(links.unionByName(more))

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rfmcat.llm.components import components
-from rfmcat.llm.similar import bucketed, sketch, star_links, token_sets
+from rfmcat.llm.similar import bucketed, open_members, sketch, star_links, token_sets
 
 
 def repeated_paragraphs(
@@ -40,7 +40,8 @@ def repeated_paragraphs(
     )
     sketches = sketch(texts, width, bands, rows)
     members, first = bucketed(sketches)
-    links = star_links(members, token_sets(texts, members, first, width), percent)
+    sets = token_sets(texts, members, first, width)
+    links = star_links(open_members(members, sets, percent), sets, percent)
 
     placed = (
         sketches.select("id", "n_shingles", "node")

@@ -91,8 +91,8 @@ def sketch(texts: DataFrame, width: int, bands: int, rows: int) -> DataFrame:
 
 
 def bucketed(sketches: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """``band``, ``node``, ``low`` for every node that shares a band with another,
-    ``low`` being the band's smallest node; and the smallest id of every node."""
+    """``band``, ``node`` for every node that shares a band with another, and the
+    smallest id of every node."""
     first = sketches.where("node is not null").groupBy("node").agg(F.min("id").alias("id"))
     banded = (
         sketches.select("id", "node", "bands")
@@ -100,7 +100,7 @@ def bucketed(sketches: DataFrame) -> tuple[DataFrame, DataFrame]:
         .select("node", F.explode("bands").alias("band"))
     )
     shared = banded.groupBy("band").agg(F.min("node").alias("low"), F.max("node").alias("high")).where("low < high")
-    return materialize(banded.join(shared.select("band", "low"), "band").distinct()), first
+    return materialize(banded.join(shared.select("band"), "band", "left_semi").distinct()), first
 
 
 def token_sets(texts: DataFrame, members: DataFrame, first: DataFrame, width: int) -> DataFrame:
@@ -114,7 +114,41 @@ def token_sets(texts: DataFrame, members: DataFrame, first: DataFrame, width: in
     )
 
 
+def open_members(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """``band``, ``node``, ``center`` for the nodes that can be linked at all.
+
+    A node shares at most those of its tokens that some other node has too.  If
+    these are fewer than the required share of its tokens, the node has no link
+    and is never compared.  This keeps large families of half-similar texts from
+    being compared pair by pair.  A band's center is the node with the fewest
+    tokens of its own, which is the likeliest to be similar to all others.
+    """
+    lone = (
+        sets.select("node", F.explode("tokens").alias("token"))
+        .groupBy("token")
+        .agg(F.min("node").alias("node"), F.count(F.lit(1)).alias("nodes"))
+        .where("nodes = 1")
+        .groupBy("node")
+        .agg(F.count(F.lit(1)).alias("lone"))
+    )
+    size = F.size("tokens")
+    linkable = (
+        sets.join(lone, "node", "left")
+        .withColumn("lone", F.coalesce("lone", F.lit(0)))
+        .where((size - F.col("lone")) * 100 >= size * percent)
+        .select("node", "lone")
+    )
+    placed = materialize(members.select("band", "node").join(linkable, "node"))
+    centers = (
+        placed.groupBy("band")
+        .agg(F.min(F.struct("lone", "node")).alias("first"), F.max(F.struct("lone", "node")).alias("last"))
+        .where("first < last")
+        .select("band", F.col("first.node").alias("center"))
+    )
+    return materialize(placed.join(centers, "band").select("band", "node", "center"))
+
+
 def star_links(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Verified links of each node to the smallest node of its bands."""
-    near = members.where("node <> low").select(F.col("node").alias("a"), F.col("low").alias("b")).distinct()
-    return materialize(verified(near, sets, percent))
+    """Verified links of each node to the centers of its bands."""
+    near = members.where("node <> center").select(F.least("node", "center").alias("a"), F.greatest("node", "center").alias("b"))
+    return materialize(verified(near.distinct(), sets, percent))
