@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rfmcat.llm.components import components
-from rfmcat.llm.similar import bucketed, open_members, sketch, star_links, token_sets, verified
+from rfmcat.llm.similar import bucketed, may_link, open_members, sketch, star_links, token_sets, verified
 from rfmcat.runtime import materialize
 
 #: Members whose token union shares one row of the matrix.
@@ -34,20 +34,24 @@ BLOCK_MEMBERS = 32
 def _matrix_links(members: DataFrame, groups: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Links between nodes of different groups that share a bucket.
 
-    ``members`` has the nodes of each ``band``, ``groups`` the root of every
-    node linked so far.
+    ``members`` has the nodes of each ``band`` that can be linked, ``groups`` the
+    root of every node linked so far.
     """
-    placed = members.select("band", "node").join(groups, "node", "left").withColumn("root", F.coalesce("root", "node"))
-    sizes = placed.groupBy("root").agg(F.approx_count_distinct("node").alias("size"))
-    placed = placed.join(sizes, "root").select(
-        "band", "node", "root",
-        F.pmod(F.xxhash64("node"), F.ceil(F.col("size") / BLOCK_MEMBERS).cast("long")).alias("block"),
+    placed = members.drop("center").join(groups, "node", "left").withColumn("root", F.coalesce("root", "node"))
+    counts = placed.groupBy("root").agg(F.approx_count_distinct("node").alias("members"))
+    placed = placed.join(counts, "root").withColumn(
+        "block", F.pmod(F.xxhash64("node"), F.ceil(F.col("members") / BLOCK_MEMBERS).cast("long"))
     )
     mixed = placed.groupBy("band").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high").select("band")
-    placed = materialize(placed.join(mixed, "band"))
+    placed = materialize(placed.join(mixed, "band").withColumn("rank", F.struct("members", "root")))
 
-    blocks = placed.select("band", F.col("root").alias("group"), "block").distinct()
-    asked = placed.drop("block").join(blocks, "band").where("root > group").select("node", "group", "block").distinct()
+    # Members of the smaller group ask the larger one, whose blocks answer for many nodes at once.
+    blocks = placed.groupBy("band", F.col("rank").alias("group_rank"), F.col("block").alias("group_block")).agg(F.min("size").alias("least"))
+    asked = (
+        placed.join(blocks, (placed["band"] == blocks["band"]) & (F.col("rank") < F.col("group_rank")) & may_link(F.col("least"), percent))
+        .select("node", F.col("group_rank.root").alias("group"), F.col("group_block").alias("block"))
+        .distinct()
+    )
     inside = placed.select(F.col("root").alias("group"), "block", F.col("node").alias("member")).distinct()
     union = (
         inside.join(sets, F.col("member") == F.col("node"))

@@ -114,12 +114,21 @@ def token_sets(texts: DataFrame, members: DataFrame, first: DataFrame, width: in
     )
 
 
+def may_link(partner: Column, percent: int) -> Column:
+    """Whether the node of a row (``size``, ``lone``) can reach the similarity to
+    a node of at least ``partner`` tokens: sets of x and y tokens need
+    s / (1 + s) * (x + y) tokens in common."""
+    smallest = F.greatest(partner, F.ceil(F.col("size") * percent / 100))
+    return (F.col("size") - F.col("lone")) * (100 + percent) >= (F.col("size") + smallest) * percent
+
+
 def open_members(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """``band``, ``node``, ``center`` for the nodes that can be linked at all.
+    """``band``, ``node``, ``center`` for the nodes that can be linked at all, with
+    the node's number of tokens in ``size`` and of those that no other has in ``lone``.
 
     A node shares at most those of its tokens that some other node has too.  If
-    these are fewer than the required share of its tokens, the node has no link
-    and is never compared.  This keeps large families of half-similar texts from
+    these are too few for a link to even the smallest node of its bands, it has
+    none and is never compared.  This keeps large families of half-similar texts from
     being compared pair by pair.  A band's center is the node with the fewest
     tokens of its own, which is the likeliest to be similar to all others.
     """
@@ -131,12 +140,15 @@ def open_members(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame
         .groupBy("node")
         .agg(F.count(F.lit(1)).alias("lone"))
     )
-    size = F.size("tokens")
+    sizes = sets.select("node", F.size("tokens").alias("size"))
+    sized = members.select("band", "node").join(sizes, "node")
+    smallest = sized.groupBy("band").agg(F.min("size").alias("least"))
+    partner = sized.join(smallest, "band").groupBy("node", "size").agg(F.min("least").alias("least"))
     linkable = (
-        sets.join(lone, "node", "left")
+        partner.join(lone, "node", "left")
         .withColumn("lone", F.coalesce("lone", F.lit(0)))
-        .where((size - F.col("lone")) * 100 >= size * percent)
-        .select("node", "lone")
+        .where(may_link(F.col("least"), percent))
+        .select("node", "size", "lone")
     )
     placed = materialize(members.select("band", "node").join(linkable, "node"))
     centers = (
@@ -145,7 +157,7 @@ def open_members(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame
         .where("first < last")
         .select("band", F.col("first.node").alias("center"))
     )
-    return materialize(placed.join(centers, "band").select("band", "node", "center"))
+    return materialize(placed.join(centers, "band").select("band", "node", "center", "size", "lone"))
 
 
 def star_links(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
