@@ -11,6 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rfmcat.llm.attention_lm import score_texts
 from rfmcat.llm.chat import format_conversations
 from rfmcat.llm.decontamination import contaminated_documents
 from rfmcat.llm.exact_dedup import exact_duplicates
@@ -25,9 +26,13 @@ def read(spark: SparkSession, folder: str, table: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{table}.parquet")
 
 
-def piece_model() -> PieceTransducer:
+def piece_file() -> str:
     """The public piece vocabulary in the folder that TOKENIZER_DIR names."""
-    return PieceTransducer.load(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    return os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+
+
+def piece_model() -> PieceTransducer:
+    return PieceTransducer.load(piece_file())
 
 
 def _fold(parts: int):
@@ -88,3 +93,12 @@ def shuffled_shards(spark: SparkSession, folder: str) -> DataFrame:
 def chat_transcripts(spark: SparkSession, folder: str) -> DataFrame:
     """Rendered text of every conversation that is not the beginning of another."""
     return format_conversations(read(spark, folder, "conversations"))
+
+
+def document_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Language-model score of every document; a tenth of the documents is held out from learning."""
+    held_out = _fold(10) == 0
+    documents = read(spark, folder, "documents").withColumn("learn", ~held_out)
+    with open(piece_file(), "rb") as file:
+        scored = score_texts(documents, file.read())
+    return scored.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
