@@ -71,7 +71,7 @@ def main(argv: list[str] | None = None) -> None:
         inputs = Inputs.load(spark, args.tables)
         query, _, _ = start_segment_refresh(
             spark, order_line_stream(spark, args.landing), inputs.bridge(FLAT), inputs.products, inputs.scores,
-            inputs.run, inputs.tables.flat_previous, FLAT, args.workspace, args.once,
+            lambda: Inputs.load(spark, args.tables).run, inputs.tables.flat_previous, FLAT, args.workspace, args.once,
         )
         query.awaitTermination()
         return

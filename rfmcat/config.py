@@ -41,9 +41,6 @@ class SegmentationConfig:
     exclude_future    leave out lines dated after the run date
     percentile_method "exact" (distributed discrete percentiles) or "approx"
     approx_accuracy   accuracy of the approximate percentile sketch
-    in_memory_values  most distinct values of a category's metric whose exact
-                      cut is taken from one sorted list in one task; above it
-                      the cut runs over range-partitioned slices
     file_rows         most rows in one snapshot file
     broadcast_rows    most rows of a lookup side that is broadcast
     """
@@ -63,7 +60,6 @@ class SegmentationConfig:
     exclude_future: bool = True
     percentile_method: str = "exact"
     approx_accuracy: int = 10000
-    in_memory_values: int = 100_000
     file_rows: int = 4_000_000
     broadcast_rows: int = 2_000_000
 

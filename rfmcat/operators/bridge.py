@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rfmcat.runtime import bounded_broadcast
@@ -38,9 +38,9 @@ def attach_categories(lines: DataFrame, bridge: DataFrame, broadcast_rows: int,
     return lines.join(bounded_broadcast(side, broadcast_rows), "item_id", "inner")
 
 
-def tag_level(df: DataFrame, category_col: str, type_id: int) -> DataFrame:
+def tag_level(df: DataFrame, category_col: str, type_id: int | Column) -> DataFrame:
     """Give one level's rows the common key: ``category_col`` becomes
-    ``details_id``, with the level's ``type_id`` and the constant brand marker -1."""
+    ``details_id``, with the level's ``type_id`` (a number or a column) and the constant brand marker -1."""
     rest = [c for c in df.columns if c not in (category_col, "type_id")]
     return df.select(
         F.lit(type_id).cast("int").alias("type_id"),

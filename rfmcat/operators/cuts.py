@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rfmcat.config import SegmentationConfig
-from rfmcat.operators.percentiles import approx_percentiles, exact_percentiles_bounded
+from rfmcat.operators.percentiles import approx_cut_lists, exact_percentiles_bounded
 from rfmcat.runtime import small_table
 
 METRIC_TYPES = {"recency": "int", "frequency": "bigint", "monetary": "decimal(28,4)"}
@@ -61,7 +61,6 @@ def metric_cuts_bounded(
             plan,
             by="metric",
             broadcast_rows=config.broadcast_rows,
-            in_memory_values=config.in_memory_values,
         )
         wide = cuts.groupBy(*keys).agg(
             *[
@@ -74,21 +73,12 @@ def metric_cuts_bounded(
         )
         return wide.select(*keys, *cut_columns(config)), bound
     if method == "approx":
-        parts = []
-        for m, ps in plan.items():
-            one = approx_percentiles(eligible, keys, m, ps, config.approx_accuracy)
-            parts.append(
-                one.groupBy(*keys).agg(
-                    *[
-                        F.max(F.when(F.col("p") == F.lit(Decimal(str(p))), F.col("cut"))).cast(METRIC_TYPES[m]).alias(cut_column(m, p))
-                        for p in ps
-                    ]
-                )
-            )
-        wide = parts[0]
-        for part in parts[1:]:
-            wide = wide.join(part, list(keys), "full_outer")
-        return wide.select(*keys, *cut_columns(config)), None
+        lists = approx_cut_lists(eligible, keys, plan, config.approx_accuracy, config.broadcast_rows)
+        wide = lists.select(
+            *keys,
+            *[F.col(m)[i].cast(METRIC_TYPES[m]).alias(cut_column(m, p)) for m, ps in plan.items() for i, p in enumerate(ps)],
+        )
+        return wide, None
     raise ValueError(f"unknown percentile method {method!r}")
 
 

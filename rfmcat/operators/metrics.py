@@ -43,6 +43,17 @@ def group_metrics(tagged: DataFrame, keys: Sequence[str], run_date: dt.date | No
     )
 
 
+def day_totals(tagged: DataFrame) -> DataFrame:
+    """Spend per category, customer, order and day.
+
+    Metrics of any window can be taken from these rows as from the lines
+    themselves, so lines that several runs or batches share are summed once.
+    """
+    return tagged.groupBy("type_id", "category_id", "customer_id", "order_id", "date_id").agg(
+        F.sum("nmv").cast("decimal(28,4)").alias("nmv")
+    )
+
+
 def filter_eligible(metrics: DataFrame, min_orders: int = 2, max_recency: int = 369) -> DataFrame:
     """Repeat customers who are still active: frequency >= min_orders and
     recency <= max_recency, judged per row."""

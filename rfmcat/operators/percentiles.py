@@ -2,10 +2,8 @@
 
 ``exact_percentiles`` counts each distinct value once per group and picks,
 for each requested p, the value whose range of positions holds ceil(p * n).
-Groups with few distinct values (a checked bound) walk their sorted value
-list in one task; otherwise every value's position range comes from
-:func:`running_positions`, which never holds a group in one task.  Positions
-are computed in exact decimal arithmetic, so p = 0.07 over 100 values is
+The ranges come from :func:`running_positions`, which never holds a group in
+one task.  Positions are computed in exact decimal arithmetic, so p = 0.07 over 100 values is
 position 7, and the cut is always one of the input values, in full precision.
 
 ``approx_percentiles`` is the fast path for very large groups: Spark's
@@ -21,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rfmcat.operators.positions import UPTO, WEIGHT, running_positions
-from rfmcat.runtime import materialize
+from rfmcat.runtime import small_table
 
 P_TYPE = "decimal(9,6)"
 
@@ -56,29 +54,6 @@ def _targets(totals: DataFrame, groups: list[str], probabilities, by: str | None
     return wanted.withColumn("_rank", _rank())
 
 
-def _in_memory_cuts(counts: DataFrame, groups: list[str], value_col: str, probabilities, by: str | None) -> DataFrame:
-    """Cuts from each group's sorted list of (value, count): the first value
-    whose running count reaches the rank.  Only for groups whose number of
-    distinct values has been checked to be small."""
-    per_group = counts.groupBy(*groups).agg(
-        F.array_sort(F.collect_list(F.struct(F.col(value_col).alias("v"), F.col("_count").alias("c")))).alias("_values"),
-        F.sum("_count").alias("_total"),
-    )
-    ps = _probability_expr(probabilities, by)
-    with_p = per_group.select(*groups, "_values", "_total", F.explode(ps).alias("p"))
-    start = F.struct(F.lit(0).cast("long").alias("seen"), F.lit(None).cast(counts.schema[value_col].dataType).alias("cut"))
-    walk = F.aggregate(
-        F.col("_values"),
-        start,
-        lambda acc, x: F.struct(
-            (acc["seen"] + x["c"]).alias("seen"),
-            F.when(acc["cut"].isNull() & (acc["seen"] + x["c"] >= F.col("_rank")), x["v"]).otherwise(acc["cut"]).alias("cut"),
-        ),
-        lambda acc: acc["cut"],
-    )
-    return with_p.withColumn("_rank", _rank()).select(*groups, "p", walk.alias("cut"))
-
-
 def exact_percentiles_bounded(
     df: DataFrame,
     group_cols: Sequence[str],
@@ -87,25 +62,11 @@ def exact_percentiles_bounded(
     by: str | None = None,
     slices: int | None = None,
     broadcast_rows: int = 2_000_000,
-    in_memory_values: int = 100_000,
 ) -> tuple[DataFrame, int]:
     """:func:`exact_percentiles` plus a proven upper bound on the number of
-    groups in the result, known without counting it.
-
-    The distinct values are counted per group first.  When no group has more
-    than ``in_memory_values`` distinct values (checked), each group's sorted
-    list is walked in one task; otherwise every group goes through the
-    range-partitioned running positions, which never hold a group in one task.
-    """
+    groups in the result, known without counting it."""
     groups = list(group_cols)
-    counts = materialize(
-        df.where(F.col(value_col).isNotNull()).groupBy(*groups, value_col).agg(F.count(F.lit(1)).alias("_count"))
-    )
-    sizes = counts.groupBy(*groups).agg(F.count(F.lit(1)).alias("_distinct"))
-    largest, n_groups = sizes.agg(F.max("_distinct"), F.count(F.lit(1))).first()
-    if largest is None or largest <= in_memory_values:
-        return _in_memory_cuts(counts, groups, value_col, probabilities, by), n_groups or 0
-
+    counts = df.where(F.col(value_col).isNotNull()).groupBy(*groups, value_col).agg(F.count(F.lit(1)).alias("_count"))
     positioned, totals, group_bound = running_positions(
         counts, groups, [value_col], weight_col="_count", slices=slices, broadcast_rows=broadcast_rows
     )
@@ -130,7 +91,6 @@ def exact_percentiles(
     by: str | None = None,
     slices: int | None = None,
     broadcast_rows: int = 2_000_000,
-    in_memory_values: int = 100_000,
 ) -> DataFrame:
     """One row per group and p: ``group_cols``, ``p``, ``cut``.
 
@@ -139,7 +99,37 @@ def exact_percentiles(
     list, or a mapping from the values of column ``by`` (one of the group
     columns) to lists.
     """
-    return exact_percentiles_bounded(df, group_cols, value_col, probabilities, by, slices, broadcast_rows, in_memory_values)[0]
+    return exact_percentiles_bounded(df, group_cols, value_col, probabilities, by, slices, broadcast_rows)[0]
+
+
+def approx_cut_lists(
+    df: DataFrame,
+    group_cols: Sequence[str],
+    columns: Mapping[str, Sequence[Decimal]],
+    accuracy: int = 10000,
+    broadcast_rows: int = 2_000_000,
+) -> DataFrame:
+    """One row per group with, for each column, the list of its approximate cuts.
+
+    One aggregation holds the sketches of all columns.  Sketches work in
+    doubles, which cannot hold every amount, so each result is then mapped back
+    to the smallest stored value of the group that rounds to it.  A column
+    without values in a group gets NULL cuts.
+    """
+    groups = list(group_cols)
+    sketches = df.groupBy(*groups).agg(
+        *[F.percentile_approx(F.col(c).cast("double"), [float(p) for p in ps], accuracy).alias(f"_{c}") for c, ps in columns.items()]
+    )
+    small = small_table(sketches.select(*[F.col(g).alias(f"_g_{g}") for g in groups], *[f"_{c}" for c in columns]), broadcast_rows)
+    same = F.lit(True)
+    for g in groups:
+        same = same & F.col(g).eqNullSafe(F.col(f"_g_{g}"))
+    return df.join(small, same).groupBy(*groups).agg(
+        *[
+            F.array(*[F.min(F.when(F.col(c).cast("double") == F.col(f"_{c}")[i], F.col(c))) for i in range(len(ps))]).alias(c)
+            for c, ps in columns.items()
+        ]
+    )
 
 
 def approx_percentiles(
@@ -149,16 +139,14 @@ def approx_percentiles(
     probabilities: Sequence[Decimal],
     accuracy: int = 10000,
 ) -> DataFrame:
-    """One row per group and p with an approximate cut (an input value whose
-    rank is within n / accuracy of the exact one).  One partial aggregation,
-    with sketches merged map-side."""
-    ps = [float(p) for p in probabilities]
-    agg = df.groupBy(*group_cols).agg(F.percentile_approx(value_col, ps, accuracy).alias("_cuts"))
+    """One row per group and p with an approximate cut: an input value whose
+    rank is within n / accuracy of the exact one."""
+    cuts = approx_cut_lists(df.where(F.col(value_col).isNotNull()), group_cols, {value_col: probabilities}, accuracy)
     pairs = F.arrays_zip(
         F.array(*[F.lit(Decimal(str(p))).cast(P_TYPE) for p in probabilities]).alias("p"),
-        F.col("_cuts").alias("cut"),
+        F.col(value_col).alias("cut"),
     )
-    return agg.where(F.col("_cuts").isNotNull()).select(*group_cols, F.inline(pairs))
+    return cuts.select(*group_cols, F.inline(pairs))
 
 
 def discrete_percentiles(

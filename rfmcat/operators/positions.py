@@ -30,7 +30,7 @@ def running_positions(
     weight_col: str | None = None,
     slices: int | None = None,
     broadcast_rows: int = 2_000_000,
-) -> tuple[DataFrame, DataFrame]:
+) -> tuple[DataFrame, DataFrame, int]:
     """Add ``_upto``: the summed weight of the rows of the same group that come
     at or before each row in ``order_cols`` order (ascending, NULLs first).
 

@@ -87,7 +87,7 @@ def band_transitions(spark: SparkSession, root: str) -> DataFrame:
 def segment_dropouts(spark: SparkSession, root: str) -> DataFrame:
     """Customers scored in a top-level category last run but not now."""
     inputs = Inputs.load(spark, root)
-    current = flat_with_history(inputs).select("category_id", "customer_id")
+    current = flat_scored(inputs).select("category_id", "customer_id")
     last = (
         inputs.tables.flat_previous.where(F.col("customer_id").isNotNull())
         .select("category_id", "customer_id", F.col("segment_code").alias("last_segment_code"))
@@ -107,7 +107,7 @@ def hierarchy_new_and_dropped(spark: SparkSession, root: str) -> DataFrame:
     inputs = Inputs.load(spark, root)
     keys = ["type_id", "category_id", "customer_id"]
     current = (
-        hierarchy_with_history(inputs).where(F.col("customer_id").isNotNull()).select(*keys).distinct()
+        hierarchy_scored(inputs).where(F.col("customer_id").isNotNull()).select(*keys).distinct()
         .withColumn("_now", F.lit(True))
     )
     previous = (

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 from dataclasses import dataclass, field
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -37,31 +38,41 @@ def todays_run(calendar: DataFrame, lookback_days: int = 750) -> Run:
 
 @dataclass
 class Inputs:
-    """The tables of one data set plus the run they are scored for.
+    """The tables of one data set, and the runs scored from them.
 
-    The run date defaults to the calendar's day 0 (the data set's "today"),
-    and its window's cutoff comes from the calendar.
+    The run date defaults to the calendar's day 0 (the data set's "today"), and
+    its window's cutoff comes from the calendar, which is read only when a run
+    is asked for.
     """
 
     spark: SparkSession
     tables: TableSet
-    run: Run
+    lookback_days: int = 750
+    as_of: dt.date | None = None
     _bridges: dict = field(default_factory=dict)
 
     @classmethod
     def load(cls, spark: SparkSession, root: str, as_of: dt.date | None = None, lookback_days: int = 750) -> Inputs:
-        tables = TableSet(spark, root)
-        calendar = tables.calendar_dim
-        if as_of is not None:
-            return cls(spark, tables, resolve_run(calendar, as_of, lookback_days))
-        return cls(spark, tables, todays_run(calendar, lookback_days))
+        return cls(spark, TableSet(spark, root), lookback_days, as_of)
+
+    @cached_property
+    def run(self) -> Run:
+        if self.as_of is not None:
+            return self.run_for(self.as_of)
+        return todays_run(self.tables.calendar_dim, self.lookback_days)
+
+    def run_of(self, config: SegmentationConfig) -> Run:
+        """This data set's run with the window that ``config`` asks for."""
+        if config.lookback_days == self.lookback_days:
+            return self.run
+        return self.run_for(self.as_of or self.today, config.lookback_days)
 
     @property
     def today(self) -> dt.date:
         return calendar_today(self.tables.calendar_dim)
 
-    def run_for(self, as_of: dt.date, lookback_days: int = 750) -> Run:
-        return resolve_run(self.tables.calendar_dim, as_of, lookback_days)
+    def run_for(self, as_of: dt.date, lookback_days: int | None = None) -> Run:
+        return resolve_run(self.tables.calendar_dim, as_of, lookback_days or self.lookback_days)
 
     @property
     def lines(self) -> DataFrame:

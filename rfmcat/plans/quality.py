@@ -16,6 +16,7 @@ from rfmcat.plans.inputs import Inputs
 from rfmcat.runtime import bounded_broadcast, materialize, new_workspace
 from rfmcat.schemas import ORDER_LINE_COLUMNS
 from rfmcat.sources import ingest
+from rfmcat.sources.tables import TableSet
 
 # Characters removed before names are compared: the zero-width non-joiner.
 ZERO_WIDTH_NON_JOINER = "\u200c"
@@ -65,7 +66,13 @@ def item_key_mismatch_lines(spark: SparkSession, root: str) -> DataFrame:
         key.isNull() | (item.isNotNull() & (key != item)) | (item.isNull() & key.isNotNull())
     )
     known = _catalogue_items(inputs).select(F.col("item_id").alias("_known"), F.lit(True).alias("_is_known"))
-    joined = odd.join(known, odd["product_item_id"] == known["_known"], "left")
+    # Lines without a key are dropped whatever the catalogue holds, so they need no join.
+    joined = (
+        odd.where(key.isNotNull())
+        .join(known, F.col("product_item_id") == F.col("_known"), "left")
+        .drop("_known")
+        .unionByName(odd.where(key.isNull()).withColumn("_is_known", F.lit(None).cast("boolean")))
+    )
     return joined.select(
         *ORDER_LINE_COLUMNS,
         F.when(key.isNull(), F.lit("missing_key")).otherwise(F.lit("different_key")).alias("reason"),
@@ -142,6 +149,27 @@ def clean_name(name):
     return F.lower(F.trim(F.regexp_replace(no_zwnj, r"(?U)\s+", " ")))
 
 
+def category_names(spark: SparkSession, root: str) -> DataFrame:
+    """One display name per category and level, for reports that show names.
+
+    Names are compared without white space and non-joiners at their ends and with
+    single spaces inside.  The one that most catalogue rows carry wins, and of
+    equals the first in order; a category without any name has NULL.
+    """
+    ends = rf"(?U)^[\s{ZERO_WIDTH_NON_JOINER}]+|[\s{ZERO_WIDTH_NON_JOINER}]+$"
+    names = F.array(
+        *[
+            F.struct(F.lit(t).cast("int").alias("type_id"), F.col(i).alias("category_id"), F.col(n).alias("name"))
+            for t, i, n in ((1, "level1_id", "level1_name"), (2, "level2_id", "level2_name"), (3, "leaf_id", "leaf_name"))
+        ]
+    )
+    stacked = TableSet(spark, root).product_dim.select(F.inline(names)).where(F.col("category_id").isNotNull())
+    clean = F.regexp_replace(F.regexp_replace("name", ends, ""), r"(?U)\s+", " ")
+    counted = stacked.groupBy("type_id", "category_id", F.nullif(clean, F.lit("")).alias("name")).agg(F.count(F.lit(1)).alias("rows"))
+    best = F.min(F.when(F.col("name").isNotNull(), F.struct((-F.col("rows")).alias("rows"), F.col("name"))))
+    return counted.groupBy("type_id", "category_id").agg(best["name"].alias("category_name"))
+
+
 def category_name_variants(spark: SparkSession, root: str) -> DataFrame:
     """Categories stored under several names, and how many remain once case
     and spacing are ignored."""

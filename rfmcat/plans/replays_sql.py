@@ -166,11 +166,17 @@ streak AS (
 SELECT category_id, customer_id, segment_code, CAST(tenure_days AS INTEGER) AS tenure_days FROM streak
 """
 
-DAILY_CODE_STABILITY = multi_run_sql(_LAST_7_DAYS, flat=True) + """
-SELECT date_id, category_id, count(*) AS customers,
-       count(*) FILTER (WHERE prev_segment_code = segment_code) AS unchanged,
-       CAST(count(*) FILTER (WHERE prev_segment_code = segment_code) AS DOUBLE) / count(*) AS unchanged_share
-FROM snapshots WHERE prev_segment_code IS NOT NULL GROUP BY date_id, category_id
+DAILY_CODE_STABILITY = multi_run_sql(_LAST_7_DAYS, flat=True) + """,
+numbered_days AS (
+  SELECT CAST(strftime(run_date, '%Y%m%d') AS INTEGER) AS date_id, lead(CAST(strftime(run_date, '%Y%m%d') AS INTEGER)) OVER (ORDER BY run_date) AS next_id
+  FROM runs
+)
+SELECT d.next_id AS date_id, b.category_id, count(*) AS customers,
+       count(*) FILTER (WHERE n.segment_code = b.segment_code) AS unchanged,
+       CAST(count(*) FILTER (WHERE n.segment_code = b.segment_code) AS DOUBLE) / count(*) AS unchanged_share
+FROM snapshots b JOIN numbered_days d ON d.date_id = b.date_id AND d.next_id IS NOT NULL
+LEFT JOIN snapshots n ON n.date_id = d.next_id AND n.category_id = b.category_id AND n.customer_id = b.customer_id
+WHERE b.customer_id IS NOT NULL GROUP BY d.next_id, b.category_id
 """
 
 SEGMENT_VALUE_TREND = multi_run_sql(_LAST_12_MONTH_ENDS, flat=True) + """
@@ -184,6 +190,7 @@ numbered AS (
   FROM snapshots s
   JOIN (SELECT CAST(strftime(run_date, '%Y%m%d') AS INTEGER) AS date_id, row_number() OVER (ORDER BY run_date) AS pos FROM runs) r
     ON r.date_id = s.date_id
+  WHERE s.customer_id IS NOT NULL
 ),
 seen AS (
   SELECT *, lag(pos) OVER (PARTITION BY category_id, customer_id ORDER BY pos) AS last_pos,

@@ -142,7 +142,7 @@ def category_spend_share(spark: SparkSession, root: str) -> DataFrame:
     top-level category, to rank cross-category offers.  Rows with NULL spend,
     and customers whose scored spend totals zero, get a NULL share."""
     scored = _flat(spark, root).where(F.col("customer_id").isNotNull())
-    totals = scored.groupBy("customer_id").agg(F.sum("monetary").cast("decimal(38,4)").alias("total_monetary"))
-    joined = scored.join(totals, "customer_id", "inner")
+    of_customer = Window.partitionBy("customer_id")
+    joined = scored.withColumn("total_monetary", F.sum("monetary").over(of_customer).cast("decimal(38,4)"))
     share = F.when(F.col("total_monetary") != 0, F.col("monetary").cast("double") / F.col("total_monetary").cast("double"))
     return joined.select("category_id", "customer_id", "segment_code", "monetary", "total_monetary", share.alias("share"))

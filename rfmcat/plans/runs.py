@@ -6,10 +6,9 @@ newest complete snapshot dated before the run, and writes the result as the
 run date's snapshot in a :class:`SnapshotStore`.  What is returned is the
 snapshot read back from storage.
 
-Replays score all their run dates in the same jobs (the run date is part of
-the grouping key), then write the days in order, each day taking the day
-before's stored output as its history.  Days already complete in the store
-are skipped, so a stopped replay resumes where it stopped.
+Replays sum the lines by day once, then score and write one run date after the
+other, each taking the stored snapshot before it as its history.  Days already
+complete in the store are skipped, so a stopped replay resumes where it stopped.
 """
 
 from __future__ import annotations
@@ -22,10 +21,11 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rfmcat.config import FLAT, HIERARCHY, SegmentationConfig
-from rfmcat.operators.lines import Run
-from rfmcat.operators.history import LABEL_KEYS, with_type
+from rfmcat.operators.bridge import attach_categories
+from rfmcat.operators.lines import Run, filter_lookback, tag_runs
+from rfmcat.operators.metrics import group_metrics
 from rfmcat.plans import segmentation as seg
-from rfmcat.plans.inputs import Inputs
+from rfmcat.plans.inputs import Inputs, todays_run
 from rfmcat.runtime import materialize, new_workspace
 from rfmcat.schemas import snapshot_schema
 from rfmcat.sources.snapshots import SnapshotStore
@@ -56,7 +56,7 @@ def run_snapshot(
     lines: DataFrame | None = None,
 ) -> DataFrame:
     """Score one run, attach its previous snapshot, write it, and read it back."""
-    run = run or inputs.run
+    run = run or inputs.run_of(config)
     source = inputs.lines if lines is None else lines
     scored = seg.scored_segments(source, inputs.products, inputs.scores, [run], config, inputs.bridge(config))
     rows = seg.project_snapshot(seg.with_history(scored, _previous(store, run.run_key), config), config)
@@ -70,60 +70,30 @@ def replay(
     store: SnapshotStore,
     runs: Sequence[Run],
 ) -> DataFrame:
-    """Write the snapshots of ``runs`` in date order, chaining history, and
-    return them stacked.  Complete days in the store are kept as they are.
-
-    A run's previous snapshot is the output of the run before it in
-    ``runs``, which carries exactly that run's scored codes; the first run
-    still to write takes the store's newest complete snapshot before it.  So
-    history for every day is attached in one join, and the days are then
-    written one by one, in order.
+    """Write the snapshots of ``runs`` in date order and return them stacked.
+
+    Every snapshot is complete in the store before the next run is scored, and
+    its history is the newest stored snapshot before it, whether this replay
+    wrote that or an earlier job did.  Days the store already holds are kept.
     """
     runs = sorted(runs, key=lambda r: r.run_date)
     done = set(store.dates())
     pending = [r for r in runs if r.run_key not in done]
     if pending:
-        scored = materialize(
-            seg.scored_segments(inputs.lines, inputs.products, inputs.scores, pending, config, inputs.bridge(config))
-        )
-        rows = materialize(_with_chained_history(scored, pending, _previous(store, pending[0].run_key), config))
+        lines = seg.segmentation_lines(inputs.lines, inputs.products, config)
+        days = materialize(seg.category_days(lines, inputs.bridge(config), pending, config))
         for run in pending:
-            store.write(rows.where(F.col("date_id") == F.lit(run.run_key)), run.run_key, config.file_rows)
-    keys = [r.run_key for r in runs]
-    return store.history().where(F.col("date_id").isin(keys))
-
-
-def _with_chained_history(scored: DataFrame, runs: Sequence[Run], first_previous: DataFrame | None, config: SegmentationConfig) -> DataFrame:
-    """Snapshot rows of every run, each with the labels of the run before it."""
-    band_cols = seg.BANDS if config.history_bands else []
-    following = {a.run_date: b.run_date for a, b in zip(runs, runs[1:])}
-    next_run = None
-    for before, after in following.items():
-        cond = F.col("run_date") == F.lit(before)
-        next_run = F.when(cond, F.lit(after)) if next_run is None else next_run.when(cond, F.lit(after))
-    labels = [] if next_run is None else [
-        scored.select(next_run.alias("for_run"), *LABEL_KEYS, "segment_code", *band_cols).where(F.col("for_run").isNotNull())
-    ]
-    if first_previous is not None:
-        labels.append(
-            with_type(first_previous).select(F.lit(runs[0].run_date).alias("for_run"), *LABEL_KEYS, "segment_code", *band_cols)
-        )
-    if not labels:
-        return seg.project_snapshot(seg.with_history(scored, None, config), config)
-    stacked = labels[0]
-    for more in labels[1:]:
-        stacked = stacked.unionByName(more)
-    prev = (
-        stacked.repartition(*LABEL_KEYS)
-        .distinct()
-        .select(
-            F.col("for_run").alias("run_date"),
-            *LABEL_KEYS,
-            F.col("segment_code").alias("prev_segment_code"),
-            *[F.col(b).alias(f"prev_{b}") for b in band_cols],
-        )
-    )
-    return seg.project_snapshot(scored.join(prev, ["run_date", *LABEL_KEYS], "left"), config)
+            scored = seg.score_metrics(seg.run_metrics(days, run, config), inputs.scores, [run], config)
+            rows = seg.with_history(scored, _previous(store, run.run_key), config)
+            store.write(seg.project_snapshot(rows, config), run.run_key, config.file_rows)
+    return store.history([r.run_key for r in runs])
+
+
+def scored_runs(inputs: Inputs, runs: Sequence[Run]) -> DataFrame:
+    """Flat segments of all ``runs`` at once, without history: ``date_id``,
+    category, customer, metrics and code.  For reports that compare runs."""
+    scored = seg.scored_segments(inputs.lines, inputs.products, inputs.scores, runs, FLAT, inputs.bridge(FLAT))
+    return materialize(seg.project_snapshot(seg.with_history(scored, None, FLAT), FLAT).drop("prev_segment_code"))
 
 
 def daily_runs(inputs: Inputs, days: int, last: dt.date | None = None) -> list[Run]:
@@ -178,8 +148,8 @@ def segment_history_upsert(spark: SparkSession, root: str) -> DataFrame:
     inputs = Inputs.load(spark, root)
     store = snapshot_store(spark, new_workspace(spark, "history"), FLAT)
     import_snapshots(store, inputs.tables.flat_previous)
-    run_snapshot(inputs, FLAT, store)
-    run_snapshot(inputs, FLAT, store)
+    rows = run_snapshot(inputs, FLAT, store)
+    store.write(rows, inputs.run.run_key, FLAT.file_rows)
     return store.history()
 
 
@@ -208,7 +178,8 @@ def rfm_flat_monthly_backfill(spark: SparkSession, root: str, months: int = 12)
 def segment_value_trend(spark: SparkSession, root: str, months: int = 12) -> DataFrame:
     """Per month end of the backfill, top-level category and segment code:
     the customers scored and their summed spend, for the dashboard's trend lines."""
-    history = rfm_flat_monthly_backfill(spark, root, months)
+    inputs = Inputs.load(spark, root)
+    history = scored_runs(inputs, month_end_runs(inputs, months))
     return history.groupBy("date_id", "category_id", "segment_code").agg(
         F.count(F.lit(1)).alias("customers"),
         F.sum("monetary").cast("decimal(38,4)").alias("spend"),
@@ -219,13 +190,15 @@ def returning_customers(history: DataFrame, run_keys: Sequence[int]) -> DataFram
     """Rows of ``history`` whose (category, customer) was not scored in the
     run just before, but was scored in an earlier one of ``run_keys``.
 
+    Rows without a customer name nobody to win back and are left out.
     ``last_seen_date_id`` is the latest earlier run that scored them and
     ``runs_missed`` how many runs in between did not.  A window per category
     and customer holds at most one row per run.
     """
     keys = list(run_keys)
     pos = F.array_position(F.array(*[F.lit(k) for k in keys]), F.col("date_id")).cast("int")
-    scored = history.select("date_id", "category_id", "customer_id", "segment_code").withColumn("_pos", pos)
+    named = history.where(F.col("customer_id").isNotNull())
+    scored = named.select("date_id", "category_id", "customer_id", "segment_code").withColumn("_pos", pos)
     in_order = Window.partitionBy("category_id", "customer_id").orderBy("_pos")
     seen = scored.select(
         "*",
@@ -247,9 +220,7 @@ def reactivated_customers(spark: SparkSession, root: str, months: int = 12) -> D
     top-level category again after at least one month end without a score there."""
     inputs = Inputs.load(spark, root)
     runs = month_end_runs(inputs, months)
-    store = snapshot_store(spark, new_workspace(spark, "flat-returns"), FLAT)
-    history = replay(inputs, FLAT, store, runs)
-    return returning_customers(history, [r.run_key for r in runs])
+    return returning_customers(scored_runs(inputs, runs), [r.run_key for r in runs])
 
 
 def code_tenure(history: DataFrame, run_keys: Sequence[int]) -> DataFrame:
@@ -277,9 +248,7 @@ def segment_tenure(spark: SparkSession, root: str, days: int = 30) -> DataFrame:
     code in each top-level category."""
     inputs = Inputs.load(spark, root)
     runs = daily_runs(inputs, days)
-    store = snapshot_store(spark, new_workspace(spark, "tenure"), FLAT)
-    history = replay(inputs, FLAT, store, runs)
-    return code_tenure(history, [r.run_key for r in runs])
+    return code_tenure(scored_runs(inputs, runs), [r.run_key for r in runs])
 
 
 def quarter_back(today: dt.date, months: int = 3) -> dt.date:
@@ -302,13 +271,107 @@ def rfm_flat_point_in_time(spark: SparkSession, root: str, as_of: dt.date | None
 
 
 
+def code_stability(history: DataFrame, run_keys: Sequence[int]) -> DataFrame:
+    """Per run after the first and category: the customers scored in the run
+    before, and how many of them have the same code now.
+
+    Customers who are no longer scored count as scored before and as changed;
+    rows without a customer cannot be followed and are left out.
+    """
+    keys = list(run_keys)
+    following = F.array(*[F.lit(k) for k in [*keys[1:], None]])
+    codes = history.where(F.col("customer_id").isNotNull()).select("date_id", "category_id", "customer_id", "segment_code")
+    before = codes.withColumn("date_id", following[F.array_position(F.array(*[F.lit(k) for k in keys]), F.col("date_id")).cast("int") - 1])
+    now = codes.withColumnRenamed("segment_code", "code_now")
+    return (
+        before.where(F.col("date_id").isNotNull())
+        .join(now, ["date_id", "category_id", "customer_id"], "left")
+        .groupBy("date_id", "category_id")
+        .agg(
+            F.count(F.lit(1)).alias("customers"),
+            F.count(F.when(F.col("code_now") == F.col("segment_code"), 1)).alias("unchanged"),
+        )
+        .withColumn("unchanged_share", (F.col("unchanged") / F.col("customers")).cast("double"))
+    )
+
 
 def daily_code_stability(spark: SparkSession, root: str, days: int = 7) -> DataFrame:
     """Per day and top-level category of the last ``days`` daily runs: how many
     customers had a code the day before, and how many kept it."""
-    history = rfm_flat_daily_replay(spark, root, days)
-    known = history.where(F.col("prev_segment_code").isNotNull())
-    return known.groupBy("date_id", "category_id").agg(
+    inputs = Inputs.load(spark, root)
+    runs = daily_runs(inputs, days)
+    return code_stability(scored_runs(inputs, runs), [r.run_key for r in runs])
+
+
+def changed_customers(then: DataFrame, now: DataFrame) -> DataFrame:
+    """Per ``date_id``: ``customers`` in either of two results, and those with a
+    category whose metrics, whose code, or either of them differ.  A category in
+    one result only differs in both."""
+    keys = ["date_id", "category_id", "customer_id"]
+
+    def side(rows: DataFrame, name: str) -> DataFrame:
+        metrics = F.struct("recency", "frequency", "monetary")
+        return rows.where(F.col("customer_id").isNotNull()).select(*keys, metrics.alias(f"metrics_{name}"), F.col("segment_code").alias(f"code_{name}"))
+
+    both = side(then, "then").join(side(now, "now"), keys, "full_outer")
+    customers = both.groupBy("date_id", "customer_id").agg(
+        F.max(~F.col("metrics_then").eqNullSafe(F.col("metrics_now"))).alias("metrics"),
+        F.max(~F.col("code_then").eqNullSafe(F.col("code_now"))).alias("code"),
+    )
+    return customers.groupBy("date_id").agg(
         F.count(F.lit(1)).alias("customers"),
-        F.count(F.when(F.col("prev_segment_code") == F.col("segment_code"), 1)).alias("unchanged"),
-    ).withColumn("unchanged_share", (F.col("unchanged") / F.col("customers")).cast("double"))
+        F.count_if("metrics").alias("metrics_changed"),
+        F.count_if("code").alias("code_changed"),
+        F.count_if(F.col("metrics") | F.col("code")).alias("changed"),
+    )
+
+
+def late_line_recount(spark: SparkSession, root: str, months: int = 12) -> DataFrame:
+    """Per month end: customers whose flat metrics or code change once the lines
+    loaded after that day are counted too, to size the window of re-runs."""
+    inputs = Inputs.load(spark, root)
+    runs = month_end_runs(inputs, months)
+    lines = seg.segmentation_lines(inputs.lines, inputs.products, FLAT)
+    known = lines.select("customer_id", "order_id", "item_id", "date_id", "nmv", F.to_date(F.to_utc_timestamp("loaded_at", F.current_timezone())).alias("loaded"))
+    tagged = materialize(
+        attach_categories(filter_lookback(known, min(r.cutoff_key for r in runs), runs[-1].run_key), inputs.bridge(FLAT), FLAT.broadcast_rows, FLAT.type_ids)
+        .groupBy("type_id", "category_id", "customer_id", "order_id", "date_id", "loaded")
+        .agg(F.sum("nmv").cast("decimal(28,4)").alias("nmv"))
+    )
+
+    def result(days: DataFrame) -> DataFrame:
+        metrics = group_metrics(days, seg.group_keys(runs))
+        return seg.project_snapshot(seg.with_history(seg.score_metrics(metrics, inputs.scores, runs, FLAT), None, FLAT), FLAT)
+
+    every = tag_runs(tagged, runs)
+    changes = changed_customers(result(every.where(F.col("loaded") <= F.col("run_date"))), result(every))
+    dates = spark.createDataFrame([(r.run_key,) for r in runs], "date_id int")
+    counts = ["customers", "metrics_changed", "code_changed", "changed"]
+    return dates.join(changes, "date_id", "left").select("date_id", *[F.coalesce(c, F.lit(0)).alias(c) for c in counts])
+
+
+def lookback_comparison(spark: SparkSession, root: str, lookbacks: Sequence[int] = (365, 730, 1095), base: int = 750) -> DataFrame:
+    """Per input window and category: customers whose flat code stays, changes,
+    appears or goes when that window takes the place of the usual one."""
+    inputs = Inputs.load(spark, root)
+    runs = {days: todays_run(inputs.tables.calendar_dim, days) for days in [*lookbacks, base]}
+    lines = seg.segmentation_lines(inputs.lines, inputs.products, FLAT)
+    days = materialize(seg.category_days(lines, inputs.bridge(FLAT), list(runs.values()), FLAT))
+
+    def codes(lookback: int, name: str) -> DataFrame:
+        scored = seg.score_metrics(seg.run_metrics(days, runs[lookback], FLAT), inputs.scores, [runs[lookback]], FLAT)
+        return scored.where(F.col("customer_id").isNotNull()).select("category_id", "customer_id", F.col("segment_code").alias(name))
+
+    usual = materialize(codes(base, "usual"))
+    out = None
+    for lookback in lookbacks:
+        both = codes(lookback, "other").withColumn("here", F.lit(1)).join(usual.withColumn("there", F.lit(1)), ["category_id", "customer_id"], "full_outer")
+        in_both = F.col("here").isNotNull() & F.col("there").isNotNull()
+        counted = both.groupBy(F.lit(lookback).alias("lookback_days"), "category_id").agg(
+            F.count_if(in_both & F.col("other").eqNullSafe(F.col("usual"))).alias("same_code"),
+            F.count_if(in_both & ~F.col("other").eqNullSafe(F.col("usual"))).alias("changed_code"),
+            F.count_if(F.col("there").isNull()).alias("gained"),
+            F.count_if(F.col("here").isNull()).alias("lost"),
+        )
+        out = counted if out is None else out.unionByName(counted)
+    return out

@@ -19,8 +19,8 @@ from rfmcat.functions.dates import date_to_key, key_of
 from rfmcat.operators.bridge import attach_categories, product_bridge
 from rfmcat.operators.cuts import attach_cuts, metric_cuts_bounded
 from rfmcat.operators.history import attach_previous, previous_labels
-from rfmcat.operators.lines import Run, filter_known_products, filter_status, tag_runs
-from rfmcat.operators.metrics import filter_eligible, group_metrics
+from rfmcat.operators.lines import Run, filter_known_products, filter_lookback, filter_status, tag_runs
+from rfmcat.operators.metrics import day_totals, filter_eligible, group_metrics
 from rfmcat.operators.scoring import Scores, attach_scores, band_metrics
 from rfmcat.runtime import materialize
 from rfmcat.sources.tables import default_scores
@@ -70,19 +70,34 @@ def segmentation_lines(lines: DataFrame, products: DataFrame, config: Segmentati
     return kept
 
 
-def category_lines(lines: DataFrame, bridge: DataFrame, runs: Sequence[Run], config: SegmentationConfig) -> DataFrame:
-    """Completed window lines, one row per run and category of the line's item."""
-    tagged = tag_runs(lines.select("customer_id", "order_id", "item_id", "date_id", "nmv"), runs, config.exclude_future)
-    return attach_categories(tagged, bridge, config.broadcast_rows, config.type_ids)
+def category_days(lines: DataFrame, bridge: DataFrame, runs: Sequence[Run], config: SegmentationConfig) -> DataFrame:
+    """Day totals of the lines that any of ``runs`` counts, per category of the line's item."""
+    first = min(r.cutoff_key for r in runs)
+    last = max(r.run_key for r in runs) if config.exclude_future else None
+    kept = filter_lookback(lines.select("customer_id", "order_id", "item_id", "date_id", "nmv"), first, last)
+    return day_totals(attach_categories(kept, bridge, config.broadcast_rows, config.type_ids))
+
+
+def run_metrics(days: DataFrame, run: Run, config: SegmentationConfig) -> DataFrame:
+    """Metrics of one run from day totals."""
+    kept = filter_lookback(days, run.cutoff_key, run.run_key if config.exclude_future else None)
+    return group_metrics(kept, ["type_id", "category_id"], run.run_date)
 
 
 def customer_metrics(lines: DataFrame, bridge: DataFrame, runs: Sequence[Run], config: SegmentationConfig) -> DataFrame:
-    """Recency, frequency and monetary per (run, level, category, customer)."""
-    keys = group_keys(runs)
-    tagged = category_lines(lines, bridge, runs, config)
-    if "run_date" not in keys:
-        return group_metrics(tagged.drop("run_date"), keys, runs[0].run_date)
-    return group_metrics(tagged, keys)
+    """Recency, frequency and monetary per (run, level, category, customer).
+
+    Several runs share one pass over the lines: these are summed by day first,
+    and only the day totals are copied to the runs whose window holds them.
+    """
+    if len(runs) > 1:
+        return group_metrics(tag_runs(category_days(lines, bridge, runs, config), runs, config.exclude_future), group_keys(runs))
+    run = runs[0]
+    kept = filter_lookback(
+        lines.select("customer_id", "order_id", "item_id", "date_id", "nmv"), run.cutoff_key, run.run_key if config.exclude_future else None
+    )
+    tagged = attach_categories(kept, bridge, config.broadcast_rows, config.type_ids)
+    return group_metrics(tagged, group_keys(runs), run.run_date)
 
 
 def score_metrics(metrics: DataFrame, scores: Scores, runs: Sequence[Run], config: SegmentationConfig) -> DataFrame:

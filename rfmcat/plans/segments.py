@@ -79,7 +79,7 @@ def categorized_lines(spark: SparkSession, root: str) -> DataFrame:
 # -- metrics --------------------------------------------------------------------
 def _metrics(inputs: Inputs, config: SegmentationConfig) -> DataFrame:
     lines = seg.segmentation_lines(inputs.lines, inputs.products, config)
-    return seg.customer_metrics(lines, inputs.bridge(config), [inputs.run], config)
+    return seg.customer_metrics(lines, inputs.bridge(config), [inputs.run_of(config)], config)
 
 
 def category_metrics(spark: SparkSession, root: str) -> DataFrame:
@@ -187,12 +187,12 @@ def recency_fixed_bands(spark: SparkSession, root: str) -> DataFrame:
 
 def flat_scored(inputs: Inputs, config: SegmentationConfig = FLAT) -> DataFrame:
     """Scored top-level segments of ``inputs`` (with ``type_id`` and ``run_date``)."""
-    return seg.scored_segments(inputs.lines, inputs.products, inputs.scores, [inputs.run], config, inputs.bridge(config))
+    return seg.scored_segments(inputs.lines, inputs.products, inputs.scores, [inputs.run_of(config)], config, inputs.bridge(config))
 
 
 def hierarchy_scored(inputs: Inputs, config: SegmentationConfig = HIERARCHY) -> DataFrame:
     """Scored segments at all three levels of ``inputs``."""
-    return seg.scored_segments(inputs.lines, inputs.products, inputs.scores, [inputs.run], config, inputs.bridge(config))
+    return seg.scored_segments(inputs.lines, inputs.products, inputs.scores, [inputs.run_of(config)], config, inputs.bridge(config))
 
 
 def flat_segment_codes(spark: SparkSession, root: str) -> DataFrame:
@@ -223,11 +223,7 @@ def stacked_levels(spark: SparkSession, root: str) -> DataFrame:
     """The per-level banded rows stacked, tagged with level and brand marker -1."""
     scored = hierarchy_scored(Inputs.load(spark, root))
     cols = ["category_id", "customer_id", "recency", "recency_band", "frequency", "frequency_band", "monetary", "monetary_band"]
-    per_level = [
-        bridge_ops.tag_level(scored.where(F.col("type_id") == t).select(*cols), "category_id", t)
-        for t in HIERARCHY.type_ids
-    ]
-    return union_levels(*per_level)
+    return union_levels(bridge_ops.tag_level(scored.select("type_id", *cols), "category_id", F.col("type_id")))
 
 
 def rfm_all_categories(spark: SparkSession, root: str) -> DataFrame:
@@ -235,11 +231,11 @@ def rfm_all_categories(spark: SparkSession, root: str) -> DataFrame:
     inputs = Inputs.load(spark, root)
     config = FLAT
     lines = line_ops.filter_status(inputs.lines, config.statuses).select("customer_id", "order_id", "date_id", "nmv")
-    tagged = line_ops.tag_runs(lines, [inputs.run], config.exclude_future).select(
+    tagged = line_ops.tag_runs(lines, [inputs.run_of(config)], config.exclude_future).select(
         "*", F.lit(0).alias("type_id"), F.lit(0).alias("category_id")
     )
     metrics = group_metrics(tagged.drop("run_date"), ["type_id", "category_id"], inputs.run.run_date)
-    scored = seg.score_metrics(metrics, inputs.scores, [inputs.run], config)
+    scored = seg.score_metrics(metrics, inputs.scores, [inputs.run_of(config)], config)
     return scored.select("customer_id", *METRIC_COLUMNS, *seg.BANDS, "segment_code")
 
 

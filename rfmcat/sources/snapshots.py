@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -98,9 +99,9 @@ class SnapshotStore:
         key = self.latest_before(date_key)
         return self.empty() if key is None else self.read(key)
 
-    def history(self) -> DataFrame:
-        """Every stored date's current snapshot, stacked."""
-        runs = self.complete_runs()
+    def history(self, keys: Sequence[int] | None = None) -> DataFrame:
+        """The current snapshots of ``keys``, or of every stored date, stacked."""
+        runs = {k: path for k, path in self.complete_runs().items() if keys is None or k in set(keys)}
         if not runs:
             return self.empty()
         return self.spark.read.schema(self.schema).parquet(*runs.values()).select(

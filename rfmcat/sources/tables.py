@@ -11,7 +11,7 @@ from __future__ import annotations
 import datetime as dt
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -107,34 +107,42 @@ def default_scores(spark: SparkSession, metric: str) -> DataFrame:
     return bands.select("band_id", score.cast("int").alias("score"))
 
 
-def _read(spark: SparkSession, src: str, schema: T.StructType, columns: dict[str, str] | None) -> DataFrame:
+def _read(
+    spark: SparkSession, src: str, schema: T.StructType, columns: dict[str, str] | None, defaults: dict[str, str | None] | None = None
+) -> DataFrame:
     """Read ``src`` (a Parquet path, or ``catalog:<db>.<table>``) and shape it to
-    ``schema``; ``columns`` maps our column names to the source's names."""
+    ``schema``; ``columns`` maps our column names to the source's names.
+
+    Names match in any case.  A column that the source lacks takes the column
+    that ``defaults`` names for it, or NULL where that is None; a missing column
+    without a default makes the read fail.
+    """
     df = spark.table(src.split(":", 1)[1]) if src.startswith("catalog:") else spark.read.parquet(src)
-    names = columns or {}
-    out = []
-    for f in schema.fields:
-        source = names.get(f.name, f.name)
-        value = F.col(source) if source in df.columns else F.lit(None)
-        out.append(value.cast(f.dataType).alias(f.name))
-    return df.select(*out)
+    present = {c.lower(): c for c in df.columns}
+    source = {f.name: (columns or {}).get(f.name, f.name) for f in schema.fields}
+    for name, default in (defaults or {}).items():
+        if source[name].lower() not in present:
+            source[name] = default and source[default]
+    missing = sorted(c for c in source.values() if c and c.lower() not in present)
+    if missing:
+        raise ValueError(f"{src} has no column {', '.join(missing)}")
+
+    def value(name: str | None) -> Column:
+        return F.lit(None) if name is None else F.col(f"`{present[name.lower()]}`")
+
+    return df.select(*[value(source[f.name]).cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
 def read_sales(spark: SparkSession, src: str, columns: dict[str, str] | None = None) -> DataFrame:
     """Order lines with the declared columns and types.  Without a catalogue
-    key column, ``product_item_id`` takes the item key."""
-    df = _read(spark, src, ORDER_LINES, columns)
-    source_has_key = (columns or {}).get("product_item_id", "product_item_id")
-    if src.startswith("catalog:"):
-        present = source_has_key in spark.table(src.split(":", 1)[1]).columns
-    else:
-        present = source_has_key in spark.read.parquet(src).columns
-    return df if present else df.withColumn("product_item_id", F.col("item_id"))
+    key column, ``product_item_id`` takes the item key; a load time is optional."""
+    return _read(spark, src, ORDER_LINES, columns, {"product_item_id": "item_id", "loaded_at": None})
 
 
 def read_products(spark: SparkSession, src: str, columns: dict[str, str] | None = None) -> DataFrame:
-    """Catalogue items with their three category levels and names."""
-    return _read(spark, src, TABLES["product_dim"], columns)
+    """Catalogue items with their three category levels; names are optional."""
+    names = {"level1_name": None, "level2_name": None, "leaf_name": None}
+    return _read(spark, src, TABLES["product_dim"], columns, names)
 
 
 def read_calendar(spark: SparkSession, src: str | None = None, as_of: dt.date | None = None, columns=None) -> DataFrame:

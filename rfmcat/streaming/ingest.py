@@ -36,7 +36,11 @@ def start_ingest_streams(stream: DataFrame, target: str, available_now: bool = T
     return queries
 
 
-def order_line_stream(spark: SparkSession, landing: str, files_per_batch: int = 1) -> DataFrame:
+def order_line_stream(spark: SparkSession, landing: str, files_per_batch: int | None = None) -> DataFrame:
     """Order lines arriving as Parquet files in ``landing``, read with their
-    declared schema, oldest files first."""
-    return spark.readStream.schema(ORDER_LINES).option("maxFilesPerTrigger", files_per_batch).parquet(landing)
+    declared schema, oldest files first; a batch takes all that have landed, or
+    at most ``files_per_batch`` of them."""
+    reader = spark.readStream.schema(ORDER_LINES)
+    if files_per_batch is not None:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.parquet(landing)

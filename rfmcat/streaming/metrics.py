@@ -1,113 +1,76 @@
 """Per-category customer metrics kept current from a stream of order lines.
 
-The stream is aggregated per (level, category, customer) in Spark's state
-store.  Distinct orders are counted by de-duplicating (level, category,
-customer, order) in state and adding 1 for each first sighting; the raw
-lines carry the latest date and the spend.  Both branches feed one
-aggregation, so every stored line counts once, a late line counts whatever
-its date, and a repeated order never counts twice.
-
-Each micro-batch publishes the complete current table as a new version of a
-:class:`SnapshotStore` keyed by batch id: readers always see a complete
-table, and a retried batch simply replaces its own version.  Progress is
-recorded in the query's checkpoint folder, so a restart resumes without
-losing or double-counting lines.
+Each micro-batch sums its lines per category, customer, order and day and adds
+these few rows to a :class:`SnapshotStore` keyed by batch id; nothing stored
+before is rewritten, and a repeated batch replaces its own rows.  The metrics of
+any run date follow from the stored totals: the window is applied when they are
+read, so lines dated after today count once their day has come, and lines leave
+when the window has passed them.  Progress is recorded in the query's checkpoint
+folder, so a restart neither loses nor double-counts lines.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from rfmcat.config import SegmentationConfig
-from rfmcat.functions.dates import days_between, key_to_date
+from rfmcat.functions.dates import is_valid_key
 from rfmcat.operators.bridge import attach_categories
-from rfmcat.operators.lines import Run, filter_known_products, filter_status, filter_lookback
-from rfmcat.schemas import METRIC_FIELDS
+from rfmcat.operators.lines import Run
+from rfmcat.operators.metrics import day_totals
+from rfmcat.plans.segmentation import run_metrics, segmentation_lines
 from rfmcat.sources.snapshots import SnapshotStore
 
-METRICS = T.StructType(
+DAY_TOTALS = T.StructType(
     [
         T.StructField("type_id", T.IntegerType(), True),
         T.StructField("category_id", T.IntegerType(), True),
         T.StructField("customer_id", T.LongType(), True),
-        *[T.StructField(n, t, True) for n, t in METRIC_FIELDS],
+        T.StructField("order_id", T.LongType(), True),
+        T.StructField("date_id", T.IntegerType(), True),
+        T.StructField("nmv", T.DecimalType(28, 4), True),
     ]
 )
 
 
-def streamed_metric_state(
-    stream: DataFrame, bridge: DataFrame, products: DataFrame, run: Run, config: SegmentationConfig
-) -> DataFrame:
-    """A streaming aggregation: (type_id, category_id, customer_id) with the
-    latest date key, the distinct-order count and the spend so far."""
-    lines = filter_status(stream, config.statuses)
-    if config.require_known_product:
-        lines = filter_known_products(lines, products)
-    lines = filter_lookback(lines, run.cutoff_key, run.run_key if config.exclude_future else None)
-    tagged = attach_categories(
-        lines.select("customer_id", "order_id", "item_id", "date_id", "nmv"), bridge, config.broadcast_rows, config.type_ids
-    )
-    keys = ["type_id", "category_id", "customer_id"]
-    every_line = tagged.select(*keys, "date_id", "nmv", F.lit(0).cast("long").alias("_new_order"))
-    first_sightings = (
-        tagged.where(F.col("order_id").isNotNull())
-        .dropDuplicates([*keys, "order_id"])
-        .select(
-            *keys,
-            F.lit(None).cast("int").alias("date_id"),
-            F.lit(None).cast("decimal(18,4)").alias("nmv"),
-            F.lit(1).cast("long").alias("_new_order"),
-        )
-    )
-    return every_line.unionByName(first_sightings).groupBy(*keys).agg(
-        F.max("date_id").alias("_last_key"),
-        F.sum("_new_order").alias("frequency"),
-        F.sum("nmv").alias("monetary"),
-    )
+def totals_store(spark: SparkSession, root: str) -> SnapshotStore:
+    """Where the stream keeps its day totals."""
+    return SnapshotStore(spark, root, DAY_TOTALS, key_name="batch")
 
 
-def finish_metrics(state: DataFrame, run: Run) -> DataFrame:
-    """Turn aggregated state into the metrics table of ``run``."""
-    return state.select(
-        "type_id",
-        "category_id",
-        "customer_id",
-        days_between(key_to_date("_last_key"), F.lit(run.run_date)).cast("int").alias("recency"),
-        F.col("frequency").cast("long").alias("frequency"),
-        F.col("monetary").cast("decimal(28,4)").alias("monetary"),
-    )
+def current_metrics(totals: SnapshotStore, run: Run, config: SegmentationConfig) -> DataFrame:
+    """The metrics of ``run`` from everything streamed so far."""
+    return run_metrics(totals.history(), run, config)
 
 
 def start_metrics_stream(
-    spark: SparkSession,
     stream: DataFrame,
     bridge: DataFrame,
     products: DataFrame,
-    run: Run,
     config: SegmentationConfig,
-    published: SnapshotStore,
+    totals: SnapshotStore,
     checkpoint: str,
-    on_refresh=None,
+    on_refresh: Callable[[int], None] | None = None,
     available_now: bool = True,
 ):
-    """Start the metrics stream; each batch publishes the full metrics table.
+    """Start the stream; every batch adds its day totals to ``totals``.
 
-    ``on_refresh(metrics, batch_id)`` runs after each publish, e.g. to
-    re-score the segments from the new metrics.
+    ``on_refresh(batch_id)`` runs after each batch, e.g. to score the segments
+    again.
     """
-    state = streamed_metric_state(stream, bridge, products, run, config)
 
-    def publish(batch: DataFrame, batch_id: int) -> None:
-        published.write(finish_metrics(batch, run), batch_id)
+    def add(batch: DataFrame, batch_id: int) -> None:
+        lines = segmentation_lines(batch, products, config).where(is_valid_key("date_id"))
+        tagged = attach_categories(
+            lines.select("customer_id", "order_id", "item_id", "date_id", "nmv"), bridge, config.broadcast_rows, config.type_ids
+        )
+        totals.write(day_totals(tagged), batch_id)
         if on_refresh is not None:
-            on_refresh(published.read(batch_id), batch_id)
+            on_refresh(batch_id)
 
-    writer = state.writeStream.outputMode("complete").foreachBatch(publish).option("checkpointLocation", checkpoint)
+    writer = stream.writeStream.foreachBatch(add).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
-
-
-def metrics_store(spark: SparkSession, root: str) -> SnapshotStore:
-    return SnapshotStore(spark, root, METRICS, key_name="batch")

@@ -97,3 +97,23 @@ def test_stopped_replay_resumes_from_the_last_complete_day(spark):
     assert stopped.dates() == [r.run_key for r in runs]
     with_prev = [r for r in all_at_once if r[0] != runs[0].run_key]
     assert with_prev and all(r[-1] is not None for r in with_prev if r[2] in (1, 3))
+
+
+def test_replay_takes_history_from_a_day_stored_in_between(spark):
+    from rfmcat.plans.runs import replay
+
+    class FixtureInputs:
+        lines, products, scores = make_inputs(spark)
+
+        def bridge(self, config):
+            from rfmcat.operators.bridge import product_bridge
+            return product_bridge(self.products, config.levels)
+
+    runs = [seg.resolve_run(None, AS_OF - dt.timedelta(days=i), 750) for i in reversed(range(3))]
+    st = store(spark)
+    # Made-up codes for the test: a stored day that no scoring would give.
+    columns = [f.name for f in FLAT_SNAPSHOT.fields]
+    scored = replay(FixtureInputs(), FLAT, store(spark), runs[1:2]).withColumn("segment_code", F.lit(999)).select(columns)
+    st.write(scored, runs[1].run_key)
+    last = replay(FixtureInputs(), FLAT, st, runs).where(F.col("date_id") == runs[2].run_key).collect()
+    assert last and {r.prev_segment_code for r in last} <= {999, None} and any(r.prev_segment_code == 999 for r in last)

@@ -43,8 +43,6 @@ def duck():
 @pytest.mark.parametrize("folder", ["odd", "sf0.01"])
 @pytest.mark.parametrize("module, sql_module, query", cases())
 def test_query_matches_reference_sql(spark, duck, folder, module, sql_module, query):
-    if folder == "sf0.01" and sql_module not in ("segments_sql", "runs_sql"):
-        pytest.skip("checked on the odd table set")
     plan = importlib.import_module(f"rfmcat.plans.{module}")
     sql = getattr(importlib.import_module(f"rfmcat.plans.{sql_module}"), query.upper())
     assert_same_rows(getattr(plan, query)(spark, data_dir(folder)), duck(folder), sql)

@@ -1,6 +1,7 @@
 """Streamed metrics and the streamed load equal their batch versions, also
 across a restart from the recorded progress."""
 
+import datetime as dt
 import tempfile
 
 from pyspark.sql import functions as F
@@ -10,7 +11,7 @@ from rfmcat.operators.bridge import product_bridge
 from rfmcat.plans import segmentation as seg
 from rfmcat.sources.ingest import accepted_lines, read_accepted
 from rfmcat.streaming.ingest import order_line_stream, start_ingest_streams
-from rfmcat.streaming.metrics import metrics_store, start_metrics_stream
+from rfmcat.streaming.metrics import current_metrics, start_metrics_stream, totals_store
 from tests.test_golden import AS_OF, SALES, make_inputs
 
 # Made-up rows for the test: two unreadable date keys and a late extra line of order 8.
@@ -28,11 +29,11 @@ def test_streamed_metrics_equal_batch_after_restart(spark):
     work = tempfile.mkdtemp(prefix="rfmcat-stream-")
     run = seg.resolve_run(None, AS_OF, 750)
     bridge = product_bridge(products, FLAT.levels)
-    store = metrics_store(spark, f"{work}/metrics")
+    store = totals_store(spark, f"{work}/day_totals")
 
     def consume():
         start_metrics_stream(
-            spark, order_line_stream(spark, f"{work}/landing"), bridge, products, run, FLAT, store, f"{work}/ckpt"
+            order_line_stream(spark, f"{work}/landing", files_per_batch=1), bridge, products, FLAT, store, f"{work}/ckpt"
         ).awaitTermination()
 
     first, second = lines.randomSplit([0.5, 0.5], seed=3)
@@ -43,11 +44,30 @@ def test_streamed_metrics_equal_batch_after_restart(spark):
 
     batch = seg.customer_metrics(seg.segmentation_lines(lines, products, FLAT), bridge, [run], FLAT)
     cols = ["type_id", "category_id", "customer_id", "recency", "frequency", "monetary"]
-    assert sorted(map(tuple, store.latest().select(cols).collect()), key=str) == sorted(
+    assert sorted(map(tuple, current_metrics(store, run, FLAT).select(cols).collect()), key=str) == sorted(
         map(tuple, batch.select(cols).collect()), key=str
     )
 
 
+def test_streamed_lines_follow_the_date(spark):
+    """A line dated tomorrow counts from tomorrow on, and one at the window's edge leaves it."""
+    today = seg.resolve_run(None, AS_OF, 750)
+    tomorrow = seg.resolve_run(None, AS_OF + dt.timedelta(days=1), 750)
+    # Made-up sales for the test: a repeat customer, with orders at both ends of the window.
+    sales = [(70, 900, 1, today.cutoff_key, 10, 4), (70, 901, 1, today.run_key, 20, 4), (70, 902, 1, tomorrow.run_key, 30, 4)]
+    lines, products, _ = make_inputs(spark, sales=sales)
+    work = tempfile.mkdtemp(prefix="rfmcat-stream-")
+    totals = totals_store(spark, f"{work}/day_totals")
+    land(lines, f"{work}/landing", 1)
+    for _ in range(2):  # the second start finds nothing new
+        start_metrics_stream(
+            order_line_stream(spark, f"{work}/landing"), product_bridge(products, FLAT.levels), products, FLAT, totals, f"{work}/ckpt"
+        ).awaitTermination()
+    for run, spend in ((today, 30), (tomorrow, 50)):
+        rows = current_metrics(totals, run, FLAT).where("customer_id = 70").collect()
+        assert rows and all((r.recency, r.frequency, r.monetary) == (0, 2, spend) for r in rows)
+
+
 def test_streamed_load_equals_batch_load(spark):
     lines, _, _ = make_inputs(spark, sales=SALES + EXTRA)
     work = tempfile.mkdtemp(prefix="rfmcat-ingest-")
