@@ -21,14 +21,20 @@ from rfmcat.runtime import bounded_broadcast, materialize
 BROADCAST_ROWS = 500_000
 
 
-def _with_shingles(texts: DataFrame, width: int) -> DataFrame:
-    """Add ``shingles``: hashes of the runs of ``width`` words in order, where
-    words are runs of letters and digits in any case."""
-    words = F.filter(F.split(F.lower("text"), r"[^\p{L}\p{N}]+"), lambda w: w != "")
-    shifted = [F.slice("words", i + 1, F.greatest(F.size("words") - width + 1, F.lit(0))) for i in range(width)]
-    runs = F.arrays_zip(*[s.alias(f"w{i}") for i, s in enumerate(shifted)])
-    hashed = F.transform(runs, lambda r: F.xxhash64(*[r[f"w{i}"] for i in range(width)]))
-    return texts.where("text is not null").withColumn("words", words).withColumn("shingles", hashed).drop("words")
+def _shingle_rows(texts: DataFrame, width: int, *columns: str) -> DataFrame:
+    """``columns``, ``size`` (the text's number of shingles) and ``shingle``: a row
+    with the hash of every run of ``width`` words, where words are runs of letters
+    and digits in any case.
+
+    The runs are unfolded before they are hashed, so that hashing is compiled
+    code and not a function called for each array element.
+    """
+    words = F.array_remove(F.split(F.lower("text"), r"[^\p{L}\p{N}]+"), "")
+    split = texts.where("text is not null").select(*columns, words.alias("words"))
+    size = F.greatest(F.size("words") - width + 1, F.lit(0))
+    names = [f"w{i}" for i in range(width)]
+    runs = F.arrays_zip(*[F.slice("words", i + 1, size).alias(name) for i, name in enumerate(names)])
+    return split.select(*columns, size.alias("size"), F.inline(runs)).select(*columns, "size", F.xxhash64(*names).alias("shingle"))
 
 
 def _missed(size: Column, percent: int) -> Column:
@@ -53,30 +59,31 @@ def contaminated_documents(
     repeat an id with the same text count once; with another text each counts.
     Other columns are ignored; an empty table on either side gives no rows.
     """
-    items = _with_shingles(benchmark.select("item_id", "text").distinct(), width)
-    items = items.select("item_id", F.xxhash64("text").alias("item_key"), F.array_sort(F.array_distinct("shingles")).alias("shingles"))
-    items = materialize(items.withColumn("n", F.size("shingles")).where("n > 0"))
+    keyed = benchmark.select("item_id", "text", F.xxhash64("text").alias("item_key")).distinct()
+    items = (
+        _shingle_rows(keyed, width, "item_id", "item_key")
+        .groupBy("item_id", "item_key")
+        .agg(F.array_sort(F.collect_set("shingle")).alias("shingles"))
+    )
+    items = materialize(items.withColumn("n", F.size("shingles")))
     # Items of a size class (up to the next power of two) have sketches of one length.
     largest = F.pow(F.lit(2), F.floor(F.log2("n")) + 1)
     sketches = items.select("n", F.explode(F.slice("shingles", 1, _missed(largest, percent) + 1)).alias("shingle"))
     sketches = sketches.groupBy("shingle").agg(F.min("n").alias("smallest"))
 
-    texts = documents.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
-    found = _with_shingles(texts, width).select(
-        "doc_id", F.xxhash64("text").alias("doc_key"), F.size("shingles").alias("size"), F.explode("shingles").alias("shingle")
-    )
+    texts = documents.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text")).withColumn("doc_key", F.xxhash64("text"))
+    found = _shingle_rows(texts, width, "doc_id", "doc_key")
     possible = F.col("size") >= F.col("smallest") - _missed(F.col("smallest"), percent)
     candidates = materialize(
         found.join(bounded_broadcast(sketches, BROADCAST_ROWS), "shingle").where(possible).select("doc_id", "doc_key").distinct()
     )
 
-    again = texts.withColumn("doc_key", F.xxhash64("text")).join(
+    again = texts.join(
         bounded_broadcast(candidates.select("doc_key").distinct(), BROADCAST_ROWS), "doc_key", "left_semi"
     )
     whole = items.select("item_id", "item_key", "n", F.explode("shingles").alias("shingle"))
     held = (
-        _with_shingles(again, width)
-        .select("doc_id", "doc_key", F.explode(F.array_distinct("shingles")).alias("shingle"))
+        _shingle_rows(again, width, "doc_id", "doc_key")
         .join(bounded_broadcast(whole, BROADCAST_ROWS), "shingle")
         .select("doc_id", "doc_key", "item_id", "item_key", "n", "shingle")
         .distinct()
