@@ -123,7 +123,7 @@ def fit_languages(
     text_col: str = "text",
     lang_col: str = "lang",
     sample_documents: int = 1500,
-    sample_words: int = 300_000,
+    sample_words: int = 60_000,
 ) -> LanguageModel:
     """Learn from about ``sample_documents`` documents of every language, chosen
     by a hash of their id, and the ``sample_words`` most frequent (language,
