@@ -31,7 +31,7 @@ from rfmcat.runtime import materialize
 BLOCK_MEMBERS = 32
 
 
-def _matrix_links(members: DataFrame, groups: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+def matrix_links(members: DataFrame, groups: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Links between nodes of different groups that share a bucket.
 
     ``members`` has the nodes of each ``band`` that can be linked, ``groups`` the
@@ -89,7 +89,7 @@ def ngram_components(
     sets = token_sets(texts, members, first, width)
     members = open_members(members, sets, percent)
     links = star_links(members, sets, percent)
-    more = _matrix_links(members, components(links), sets, percent)
+    more = matrix_links(members, components(links), sets, percent)
     roots = components(links.unionByName(more))
 
     placed = sketches.select("id", "n_shingles", "node").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))

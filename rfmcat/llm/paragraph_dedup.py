@@ -3,8 +3,9 @@
 Paragraphs (lines) with enough words get MinHash bands.  With b bands of r
 values, paragraphs of similarity s meet with probability 1 - (1 - s**r)**b; the
 default 25 bands of 3 find all but one in ten million pairs at 0.8.  Colliding
-paragraphs are compared on their whole shingle sets, linked ones form clusters,
-and all but the first paragraph of a cluster are marked for removal.
+paragraphs are compared on their whole shingle sets: first with the most central
+one of their bands, then with those that this left in other clusters.  All but the
+first paragraph of a cluster are marked for removal.
 """
 
 from __future__ import annotations
@@ -13,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rfmcat.llm.components import components
+from rfmcat.llm.jaccard_join import matrix_links
 from rfmcat.llm.similar import bucketed, open_members, sketch, star_links, token_sets
 
 
@@ -41,7 +43,9 @@ def repeated_paragraphs(
     sketches = sketch(texts, width, bands, rows)
     members, first = bucketed(sketches)
     sets = token_sets(texts, members, first, width)
-    links = star_links(open_members(members, sets, percent), sets, percent)
+    members = open_members(members, sets, percent)
+    links = star_links(members, sets, percent)
+    links = links.unionByName(matrix_links(members, components(links), sets, percent))
 
     placed = (
         sketches.select("id", "n_shingles", "node")

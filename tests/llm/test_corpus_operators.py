@@ -14,7 +14,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from rfmcat.llm.attention_lm import score_texts
+from rfmcat.llm.attention_lm import WINDOW, AttentionModel, score_texts
 from rfmcat.llm.chat import format_conversations
 from rfmcat.llm.components import components
 from rfmcat.llm.decontamination import contaminated_documents
@@ -116,6 +116,19 @@ def test_repeated_paragraphs_go_and_short_lines_stay(spark):
     assert texts == dict(data) | {2: f"menu\n{other}"}
 
 
+def test_paragraph_clusters_equal_comparing_all_pairs(spark, rows):
+    texts = [(i, t) for i, t, _, _ in rows[:72] if len(t.split()) >= 50]
+    sets = {i: shingle_set(t, 5) for i, t in texts}
+    first = {i: i for i in sets}
+    for _ in sets:
+        for i in sets:
+            for j in sets:
+                if 100 * len(sets[i] & sets[j]) >= 80 * len(sets[i] | sets[j]):
+                    first[i] = min(first[i], first[j])
+    got = repeated_paragraphs(spark.createDataFrame(texts, "doc_id long, text string")).collect()
+    assert {(r.doc_id, r.keep_doc_id) for r in got} == {(i, f) for i, f in first.items() if i != f}
+
+
 def test_benchmark_items_are_found_inside_long_texts(spark):
     rng = random.Random(3)
     item = sentence(rng, 25, 5000)
@@ -213,3 +226,14 @@ def test_scores_learn_from_the_marked_rows_only(spark, documents, rows):
             base = sum(math.log10((counts[w] + 0.1) / (total + 0.1 * (distinct + 1))) for w in own)
             assert (r.n_tokens, r.n_known, r.train_tokens) == (len(own), sum(counts[w] > 0 for w in own), total)
             assert math.isclose(r.base_score, base, rel_tol=1e-9) and r.score < 0
+
+
+def test_next_piece_probabilities_sum_to_one():
+    pieces = np.random.default_rng(4).zipf(1.3, 3000).astype(np.int64) % 60
+    model = AttentionModel(np.bincount(pieces, minlength=60), classes=8, inputs=16).train(pieces, steps=5, batch=4)
+    every = np.arange(60)
+    windows = np.repeat(pieces[None, :WINDOW], 60, axis=0)
+    targets = np.repeat(every[:, None], WINDOW // 2, axis=1)
+    classes = model.log_probabilities(windows, np.ones(windows.shape, bool), targets)[:, -1]
+    within = model.log_within(windows[:, -1], every)
+    assert math.isclose(np.exp(classes + within).sum(), 1, rel_tol=1e-4)
