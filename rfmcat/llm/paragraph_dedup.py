@@ -6,16 +6,35 @@ default 25 bands of 3 find all but one in ten million pairs at 0.8.  Colliding
 paragraphs are compared on their whole shingle sets: first with the most central
 one of their bands, then with those that this left in other clusters.  All but the
 first paragraph of a cluster are marked for removal.
+
+Passages inside longer lines or across line breaks are found by equal windows of
+``WINDOW`` words.  Which windows of a text are looked at depends on their words
+alone, and of any ``STARTS`` neighbouring ones at least one is, so texts that share
+``WINDOW + STARTS - 1`` words in a row have such a window in common.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import re
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rfmcat.llm.components import components
 from rfmcat.llm.jaccard_join import matrix_links
+from rfmcat.llm.shingles import WordHashes, mix, texts_of
 from rfmcat.llm.similar import bucketed, open_members, sketch, star_links, token_sets
+from rfmcat.runtime import materialize
+
+WINDOW = 40
+STARTS = 11
+
+_BASE = 0x9E3779B97F4A7C15
+_BACK = np.uint64(pow(_BASE, -1, 2**64))
+_WORD = re.compile(r"[^ \t\n\r\f\x0B]+")
 
 
 def repeated_paragraphs(
@@ -60,6 +79,106 @@ def repeated_paragraphs(
     )
 
 
+def _sliding(pick: np.ufunc, values: np.ndarray, width: int) -> np.ndarray:
+    """``pick`` (minimum or maximum) over every run of ``width`` values."""
+    size = 1
+    while size < width:
+        step = min(size, width - size)
+        values = pick(values[:-step], values[step:])
+        size += step
+    return values
+
+
+def window_starts(words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """First words of the windows looked at, and a hash of each window; ``words``
+    has the hashes of at least ``WINDOW + STARTS - 1`` words."""
+    def powers(base: int | np.uint64) -> np.ndarray:
+        out = np.full(len(words), base, np.uint64)
+        out[0] = 1
+        return np.multiply.accumulate(out)
+
+    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(words * powers(_BASE), dtype=np.uint64)])
+    hashes = mix((sums[WINDOW:] - sums[:-WINDOW]) * powers(_BACK)[: len(words) - WINDOW + 1])
+    # A window is looked at if it has the smallest hash of some STARTS neighbours.
+    edge = np.zeros(STARTS - 1, np.uint64)
+    smallest = np.concatenate([edge, _sliding(np.minimum, hashes, STARTS), edge])
+    at = np.flatnonzero(_sliding(np.maximum, smallest, STARTS) == hashes)
+    return at, hashes[at]
+
+
+def _windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    hashes = WordHashes()
+    for batch in batches:
+        rows, starts, keys = [], [], []
+        for row, text in enumerate(texts_of(batch.column(1))):
+            words = (text or b"").lower().split()
+            if len(words) >= WINDOW + STARTS - 1:
+                at, found = window_starts(np.fromiter(map(hashes.__getitem__, words), np.uint64, len(words)))
+                rows.append(np.full(len(at), row))
+                starts.append(at)
+                keys.append(found)
+        if rows:
+            ids = batch.column(0).take(pa.array(np.concatenate(rows)))
+            columns = [pa.array(np.concatenate(keys).view(np.int64)), ids, pa.array(np.concatenate(starts).astype(np.int32))]
+            yield pa.RecordBatch.from_arrays(columns, ["window", "doc_id", "word"])
+
+
+def repeated_runs(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """One row per passage to remove, wherever it lies in its text: ``doc_id``,
+    ``first_word`` (from 0), ``n_words``, ``keep_doc_id``, ``keep_word``.
+
+    Every run of 50 equal words or more is found, case and white space aside, and
+    some of 40 to 49.  A passage is made of whole windows, so up to 10 repeated
+    words may be left at either end.  Of equal windows the one with the smallest
+    (document id, word) stays; the first window of a passage names what is kept.
+    """
+    texts = documents.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
+    windows = materialize(texts.mapInArrow(_windows, "window long, doc_id long, word int"))
+    place = F.struct("doc_id", "word")
+    first = materialize(
+        windows.groupBy("window").agg(F.min(place).alias("keep"), F.max(place).alias("last")).where("keep <> last").select("window", "keep")
+    )
+    # A window that overlaps the one that stays is part of it, as in one word said over and over.
+    apart = (F.col("doc_id") != F.col("keep.doc_id")) | (F.col("word") >= F.col("keep.word") + WINDOW)
+    copies = windows.join(first, "window").where(apart).select("doc_id", "word", "keep")
+    along = Window.partitionBy("doc_id").orderBy("word")
+    begins = F.coalesce(F.col("word") > F.lag("word").over(along) + WINDOW, F.lit(True))
+    return (
+        copies.withColumn("begins", begins.cast("int"))
+        .withColumn("passage", F.sum("begins").over(along))
+        .groupBy("doc_id", "passage")
+        .agg(F.min(F.struct("word", "keep")).alias("first"), F.max("word").alias("last"))
+        .select(
+            "doc_id",
+            F.col("first.word").alias("first_word"),
+            (F.col("last") + WINDOW - F.col("first.word")).alias("n_words"),
+            F.col("first.keep.doc_id").alias("keep_doc_id"),
+            F.col("first.keep.word").alias("keep_word"),
+        )
+    )
+
+
+def _cut(text: str | None, runs: list) -> str | None:
+    spans = [m.span() for m in _WORD.finditer(text or "")]
+    for first, size in sorted(runs, reverse=True):
+        if first + size <= len(spans):
+            begin, end = spans[first][0], spans[first + size - 1][1]
+            text = text[:begin] + "\n" * text.count("\n", begin, end) + text[end:]
+    return text
+
+
+def without_runs(documents: DataFrame, removed: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """``documents`` without the passages named in ``removed``.  Line breaks stay, so
+    that lines keep their numbers for ``without_paragraphs``."""
+    runs = removed.groupBy(F.col("doc_id").alias("_doc")).agg(F.collect_set(F.struct("first_word", "n_words")).alias("_runs"))
+    cut = F.udf(_cut, "string")(F.col(text_col), F.coalesce("_runs", F.array().cast(runs.schema["_runs"].dataType)))
+    return (
+        documents.join(runs, F.col(id_col) == F.col("_doc"), "left")
+        .withColumn(text_col, F.when(F.col("_doc").isNull(), F.col(text_col)).otherwise(cut))
+        .drop("_doc", "_runs")
+    )
+
+
 def without_paragraphs(documents: DataFrame, removed: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``documents`` with the lines named in ``removed`` taken out of their texts."""
     lines = removed.groupBy(F.col("doc_id").alias("_doc")).agg(F.collect_set("paragraph").alias("_lines"))

@@ -17,7 +17,7 @@ from rfmcat.llm.decontamination import contaminated_documents
 from rfmcat.llm.exact_dedup import exact_duplicates
 from rfmcat.llm.jaccard_join import ngram_components
 from rfmcat.llm.language_id import LanguageModel, fit_languages, identify_languages
-from rfmcat.llm.paragraph_dedup import repeated_paragraphs
+from rfmcat.llm.paragraph_dedup import repeated_paragraphs, repeated_runs
 from rfmcat.llm.pieces import PieceTransducer, encode_texts
 from rfmcat.llm.sharding import shuffle_into_shards
 
@@ -50,8 +50,11 @@ def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
-    """Paragraphs of 50 words or more that repeat an earlier one, nearly or exactly."""
-    return repeated_paragraphs(read(spark, folder, "documents"))
+    """Paragraphs of 50 words or more that repeat an earlier one, nearly or exactly,
+    and repeated passages anywhere in the texts, which have words instead of a paragraph."""
+    documents = read(spark, folder, "documents")
+    runs = repeated_runs(documents).withColumn("n_shingles", (F.col("n_words") - 4).cast("long"))
+    return repeated_paragraphs(documents).unionByName(runs, allowMissingColumns=True)
 
 
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:

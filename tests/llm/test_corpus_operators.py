@@ -21,7 +21,7 @@ from rfmcat.llm.decontamination import contaminated_documents
 from rfmcat.llm.exact_dedup import chunk_ends, exact_duplicates
 from rfmcat.llm.jaccard_join import ngram_components
 from rfmcat.llm.language_id import LanguageModel, fit_languages, identify_languages
-from rfmcat.llm.paragraph_dedup import repeated_paragraphs, without_paragraphs
+from rfmcat.llm.paragraph_dedup import repeated_paragraphs, repeated_runs, without_paragraphs, without_runs
 from rfmcat.llm.pieces import PieceTransducer, decode_pieces, encode_texts
 from rfmcat.llm.sharding import hypergeometric, matrix_row, shard_sizes, shuffle_into_shards
 from rfmcat.llm.warc import derived_records, parse_record
@@ -116,6 +116,30 @@ def test_repeated_paragraphs_go_and_short_lines_stay(spark):
     assert texts == dict(data) | {2: f"menu\n{other}"}
 
 
+def test_passages_are_found_inside_lines_and_across_line_breaks(spark):
+    rng = random.Random(8)
+    passages = [sentence(rng, 50, 5000) for _ in range(30)]
+    data = [(0, " ".join(f"{sentence(rng, 9, 5000)} {p}" for p in passages)), (98, None), (99, "again " * 100)]
+    for i, p in enumerate(passages, 1):
+        words = p.upper().split()
+        data.append((i, f"{sentence(rng, 70, 5000)} {' '.join(words[:20])}\n{' '.join(words[20:])} {sentence(rng, 70, 5000)}"))
+    documents = spark.createDataFrame(data, "doc_id long, text string")
+    removed = repeated_runs(documents)
+    found = {r.doc_id: r for r in removed.collect()}
+    assert set(found) == {*range(1, 31), 99} and found[99].first_word == 40
+    for i in range(1, 31):
+        r = found[i]
+        assert r.keep_doc_id == 0 and 70 <= r.first_word and r.first_word + r.n_words <= 120 and r.n_words >= 40
+        assert r.keep_word - r.first_word == 59 * (i - 1) + 9 - 70
+    for r in without_runs(documents, removed).collect():
+        text = dict(data)[r.doc_id]
+        if r.doc_id in found:
+            at, words = found[r.doc_id], text.split()
+            assert r.text.split() == words[: at.first_word] + words[at.first_word + at.n_words :] and r.text.count("\n") == text.count("\n")
+        else:
+            assert r.text == text
+
+
 def test_paragraph_clusters_equal_comparing_all_pairs(spark, rows):
     texts = [(i, t) for i, t, _, _ in rows[:72] if len(t.split()) >= 50]
     sets = {i: shingle_set(t, 5) for i, t in texts}
