@@ -14,7 +14,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from rfmcat.llm.attention_lm import WINDOW, AttentionModel, score_texts
+from rfmcat.llm.attention_lm import WINDOW, AttentionModel, score_texts, train_model
 from rfmcat.llm.chat import format_conversations
 from rfmcat.llm.components import components
 from rfmcat.llm.decontamination import contaminated_documents
@@ -254,10 +254,31 @@ def test_scores_learn_from_the_marked_rows_only(spark, documents, rows):
 
 def test_next_piece_probabilities_sum_to_one():
     pieces = np.random.default_rng(4).zipf(1.3, 3000).astype(np.int64) % 60
-    model = AttentionModel(np.bincount(pieces, minlength=60), classes=8, inputs=16).train(pieces, steps=5, batch=4)
+    model = AttentionModel(np.bincount(pieces, minlength=60), classes=8, inputs=16)
+    follows = np.zeros((16, 8))
+    np.add.at(follows, (model.input_of[pieces[:-1]], model.class_of[pieces[1:]]), 1)
+    rare = np.flatnonzero(model.rare_share[pieces[1:]])
+    model.learn_pairs(follows, *np.unique(pieces[rare] * 60 + pieces[rare + 1], return_counts=True))
+    model.train(np.lib.stride_tricks.sliding_window_view(pieces, WINDOW + 1), steps=5, batch=4)
     every = np.arange(60)
     windows = np.repeat(pieces[None, :WINDOW], 60, axis=0)
     targets = np.repeat(every[:, None], WINDOW // 2, axis=1)
     classes = model.log_probabilities(windows, np.ones(windows.shape, bool), targets)[:, -1]
     within = model.log_within(windows[:, -1], every)
     assert math.isclose(np.exp(classes + within).sum(), 1, rel_tol=1e-4)
+
+
+def test_model_counts_the_pieces_of_all_texts(spark):
+    from sentencepiece import SentencePieceProcessor
+
+    rng = random.Random(9)
+    library = SentencePieceProcessor(model_file=MODEL_FILE)
+    known = [w[1:] for w in map(library.id_to_piece, range(3000)) if w[0] == "\u2581" and w[1:].isascii() and w[1:].islower()]
+    texts = [None, "", *(" ".join(rng.choices(known, k=n)) for n in (3, 40, 9000, *[5] * 2500))]
+    pieces = [p for t in texts for p in [*library.encode(t or ""), library.eos_id()]]
+    with open(MODEL_FILE, "rb") as file:
+        model = train_model(spark.createDataFrame([(t,) for t in texts], "text string").coalesce(1), file.read())
+    rare = [(a, b) for a, b in zip([library.eos_id(), *pieces], pieces) if model.rare_share[b]]
+    size = library.vocab_size()
+    assert dict(zip(model.pairs.tolist(), model.pair_counts.tolist())) == Counter(a * size + b for a, b in rare)
+    assert rare and np.isfinite(model.trained_weights()).all()
