@@ -84,13 +84,16 @@ def duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
 def shuffled_shards(spark: SparkSession, folder: str) -> DataFrame:
     """All documents dealt at random into 24 shards whose row counts are at most one apart."""
     text = F.col("text")
-    rows = read(spark, folder, "documents").select(
+    placed = shuffle_into_shards(read(spark, folder, "documents").select("doc_id", "text"), 24)
+    return placed.select(
         "doc_id",
         (F.coalesce(F.octet_length(text), F.lit(0)) + 8).cast("long").alias("size"),
         F.crc32(F.coalesce(text, F.lit("")).cast("binary")).alias("text_crc32"),
         F.lit("rows").alias("law"),
+        "shard",
+        "slot",
+        F.lit(None).cast("int").alias("grown_shard"),
     )
-    return shuffle_into_shards(rows, 24).withColumn("grown_shard", F.lit(None).cast("int"))
 
 
 def chat_transcripts(spark: SparkSession, folder: str) -> DataFrame:

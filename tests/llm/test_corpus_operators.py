@@ -8,12 +8,14 @@ import hashlib
 import math
 import os
 import random
+import zlib
 from collections import Counter
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from rfmcat.llm import queries
 from rfmcat.llm.attention_lm import WINDOW, AttentionModel, score_texts, train_model
 from rfmcat.llm.chat import format_conversations
 from rfmcat.llm.components import components
@@ -206,6 +208,15 @@ def test_shards_are_even_gapless_and_complete(spark, documents, rows):
     assert shuffle_into_shards(documents.limit(0), 7).count() == 0
 
 
+def test_whole_documents_are_dealt_into_shards(spark, documents, tmp_path, monkeypatch):
+    documents.write.parquet(f"{tmp_path}/documents.parquet")
+    dealt = []
+    monkeypatch.setattr(queries, "shuffle_into_shards", lambda rows, n: dealt.append(rows.columns) or shuffle_into_shards(rows, n))
+    got = queries.shuffled_shards(spark, str(tmp_path))
+    want = Counter((i, len((t or "").encode()) + 8, zlib.crc32((t or "").encode())) for i, t in documents.select("doc_id", "text").collect())
+    assert Counter(map(tuple, got.select("doc_id", "size", "text_crc32").collect())) == want and "text" in dealt[0]
+
+
 def test_matrix_has_exact_margins_and_the_hypergeometric_mean():
     before = np.cumsum([0, 5, 0, 900, 37, 11])
     matrix = np.array([matrix_row(before, 4, p, 1) for p in range(5)])
