@@ -1,7 +1,9 @@
 """From raw documents to piece ids: five stages, each written before the next starts.
 
 Every stage takes (spark, docs, folder of the input tables) and returns a table;
-all but the last return the columns of ``documents``.
+all but the last return the columns of ``documents`` and, from the first stage on,
+``_row``: a key of each row's own, by which rows are kept or dropped.  Ids may be
+NULL or repeat.
 """
 
 from __future__ import annotations
@@ -9,6 +11,7 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from rfmcat.llm.decontamination import contaminated_documents
 from rfmcat.llm.exact_dedup import exact_duplicates
@@ -20,30 +23,39 @@ from rfmcat.runtime import materialize
 
 
 def _keep(docs: DataFrame, kept: DataFrame) -> DataFrame:
-    """The documents whose ids are in ``kept``."""
-    return docs.join(kept.select("doc_id"), "doc_id", "left_semi").select(docs.columns)
+    """The documents whose row keys are the ``doc_id`` of ``kept``."""
+    return docs.join(kept.select(F.col("doc_id").alias("_row")), "_row", "left_semi").select(docs.columns)
+
+
+def _keyed(docs: DataFrame) -> DataFrame:
+    """Number the rows in the order of their ids, so that of copies the smallest id stays."""
+    ordered = docs.orderBy(F.col("doc_id").asc_nulls_last(), F.xxhash64("text"))
+    return materialize(ordered.withColumn("_row", F.monotonically_increasing_id()))
 
 
 def with_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents in no recognisable language: those without a letter."""
-    found = identify_languages(docs, language_model(docs))
+    docs, model = _keyed(docs), language_model(docs)
+    if not model.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    found = identify_languages(docs, model, "_row")
     return _keep(docs, found.where(found["lang_pred"] != UNDETERMINED))
 
 
 def without_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep the fullest of the documents that are equal but for white space."""
-    return _keep(docs, exact_duplicates(docs).where("kept"))
+    return _keep(docs, exact_duplicates(docs, "_row").where("kept"))
 
 
 def without_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep one document of each component of near copies."""
-    return _keep(docs, ngram_components(docs).where("doc_id = component_id"))
+    return _keep(docs, ngram_components(docs, "_row").where("doc_id = component_id"))
 
 
 def without_benchmarks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that hold an item of the benchmark."""
-    leaks = contaminated_documents(docs, read(spark, folder, "benchmark"))
-    return docs.join(leaks.select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+    leaks = contaminated_documents(docs, read(spark, folder, "benchmark"), "_row")
+    return docs.join(leaks.select(F.col("doc_id").alias("_row")).distinct(), "_row", "left_anti").select(docs.columns)
 
 
 def as_pieces(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -15,6 +15,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from rfmcat.llm import queries
 from rfmcat.llm.attention_lm import WINDOW, AttentionModel, score_texts, train_model
 from rfmcat.llm.chat import format_conversations
@@ -293,3 +294,11 @@ def test_model_counts_the_pieces_of_all_texts(spark):
     size = library.vocab_size()
     assert dict(zip(model.pairs.tolist(), model.pair_counts.tolist())) == Counter(a * size + b for a, b in rare)
     assert rare and np.isfinite(model.trained_weights()).all()
+
+
+def test_pipeline_keeps_rows_without_id_and_one_of_repeated_rows(spark):
+    data = [(None, "first text"), (None, "second text"), (1, "same text"), (1, "same text"), (2, "12 - 3"), (3, None)]
+    docs = spark.createDataFrame([(i, t, None) for i, t in data], "doc_id long, text string, lang string")
+    for _, stage in corpus_pipeline.STAGES[:2]:
+        docs = stage(spark, docs, "")
+    assert Counter((r.doc_id, r.text) for r in docs.collect()) == Counter([*data[:2], data[2]])
