@@ -23,7 +23,9 @@ OUTPUT = (
     "content_type string, block_digest string, source_digest string, content string, record binary"
 )
 
-_HIDDEN = re.compile(r"<!--.*?(?:-->|\Z)|<(script|style|template|noscript|head|title)\b.*?(?:</\1\s*>|\Z)", re.S | re.I)
+_HIDDEN = re.compile(r"<!--.*?(?:-->|\Z)|<(script|style|template|noscript|title)\b.*?(?:</\1\s*>|\Z)", re.S | re.I)
+#: A head may lack its end tag; then the body ends it.
+_HEAD = re.compile(r"<head\b(?:(?!<head\b).)*?(?:</head\s*>|(?=<body\b))", re.S | re.I)
 _BREAK = re.compile(r"</?(?:address|article|aside|blockquote|br|dd|div|dl|dt|footer|form|h[1-6]|header|hr|li|main|nav|ol|p|pre|section|table|td|th|tr|ul)\b[^>]*>", re.I)
 _TAG = re.compile(r"</?[a-zA-Z!?][^>]*>")
 _TITLE = re.compile(r"<title\b[^>]*>(.*?)</title\s*>", re.S | re.I)
@@ -36,7 +38,7 @@ def digest(data: bytes) -> str:
 
 def plain_text(page: str) -> str:
     """The visible text of an HTML page, one block a line."""
-    page = _BREAK.sub("\n", _HIDDEN.sub(" ", page))
+    page = _BREAK.sub("\n", _HEAD.sub(" ", _HIDDEN.sub(" ", page)))
     lines = (" ".join(line.split()) for line in html.unescape(_TAG.sub("", page)).split("\n"))
     return "\n".join(line for line in lines if line)
 

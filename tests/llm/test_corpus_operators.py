@@ -27,7 +27,7 @@ from rfmcat.llm.language_id import LanguageModel, fit_languages, identify_langua
 from rfmcat.llm.paragraph_dedup import repeated_paragraphs, repeated_runs, without_paragraphs, without_runs
 from rfmcat.llm.pieces import PieceTransducer, decode_pieces, encode_texts
 from rfmcat.llm.sharding import hypergeometric, matrix_row, shard_sizes, shuffle_into_shards
-from rfmcat.llm.warc import derived_records, parse_record
+from rfmcat.llm.warc import derived_records, parse_record, plain_text
 
 DOCUMENTS = "doc_id long, text string, lang string, node string"
 MODEL_FILE = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
@@ -250,6 +250,13 @@ def test_archive_records_refer_to_their_response(spark):
     assert len(got) == 4
 
 
+def test_a_head_without_end_tag_hides_only_itself():
+    # Made-up pages.
+    assert plain_text("<head><title>T</title><meta x><body><p>shown</p>") == "shown"
+    assert plain_text("<head><title>T</title><style>x</style><p>shown</p>") == "shown"
+    assert plain_text("<head>hidden</head><header>shown</header>") == "shown"
+
+
 def test_scores_learn_from_the_marked_rows_only(spark, documents, rows):
     with open(MODEL_FILE, "rb") as file:
         got = score_texts(documents.withColumn("learn", F.col("doc_id") % 4 != 0), file.read()).collect()
