@@ -20,6 +20,8 @@ from rfmcat.llm.language_id import LanguageModel, fit_languages, identify_langua
 from rfmcat.llm.paragraph_dedup import repeated_paragraphs, repeated_runs
 from rfmcat.llm.pieces import PieceTransducer, encode_texts
 from rfmcat.llm.sharding import shuffle_into_shards
+from rfmcat.llm.simhash import simhash_components
+from rfmcat.llm.source_divergence import source_divergence
 
 
 def read(spark: SparkSession, folder: str, table: str) -> DataFrame:
@@ -108,3 +110,13 @@ def document_scores(spark: SparkSession, folder: str) -> DataFrame:
     with open(piece_file(), "rb") as file:
         scored = score_texts(documents, file.read())
     return scored.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def fingerprint_components(spark: SparkSession, folder: str) -> DataFrame:
+    """Components of documents whose SimHash fingerprints differ in at most four bits."""
+    return simhash_components(read(spark, folder, "documents"))
+
+
+def divergent_sources(spark: SparkSession, folder: str) -> DataFrame:
+    """For every source, how far the others of its language are and which terms set it apart."""
+    return source_divergence(read(spark, folder, "documents"))
