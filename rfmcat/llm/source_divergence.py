@@ -12,15 +12,17 @@ Only terms that both have are joined.
 
 from __future__ import annotations
 
-import re
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rfmcat.runtime import materialize
+from rfmcat.llm.shingles import texts_of
+from rfmcat.runtime import bounded_broadcast, materialize
 
 #: Documents of a language that a term must be in.
 LEAST_DOCUMENTS = 3
@@ -29,38 +31,79 @@ UNIT = 1_000_000_000
 #: Terms reported for each source.
 TERMS = 200
 #: Counts that a task gathers before it passes them on.
-GATHERED = 400_000
+GATHERED = 1_000_000
+#: Pairs of shares compared at once; bounds a task's memory.
+PAIRS_TOGETHER = 1 << 20
+#: Sources up to which their totals are sent to every executor.
+BROADCAST_SOURCES = 100_000
 
-#: Letters: A-Z, a-z and everything beyond ASCII.
-_TERM = re.compile("[^\x00-\x40\x5b-\x60\x7b-\x7f]+")
-_LOWER = {c: c + 32 for c in range(ord("A"), ord("Z") + 1)}
+#: Terms are runs of A-Z, a-z and bytes beyond ASCII; A-Z count as lower case.
+_LETTERS = bytes(b if b >= 0x80 or chr(b).isalpha() else 0x20 for b in range(256)).lower()
 
 
 def _term_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Weighted occurrences and documents of each term, summed within the task."""
-    gathered: dict[tuple, list[int]] = defaultdict(lambda: [0, 0])
-
-    def passed_on() -> pa.RecordBatch:
-        langs, sources, terms = zip(*gathered, strict=True)
-        counts, documents = zip(*gathered.values(), strict=True)
+    gathered: dict[tuple[str, str], tuple[Counter, Counter]] = defaultdict(lambda: (Counter(), Counter()))
+
+    def passed_on() -> Iterator[pa.RecordBatch]:
+        for (lang, source), (counts, documents) in gathered.items():
+            columns = [pa.array([x] * len(counts)) for x in (lang, source)]
+            terms = pa.array(list(counts), pa.binary()).cast(pa.string())
+            numbers = [pa.array(list(x), pa.int64()) for x in (counts.values(), map(documents.__getitem__, counts))]
+            yield pa.RecordBatch.from_arrays([*columns, terms, *numbers], ["lang", "source", "term", "count", "documents"])
         gathered.clear()
-        columns = [pa.array(x) for x in (langs, sources, terms, counts, documents)]
-        return pa.RecordBatch.from_arrays(columns, ["lang", "source", "term", "count", "documents"])
+
+    held = 0
+    for batch in batches:
+        for lang, text, copies in zip(batch.column(0).to_pylist(), texts_of(batch.column(1)), batch.column(2).to_pylist(), strict=True):
+            terms = text.translate(_LETTERS).split()
+            for copy in copies if terms else ():
+                counts, documents = gathered[lang, copy["source"]]
+                held -= len(counts)
+                if copy["n"] == 1:
+                    counts.update(terms)
+                    documents.update(set(terms))
+                else:
+                    for term, count in Counter(terms).items():
+                        counts[term] += count * copy["n"]
+                        documents[term] += copy["n"]
+                held += len(counts)
+                if held >= GATHERED:
+                    yield from passed_on()
+                    held = 0
+    yield from passed_on()
+
+
+def _shared_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For terms that several sources have, the value of each pair of them beyond
+    what the two shares are worth where the other source lacks the term."""
+    def excess(p: np.ndarray, q: np.ndarray) -> np.ndarray:
+        return (p - q) * (p - q) // q
 
     for batch in batches:
-        for lang, text, copies in zip(*(batch.column(i).to_pylist() for i in range(3)), strict=True):
-            own: dict[str, int] = defaultdict(int)
-            for match in _TERM.finditer(text.lower() if text.isascii() else text.translate(_LOWER)):
-                own[match[0]] += 1
-            for term, count in own.items():
-                for copy in copies:
-                    total = gathered[lang, copy["source"], term]
-                    total[0] += count * copy["n"]
-                    total[1] += copy["n"]
-                if len(gathered) >= GATHERED:
-                    yield passed_on()
-    if gathered:
-        yield passed_on()
+        held = batch.column(1)
+        sizes = held.value_lengths().to_numpy(zero_copy_only=False).astype(np.int64)
+        source, p, p0 = map(held.flatten().field, ("source", "p", "p0"))
+        source = pc.dictionary_encode(source)
+        lang = pc.dictionary_encode(batch.column(0))
+        codes, n = source.indices.to_numpy(zero_copy_only=False).astype(np.int64), len(source.dictionary)
+        langs = np.repeat(lang.indices.to_numpy(zero_copy_only=False).astype(np.int64), sizes)
+        p, p0 = p.to_numpy(zero_copy_only=False), p0.to_numpy(zero_copy_only=False)
+        firsts, partners = np.repeat(np.cumsum(sizes) - sizes, sizes), np.repeat(sizes, sizes)
+        cuts = np.searchsorted(np.cumsum(partners), np.arange(0, partners.sum(), PAIRS_TOGETHER), side="right")
+        for low, high in zip(cuts, [*cuts[1:], len(partners)], strict=True):
+            if low == high:
+                continue
+            some = partners[low:high]
+            i = np.repeat(np.arange(low, high), some)
+            j = np.repeat(firsts[low:high] - np.cumsum(some) + some, some) + np.arange(len(i))
+            i, j = i[i != j], j[i != j]
+            values = excess(p[i], p[j]) - excess(p[i], p0[j]) - excess(p0[i], p[j]) + excess(p0[i], p0[j])
+            keys, at = np.unique((langs[i] * n + codes[i]) * n + codes[j], return_inverse=True)
+            sums = np.zeros(len(keys), np.int64)
+            np.add.at(sums, at, values)
+            names = [lang.dictionary.take(pa.array(keys // n // n)), source.dictionary.take(pa.array(keys // n % n)), source.dictionary.take(pa.array(keys % n))]
+            yield pa.RecordBatch.from_arrays([*names, pa.array(sums)], ["lang", "source", "item", "shared"])
 
 
 def _share(count: Column, total: Column, terms: Column) -> Column:
@@ -89,18 +132,24 @@ def source_divergence(documents: DataFrame, least: int = LEAST_DOCUMENTS, terms:
     An empty table gives no rows.
     """
     plain = documents.select(*[F.coalesce(F.col(c).cast("string"), F.lit("")).alias(c) for c in ("lang", "source", "text")])
-    copies = plain.groupBy("lang", "text", "source").agg(F.count(F.lit(1)).alias("n"))
-    texts = copies.groupBy("lang", "text").agg(F.collect_list(F.struct("source", "n")).alias("copies"))
-    found = texts.mapInArrow(_term_counts, "lang string, source string, term string, count long, documents long")
-    counted = materialize(found.groupBy("lang", "source", "term").agg(F.sum("count").alias("count"), F.sum("documents").alias("documents")))
-
-    whole = counted.groupBy("lang", "term").agg(F.sum("count").alias("everywhere"), F.sum("documents").alias("documents"))
-    common = whole.where(F.col("documents") >= least).select("lang", "term", "everywhere")
-    kept = materialize(counted.select("lang", "source", "term", "count").join(common, ["lang", "term"]))
+    plain = plain.withColumn("digest", F.sha2(F.col("text").cast("binary"), 256))
+    copies = plain.groupBy("lang", "digest", "source").agg(F.count(F.lit(1)).alias("n"))
+    copies = copies.groupBy("lang", "digest").agg(F.collect_list(F.struct("source", "n")).alias("copies"))
+    texts = plain.groupBy("lang", "digest").agg(F.any_value("text").alias("text")).join(copies, ["lang", "digest"])
+    found = texts.select("lang", "text", "copies").mapInArrow(
+        _term_counts, "lang string, source string, term string, count long, documents long"
+    )
+    sums = [F.sum(c).alias(c) for c in ("count", "documents")]
+    counted = found.repartition("lang", "term").groupBy("lang", "term", "source").agg(*sums)
+    everywhere = Window.partitionBy("lang", "term")
+    whole = counted.withColumns({"everywhere": F.sum("count").over(everywhere), "documents": F.sum("documents").over(everywhere)})
+    kept = materialize(whole.where(F.col("documents") >= least).drop("documents"))
+
     own = kept.groupBy("lang", "source").agg(F.sum("count").alias("total"), F.count(F.lit(1)).alias("held"))
-    langs = common.groupBy("lang").agg(F.sum("everywhere").alias("lang_total"), F.count(F.lit(1)).alias("terms"))
+    langs = kept.groupBy("lang").agg(F.sum("count").alias("lang_total"), F.count_distinct("term").alias("terms"))
     none = {c: 0 for c in ("total", "held", "lang_total", "terms")}
     groups = materialize(plain.select("lang", "source").distinct().join(own, ["lang", "source"], "left").join(langs, "lang", "left").fillna(none))
+    kept = kept.join(bounded_broadcast(groups, BROADCAST_SOURCES), ["lang", "source"])
     return _pairs(kept, groups).unionByName(_telling_terms(kept, groups, terms))
 
 
@@ -112,7 +161,7 @@ def _ranked(rows: DataFrame, part: str) -> DataFrame:
 def _telling_terms(kept: DataFrame, groups: DataFrame, most: int) -> DataFrame:
     p = _share(F.col("count"), F.col("total"), F.col("terms"))
     q = _share(F.col("everywhere"), F.col("lang_total"), F.col("terms"))
-    shares = kept.join(groups, ["lang", "source"]).select("lang", "source", F.col("term").alias("item"), p.alias("p"), q.alias("q"))
+    shares = kept.select("lang", "source", F.col("term").alias("item"), p.alias("p"), q.alias("q"))
     return _ranked(shares.where("p > q").withColumn("value", _excess(F.col("p"), F.col("q"))), "term").where(F.col("rank") <= most)
 
 
@@ -124,8 +173,8 @@ def _pairs(kept: DataFrame, groups: DataFrame) -> DataFrame:
     pairs = sources.join(other, "lang").where("source <> item")
 
     # Terms that only one side has: as many values as the side has different counts.
-    levels = kept.groupBy("lang", "source", "count").agg(F.count(F.lit(1)).alias("times"))
-    present = levels.join(groups, ["lang", "source"]).select("lang", "source", "times", _share(F.col("count"), F.col("total"), F.col("terms")).alias("share"))
+    share = _share(F.col("count"), F.col("total"), F.col("terms"))
+    present = kept.groupBy("lang", "source", share.alias("share")).agg(F.count(F.lit(1)).alias("times"))
     lone = (
         present.join(sources.select("lang", F.col("source").alias("item"), "absent"), "lang")
         .where("source <> item")
@@ -137,16 +186,15 @@ def _pairs(kept: DataFrame, groups: DataFrame) -> DataFrame:
     )
 
     # Terms of both: their value replaces those counted for either side alone.
-    held = kept.join(groups, ["lang", "source"]).select(
-        "lang", "source", "term", _share(F.col("count"), F.col("total"), F.col("terms")).alias("p"), absent.alias("p0")
-    )
-    others = held.select("lang", F.col("source").alias("item"), "term", F.col("p").alias("q"), F.col("p0").alias("q0"))
-    p, q, p0, q0 = map(F.col, ("p", "q", "p0", "q0"))
+    sides = F.collect_list(F.struct("source", share.alias("p"), absent.alias("p0"))).alias("sides")
     both = (
-        held.join(others, ["lang", "term"])
-        .where("source <> item")
+        kept.groupBy("lang", "term")
+        .agg(sides)
+        .where(F.size("sides") > 1)
+        .select("lang", "sides")
+        .mapInArrow(_shared_terms, "lang string, source string, item string, shared long")
         .groupBy("lang", "source", "item")
-        .agg(F.sum(_excess(p, q) - _excess(p, q0) - _excess(p0, q) + _excess(p0, q0)).alias("shared"))
+        .agg(F.sum("shared").alias("shared"))
     )
     back = lone.select("lang", F.col("source").alias("item"), F.col("item").alias("source"), "behind")
     neither = (F.col("terms") - F.col("held") - F.col("item_held")) * _excess(F.col("absent"), F.col("item_absent"))

@@ -4,6 +4,8 @@ import random
 import re
 from collections import Counter, defaultdict
 
+import pyarrow as pa
+
 from rfmcat.llm import source_divergence as module
 from rfmcat.llm.source_divergence import source_divergence
 
@@ -51,12 +53,38 @@ def test_equals_dense_arithmetic(spark):
     assert Counter(map(tuple, found)) == plain_divergence(rows)
 
 
-def test_few_terms_and_small_batches(spark, monkeypatch):
-    monkeypatch.setattr(module, "GATHERED", 3)
+def test_fewer_terms(spark):
     rows = made_up_rows()
     found = source_divergence(spark.createDataFrame(rows, SCHEMA), terms=2).collect()
     assert Counter(map(tuple, found)) == plain_divergence(rows, terms=2)
 
 
+def test_small_batches_change_no_sum(monkeypatch):
+    texts = [["en", "a b a", [{"source": "s", "n": 2}, {"source": "t", "n": 1}]], ["en", "b c", [{"source": "s", "n": 1}]], ["fr", "a", [{"source": "s", "n": 1}]]]
+    batch = pa.RecordBatch.from_pylist([dict(zip(("lang", "text", "copies"), t, strict=True)) for t in texts])
+    shares = [{"lang": "en", "sides": [{"source": s, "p": p, "p0": 2} for s, p in sides]} for sides in ([("a", 9), ("b", 5), ("c", 70)], [("b", 4), ("a", 8)])]
+    sides = pa.RecordBatch.from_pylist(shares)
+
+    def totals(function, given, keys, numbers):
+        out = Counter()
+        for found in function(iter([given, given])):
+            for row in found.to_pylist():
+                for n in numbers:
+                    out[(n, *(row[k] for k in keys))] += row[n]
+        return out
+
+    def both():
+        return [
+            totals(module._term_counts, batch, ("lang", "source", "term"), ("count", "documents")),
+            totals(module._shared_terms, sides, ("lang", "source", "item"), ("shared",)),
+        ]
+
+    whole = both()
+    assert whole[0]["count", "en", "s", "a"] == 8 and whole[0]["documents", "en", "s", "b"] == 6
+    monkeypatch.setattr(module, "GATHERED", 2)
+    monkeypatch.setattr(module, "PAIRS_TOGETHER", 2)
+    assert both() == whole
+
+
 def test_empty_table(spark):
     assert source_divergence(spark.createDataFrame([], SCHEMA)).collect() == []
