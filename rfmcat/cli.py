@@ -4,12 +4,15 @@ write any query's result as a Parquet table.
     python -m rfmcat daily-flat --tables /data/shop --store /warehouse/rfm_level1
     python -m rfmcat daily-hierarchy --tables /data/shop --store /warehouse/rfm_detail --as-of 2026-06-30
     python -m rfmcat replay-flat --tables /data/shop --store /warehouse/rfm_level1 --days 7
+    python -m rfmcat night --tables /data/shop --warehouse /warehouse/rfm
     python -m rfmcat query segment_summary --tables /data/shop --out /warehouse/segment_summary
     python -m rfmcat stream-ingest --landing /landing/order_lines --target /warehouse/order_lines
     python -m rfmcat stream-flat --landing /landing/order_lines --tables /data/shop --workspace /warehouse/rfm_live
 
 The daily jobs take their history from the store's newest complete snapshot
-dated before the run, so a re-run of the same day is idempotent.
+dated before the run, so a re-run of the same day is idempotent.  ``night`` loads new
+order lines, scores all levels and publishes the dashboard table; after a stop, the
+same command finishes the night.
 """
 
 from __future__ import annotations
@@ -20,14 +23,15 @@ import datetime as dt
 from pyspark.sql import SparkSession
 
 from rfmcat.config import FLAT, HIERARCHY
-from rfmcat.plans import history, quality, reports, runs, segments
+from rfmcat.plans import campaigns, history, quality, reports, runs, segments
 from rfmcat.plans.inputs import Inputs
+from rfmcat.plans.nightly import Night
 from rfmcat.streaming.ingest import order_line_stream, start_ingest_streams
 from rfmcat.streaming.refresh import start_segment_refresh
 
 
 def _query(name: str):
-    for module in (segments, history, runs, reports, quality):
+    for module in (segments, history, runs, reports, quality, campaigns):
         fn = getattr(module, name, None)
         if callable(fn):
             return fn
@@ -44,6 +48,10 @@ def main(argv: list[str] | None = None) -> None:
         p.add_argument("--as-of", type=dt.date.fromisoformat, help="run date (default: the calendar's day 0)")
         if name.startswith("replay"):
             p.add_argument("--days", type=int, default=7)
+    night = sub.add_parser("night", help="load new order lines, score customers and publish the dashboard table")
+    night.add_argument("--tables", required=True)
+    night.add_argument("--warehouse", required=True, help="folder of the tables that the nights build up")
+    night.add_argument("--as-of", type=dt.date.fromisoformat, help="the night's date (default: the calendar's day 0)")
     si = sub.add_parser("stream-ingest", help="load landed order-line files into the accepted table and quarantine")
     si.add_argument("--landing", required=True)
     si.add_argument("--target", required=True)
@@ -75,6 +83,10 @@ def main(argv: list[str] | None = None) -> None:
         )
         query.awaitTermination()
         return
+    if args.command == "night":
+        inputs = Inputs.load(spark, args.tables)
+        Night(inputs, args.warehouse).run(args.as_of or inputs.today)
+        return
     config = FLAT if args.command.endswith("flat") else HIERARCHY
     inputs = Inputs.load(spark, args.tables, args.as_of)
     store = runs.snapshot_store(spark, args.store, config)

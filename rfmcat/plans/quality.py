@@ -150,7 +150,12 @@ def clean_name(name):
 
 
 def category_names(spark: SparkSession, root: str) -> DataFrame:
-    """One display name per category and level, for reports that show names.
+    """One display name per category and level, for reports that show names."""
+    return display_names(TableSet(spark, root).product_dim)
+
+
+def display_names(products: DataFrame) -> DataFrame:
+    """``category_name`` of every level and category of the catalogue.
 
     Names are compared without white space and non-joiners at their ends and with
     single spaces inside.  The one that most catalogue rows carry wins, and of
@@ -163,7 +168,7 @@ def category_names(spark: SparkSession, root: str) -> DataFrame:
             for t, i, n in ((1, "level1_id", "level1_name"), (2, "level2_id", "level2_name"), (3, "leaf_id", "leaf_name"))
         ]
     )
-    stacked = TableSet(spark, root).product_dim.select(F.inline(names)).where(F.col("category_id").isNotNull())
+    stacked = products.select(F.inline(names)).where(F.col("category_id").isNotNull())
     clean = F.regexp_replace(F.regexp_replace("name", ends, ""), r"(?U)\s+", " ")
     counted = stacked.groupBy("type_id", "category_id", F.nullif(clean, F.lit("")).alias("name")).agg(F.count(F.lit(1)).alias("rows"))
     best = F.min(F.when(F.col("name").isNotNull(), F.struct((-F.col("rows")).alias("rows"), F.col("name"))))

@@ -23,10 +23,12 @@ def _cuts(keys: str, metrics: list[tuple[str, str, list[str]]]) -> str:
     return ",\n    ".join(cols)
 
 
-def multi_run_sql(runs_sql: str, flat: bool, loaded_before: str | None = None) -> str:
+def multi_run_sql(runs_sql: str, flat: bool, loaded_before: str | None = None, loaded_by_then: bool = False) -> str:
     levels = "b.type_id = 1" if flat else "TRUE"
     known = "" if flat else "AND l.product_item_id IN (SELECT item_id FROM product_dim WHERE item_id IS NOT NULL)"
     loaded = f"AND l.loaded_at < TIMESTAMPTZ '{loaded_before}'" if loaded_before else ""
+    if loaded_by_then:
+        loaded = "AND l.loaded_at < CAST(w.run_date + INTERVAL 1 DAY AS TIMESTAMPTZ)"
     cut_metrics = [("frequency", "BIGINT", ["0.50", "0.75", "0.87", "0.98"]), ("monetary", "DECIMAL(28,4)", ["0.50", "0.75", "0.87", "0.98"])]
     if flat:
         cut_metrics = [("recency", "INTEGER", ["0.02", "0.13", "0.25", "0.50"])] + cut_metrics
@@ -120,7 +122,7 @@ snapshots AS (
 
 _TODAY = "(SELECT calendar_date FROM calendar_dim WHERE day_lag = 0)"
 
-_LAST_7_DAYS = f"""
+LAST_7_DAYS = f"""
 SELECT CAST({_TODAY} - CAST(i AS INTEGER) AS DATE) AS run_date,
        CASE WHEN i < 6 THEN CAST({_TODAY} - CAST(i + 1 AS INTEGER) AS DATE) END AS prev_run_date
 FROM range(0, 7) t(i)
@@ -140,9 +142,9 @@ FROM range(0, 12) t(i)
 
 _QUARTER_BACK = f"SELECT CAST(last_day({_TODAY} - INTERVAL 3 MONTH) AS DATE) AS run_date, CAST(NULL AS DATE) AS prev_run_date"
 
-RFM_FLAT_DAILY_REPLAY = multi_run_sql(_LAST_7_DAYS, flat=True) + "SELECT * FROM snapshots"
+RFM_FLAT_DAILY_REPLAY = multi_run_sql(LAST_7_DAYS, flat=True) + "SELECT * FROM snapshots"
 
-RFM_HIERARCHY_DAILY_REPLAY = multi_run_sql(_LAST_7_DAYS, flat=False) + "SELECT * FROM snapshots"
+RFM_HIERARCHY_DAILY_REPLAY = multi_run_sql(LAST_7_DAYS, flat=False) + "SELECT * FROM snapshots"
 
 RFM_FLAT_MONTHLY_BACKFILL = multi_run_sql(_LAST_12_MONTH_ENDS, flat=True) + "SELECT * FROM snapshots"
 
@@ -166,7 +168,7 @@ streak AS (
 SELECT category_id, customer_id, segment_code, CAST(tenure_days AS INTEGER) AS tenure_days FROM streak
 """
 
-DAILY_CODE_STABILITY = multi_run_sql(_LAST_7_DAYS, flat=True) + """,
+DAILY_CODE_STABILITY = multi_run_sql(LAST_7_DAYS, flat=True) + """,
 numbered_days AS (
   SELECT CAST(strftime(run_date, '%Y%m%d') AS INTEGER) AS date_id, lead(CAST(strftime(run_date, '%Y%m%d') AS INTEGER)) OVER (ORDER BY run_date) AS next_id
   FROM runs

@@ -226,17 +226,19 @@ def stacked_levels(spark: SparkSession, root: str) -> DataFrame:
     return union_levels(bridge_ops.tag_level(scored.select("type_id", *cols), "category_id", F.col("type_id")))
 
 
-def rfm_all_categories(spark: SparkSession, root: str) -> DataFrame:
-    """One segmentation over all categories together (no catalogue join)."""
-    inputs = Inputs.load(spark, root)
-    config = FLAT
+def general_scored(inputs: Inputs, config: SegmentationConfig = FLAT) -> DataFrame:
+    """Customers of ``inputs`` scored over all categories together (no catalogue join)."""
     lines = line_ops.filter_status(inputs.lines, config.statuses).select("customer_id", "order_id", "date_id", "nmv")
     tagged = line_ops.tag_runs(lines, [inputs.run_of(config)], config.exclude_future).select(
         "*", F.lit(0).alias("type_id"), F.lit(0).alias("category_id")
     )
     metrics = group_metrics(tagged.drop("run_date"), ["type_id", "category_id"], inputs.run.run_date)
-    scored = seg.score_metrics(metrics, inputs.scores, [inputs.run_of(config)], config)
-    return scored.select("customer_id", *METRIC_COLUMNS, *seg.BANDS, "segment_code")
+    return seg.score_metrics(metrics, inputs.scores, [inputs.run_of(config)], config)
+
+
+def rfm_all_categories(spark: SparkSession, root: str) -> DataFrame:
+    """One segmentation over all categories together."""
+    return general_scored(Inputs.load(spark, root)).select("customer_id", *METRIC_COLUMNS, *seg.BANDS, "segment_code")
 
 
 def approx_category_buyers(spark: SparkSession, root: str, lg_entries: int = 14) -> DataFrame:

@@ -55,6 +55,19 @@ BAND_FIELDS = (
     ("monetary_band", T.IntegerType()),
 )
 
+DASHBOARD = _schema(
+    ("date_id", T.IntegerType()),
+    ("type_id", T.IntegerType()),
+    ("category_id", T.IntegerType()),
+    ("category_name", T.StringType()),
+    ("segment_code", T.IntegerType()),
+    ("customers", T.LongType()),
+    ("new_customers", T.LongType()),
+    ("moved_customers", T.LongType()),
+    ("orders", T.LongType()),
+    ("spend", MONEY_TOTAL),
+)
+
 FLAT_SNAPSHOT = _schema(
     ("date_id", T.IntegerType()),
     ("category_id", T.IntegerType()),
@@ -79,8 +92,18 @@ DETAIL_SNAPSHOT = _schema(
     ("prev_monetary_band", T.IntegerType()),
 )
 
+CAMPAIGN_CONTACTS = _schema(
+    ("contact_id", T.LongType()),
+    ("campaign_id", T.LongType()),
+    ("category_id", T.IntegerType()),
+    ("customer_id", T.LongType()),
+    ("channel", T.StringType()),
+    ("date_id", T.IntegerType()),
+)
+
 # Input tables by name, as stored in a table folder or a catalog database.
 TABLES = {
+    "campaign_contacts": CAMPAIGN_CONTACTS,
     "order_lines": ORDER_LINES,
     "product_dim": PRODUCT_DIM,
     "calendar_dim": CALENDAR_DIM,

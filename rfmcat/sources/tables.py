@@ -66,6 +66,10 @@ class TableSet:
     def monetary_scores(self) -> DataFrame:
         return self.read("monetary_scores")
 
+    @property
+    def campaign_contacts(self) -> DataFrame:
+        return self.read("campaign_contacts")
+
     @property
     def flat_previous(self) -> DataFrame:
         return self.read("rfm_level1_prev")

@@ -17,6 +17,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 TABLE_NAMES = [
+    "campaign_contacts",
     "order_lines",
     "product_dim",
     "calendar_dim",

@@ -6,6 +6,8 @@ import tempfile
 from rfmcat.cli import main
 from rfmcat.config import FLAT
 from rfmcat.plans.runs import snapshot_store
+from rfmcat.schemas import DASHBOARD
+from rfmcat.sources.snapshots import SnapshotStore
 from tests.conftest import data_dir
 
 
@@ -20,3 +22,10 @@ def test_daily_flat_runs_twice_and_chains_history(spark):
     before = {(r.category_id, r.customer_id): r.segment_code for r in store.read(20260629).collect()}
     today = store.read(20260630).collect()
     assert today and all(r.prev_segment_code == before.get((r.category_id, r.customer_id)) for r in today)
+
+
+def test_a_night_publishes_the_dashboard(spark):
+    warehouse = tempfile.mkdtemp(prefix="rfmcat-cli-")
+    main(["night", "--tables", data_dir("sf0.001"), "--warehouse", warehouse])
+    published = SnapshotStore(spark, f"{warehouse}/dashboard", DASHBOARD)
+    assert published.dates() == [20260630] and published.latest().count() > 0

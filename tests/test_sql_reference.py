@@ -15,6 +15,8 @@ MODULES = [
     ("quality", "quality_sql"),
     ("runs", "runs_sql"),
     ("runs", "replays_sql"),
+    ("nightly", "nightly_sql"),
+    ("campaigns", "campaigns_sql"),
 ]
 
 
@@ -23,7 +25,7 @@ def cases():
     for plan, sql_name in MODULES:
         sql = importlib.import_module(f"rfmcat.plans.{sql_name}")
         for const in dir(sql):
-            if const.isupper() and not const.startswith("_") and const != "PRELUDE":
+            if const.isupper() and not const.startswith("_") and const not in ("PRELUDE", "LAST_7_DAYS"):
                 out.append((plan, sql_name, const.lower()))
     return out
 
