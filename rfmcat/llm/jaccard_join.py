@@ -7,11 +7,12 @@ Comparing all documents is out of the question, so the join works on groups:
    tokens that no other node has cannot be linked and go no further.  The others
    are checked against the most central node of their buckets, and the nodes
    linked so far form groups of similar documents.
-3. Where a bucket still holds several groups, a token-group matrix keeps each
-   group's token union, in blocks of bounded size.  A node can only be linked
-   to a member of a block if the union holds the required share of the node's
-   own tokens, so only the blocks that pass this bound are opened, and their
-   members are compared exactly.
+3. Where buckets still hold several groups, a token-group matrix keeps each
+   group's token union, in blocks of bounded size.  A node finds the groups that it
+   may be linked to by the rarest tokens in which it differs from the center.  The
+   union of a block must then hold the required share of the node's own tokens; only
+   the blocks that pass this bound are opened, and their members that differ from
+   the center in the same token are compared exactly.
 
 Links are always decided on whole shingle sets.  A pair at the threshold itself
 shares no bucket with probability (1 - s**rows)**bands: under 1e-9 for 0.9 with
@@ -20,49 +21,92 @@ the default bands, under 1e-6 for 0.8 with ``rows=3``.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rfmcat.llm.components import components
-from rfmcat.llm.similar import bucketed, may_link, open_members, sketch, star_links, token_sets, verified
+from rfmcat.llm.similar import bucketed, open_members, sketch, star_links, token_sets, verified
 from rfmcat.runtime import materialize
 
 #: Members whose token union shares one row of the matrix.
 BLOCK_MEMBERS = 32
 
 
-def matrix_links(members: DataFrame, groups: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Links between nodes of different groups that share a bucket.
+def rare_differences(placed: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """``center``, ``token``, ``node``, ``apart`` and ``asks``: the rarest tokens that each
+    node has and the center of its bucket lacks, or the other way round.
 
-    ``members`` has the nodes of each ``band`` that can be linked, ``groups`` the
-    root of every node linked so far.
+    Two nodes differ in exactly those tokens that only one of them has in its
+    difference from the center.  Sets of similarity s differ in at most
+    d = (1 - s) / s * x tokens, where x is the size of either.  Unless both are linked
+    to the center, their differences from it must therefore have a token in common,
+    one of the d / 2 + 1 rarest of the smaller difference and the d + 1 rarest of
+    the larger.  ``apart`` is the size of the difference, and ``asks`` marks tokens
+    that count for the larger one only.  What a whole family shares is in none.
     """
-    placed = members.drop("center").join(groups, "node", "left").withColumn("root", F.coalesce("root", "node"))
-    counts = placed.groupBy("root").agg(F.approx_count_distinct("node").alias("members"))
-    placed = placed.join(counts, "root").withColumn(
-        "block", F.pmod(F.xxhash64("node"), F.ceil(F.col("members") / BLOCK_MEMBERS).cast("long"))
+    center = sets.select(F.col("node").alias("center"), F.col("tokens").alias("central"))
+    apart = F.concat(F.array_except("tokens", "central"), F.array_except("central", "tokens"))
+    differences = (
+        placed.where("node <> center").select("node", "center").distinct().join(sets, "node").join(center, "center")
+        .select("center", "node", F.size("tokens").alias("size"), apart.alias("tokens"))
+        .select("center", "node", "size", F.size("tokens").alias("apart"), F.explode("tokens").alias("token"))
+    )
+    counts = differences.groupBy("center", "token").agg(F.count(F.lit(1)).alias("nodes"))
+    most = F.col("size") * (100 - percent) / percent
+    rank = F.row_number().over(Window.partitionBy("center", "node").orderBy("nodes", "token"))
+    return (
+        differences.join(counts, ["center", "token"])
+        .withColumn("rank", rank)
+        .where((F.col("rank") <= most + 1) & (F.col("nodes") > 1))
+        .select("center", "token", "node", "apart", (F.col("rank") > most / 2 + 1).alias("asks"))
     )
+
+
+def matrix_links(members: DataFrame, groups: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Links that join groups which share buckets with other groups.
+
+    ``members`` has the nodes of each ``band`` that can be linked and its ``center``,
+    ``groups`` the root of every node linked so far.
+    """
+    def rooted(nodes: DataFrame, groups: DataFrame) -> DataFrame:
+        return nodes.join(groups, "node", "left").withColumn("root", F.coalesce("root", "node"))
+
+    placed = rooted(members.select("band", "node", "center"), groups)
     mixed = placed.groupBy("band").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high").select("band")
-    placed = materialize(placed.join(mixed, "band").withColumn("rank", F.struct("members", "root")))
-
-    # Members of the smaller group ask the larger one, whose blocks answer for many nodes at once.
-    blocks = placed.groupBy("band", F.col("rank").alias("group_rank"), F.col("block").alias("group_block")).agg(F.min("size").alias("least"))
-    asked = (
-        placed.join(blocks, (placed["band"] == blocks["band"]) & (F.col("rank") < F.col("group_rank")) & may_link(F.col("least"), percent))
-        .select("node", F.col("group_rank.root").alias("group"), F.col("group_block").alias("block"))
-        .distinct()
+    rare = materialize(rare_differences(placed.join(mixed, "band"), sets, percent))
+
+    # Nodes that differ from the center in the same place are compared with the nearest of them first.
+    nearest = rare.groupBy("center", "token").agg(F.min(F.struct("apart", "node"))["node"].alias("nearest"))
+    pairs = rare.join(nearest, ["center", "token"]).where("node <> nearest")
+    alike = materialize(verified(pairs.select(F.least("node", "nearest").alias("a"), F.greatest("node", "nearest").alias("b")).distinct(), sets, percent))
+    groups = components(groups.select(F.col("node").alias("a"), F.col("root").alias("b")).unionByName(alike))
+
+    nodes = rooted(rare.select("node").distinct(), groups)
+    counts = nodes.groupBy("root").agg(F.count(F.lit(1)).alias("members"))
+    block = F.pmod(F.xxhash64("node"), F.ceil(F.col("members") / BLOCK_MEMBERS).cast("long"))
+    nodes = materialize(nodes.join(counts, "root").select("node", "root", block.alias("block")))
+
+    # The matrix is entered by the rare differences of each group's nodes.
+    rare = rare.join(nodes, "node")
+    entered = rare.where(~F.col("asks")).select(
+        "center", "token", F.col("node").alias("member"), F.col("root").alias("group"), F.col("block").alias("group_block"), F.col("apart").alias("least")
+    )
+    other = (F.col("root") != F.col("group")) & (F.col("least") <= F.col("apart"))
+    asked = materialize(
+        rare.join(entered, ["center", "token"]).where(other).select("node", "group", F.col("group_block").alias("block"), "member").distinct()
     )
-    inside = placed.select(F.col("root").alias("group"), "block", F.col("node").alias("member")).distinct()
     union = (
-        inside.join(sets, F.col("member") == F.col("node"))
+        nodes.withColumnRenamed("root", "group")
+        .join(asked.select("group", "block").distinct(), ["group", "block"])
+        .join(sets, "node")
         .select("group", "block", F.explode("tokens").alias("token"))
         .groupBy("group", "block")
         .agg(F.collect_set("token").alias("union"))
     )
     bound = F.size(F.array_intersect("tokens", "union")) * 100 >= F.size("tokens") * percent
-    open_blocks = asked.join(sets, "node").join(union, ["group", "block"]).where(bound).select("node", "group", "block")
-    pairs = open_blocks.join(inside, ["group", "block"]).select(F.col("node").alias("a"), F.col("member").alias("b"))
-    return verified(pairs, sets, percent)
+    opened = asked.select("node", "group", "block").distinct().join(sets, "node").join(union, ["group", "block"]).where(bound)
+    pairs = asked.join(opened.select("node", "group", "block"), ["node", "group", "block"])
+    return alike.unionByName(verified(pairs.select(F.col("node").alias("a"), F.col("member").alias("b")), sets, percent))
 
 
 def ngram_components(
