@@ -109,6 +109,9 @@ class LanguageModel:
 def stretches(text: str) -> Iterator[str]:
     """Words of a text in lower case, with U+2581 where a word begins."""
     for word in _WORD.findall(text.lower()):
+        if not word.isalpha():  # numerals such as ½ and ² are no letters
+            yield from (part for letters in "".join(c if c.isalpha() else " " for c in word).split() for part in stretches(letters))
+            continue
         word = SPACE + word
         if len(word) <= WORD_CHARS:
             yield word
@@ -170,7 +173,8 @@ def identify_languages(documents: DataFrame, model: LanguageModel, id_col: str =
     The score is the probability of the predicted language among all learned
     ones.  Texts that are NULL or have no letter, and all texts if no language
     was learned, get ``und`` and 0.  Of equally likely languages the first by
-    name is taken.  Repeated rows stay; other columns are ignored.
+    name is taken.  Repeated rows stay; other columns are ignored.  An empty table
+    gives no rows.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -5,8 +5,11 @@ each shard.  These numbers form a communication matrix whose rows sum to the
 partition sizes and whose columns sum to the shard sizes; its cells follow the
 hypergeometric law.  Each task draws the row of the matrix for its own
 partition, by halving the range of partitions until one is left, so the matrix
-is never held anywhere.  Then the task deals its rows in random order, the rows
-are exchanged, and every shard is put in random order again.
+is never held anywhere.  It then deals its rows in random order, the rows are
+exchanged, and every shard is put in random order again.
+
+Partitions and the places of their rows are stored with the rows before anything is
+dealt, so the result doesn't depend on how the stored rows are read again.
 """
 
 from __future__ import annotations
@@ -14,15 +17,15 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
-import pyarrow as pa
-from pyspark import TaskContext
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, LongType, StructField, StructType
 
-from rfmcat.operators.positions import SLICE, UPTO, WEIGHT, running_positions
+from rfmcat.operators.positions import UPTO, running_positions
 from rfmcat.runtime import materialize
 
+_ROW_BITS = 33
+
 
 def hypergeometric(rng: np.random.Generator, marked: int, total: int, drawn: int) -> int:
     """How many of ``drawn`` rows are among the ``marked`` ones of ``total``.
@@ -76,31 +79,37 @@ def shuffle_into_shards(rows: DataFrame, shards: int, seed: int = 0) -> DataFram
 
     Every assignment of rows to places is equally likely.  NULLs and repeated
     rows are rows like all others; with fewer rows than shards some shards stay
-    empty.  Input columns named ``shard`` or ``slot`` are replaced.
+    empty.  Input columns named ``shard`` or ``slot`` are replaced; all other names
+    are allowed.  An empty table gives no rows.
     """
-    rows = materialize(rows.drop("shard", "slot"))
-    counted = dict(rows.groupBy(F.spark_partition_id().alias("part")).count().collect())
-    before = np.concatenate([[0], np.cumsum([counted.get(p, 0) for p in range(max(counted, default=-1) + 1)])]).astype(np.int64)
-
-    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        partition = TaskContext.get().partitionId()
-        if partition not in counted:
-            return
-        sent = matrix_row(before, shards, partition, seed)
-        rng = np.random.default_rng([seed, partition])
-        dealt = rng.permutation(np.repeat(np.arange(shards, dtype=np.int32), sent))
-        at = 0
+    place = F.monotonically_increasing_id()  # partition and row number, in 31 and 33 bits
+    kept = [F.col(f"`{c}`") for c in rows.columns if c not in ("shard", "slot")]
+    stored = materialize(rows.select(F.struct(*kept).alias("row"), place.alias("place")))
+    part = F.shiftright("place", _ROW_BITS)
+    counted = sorted(tuple(r) for r in stored.groupBy(part).count().collect())
+    numbers = {p: i for i, (p, _) in enumerate(counted)}
+    before = np.cumsum([0, *(n for _, n in counted)])
+
+    def dealt(partition: int) -> np.ndarray:
+        sent = matrix_row(before, shards, numbers[partition], seed)
+        return np.random.default_rng([seed, partition]).permutation(np.repeat(np.arange(shards, dtype=np.int32), sent))
+
+    @F.pandas_udf("int")
+    def shard(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        latest, places_of_latest = -1, np.empty(0, np.int32)
         for batch in batches:
-            n = batch.num_rows
-            if at + n > len(dealt):
-                raise RuntimeError("a partition has more rows than were counted")
-            order = pa.array(rng.integers(0, 2**62, n))
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(dealt[at : at + n]), order], [*batch.schema.names, "shard", "_order"])
-            at += n
-
-    schema = StructType([*rows.schema.fields, StructField("shard", IntegerType()), StructField("_order", LongType())])
-    placed, _, _ = running_positions(rows.mapInArrow(deal, schema), ["shard"], ["_order"])
-    return placed.withColumn("slot", F.col(UPTO) - 1).drop(UPTO, WEIGHT, SLICE, "_order")
+            parts, at = batch.to_numpy() >> _ROW_BITS, batch.to_numpy() & ((1 << _ROW_BITS) - 1)
+            out = np.empty(len(batch), np.int32)
+            for partition in np.unique(parts).tolist():
+                if partition != latest:  # the rows of a partition are stored together
+                    latest, places_of_latest = partition, dealt(partition)
+                mine = parts == partition
+                out[mine] = places_of_latest[at[mine]]
+            yield pd.Series(out)
+
+    order = F.xxhash64(F.lit(seed), "place")
+    placed, _, _ = running_positions(stored.select("row", "place", shard("place").alias("shard"), order.alias("order")), ["shard"], ["order", "place"])
+    return placed.select("row.*", "shard", (F.col(UPTO) - 1).alias("slot"))
 
 
 def write_shards(placed: DataFrame, path: str) -> None:

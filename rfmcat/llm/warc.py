@@ -13,6 +13,7 @@ import hashlib
 import html
 import re
 import uuid
+import zlib
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -31,6 +32,9 @@ _TAG = re.compile(r"</?[a-zA-Z!?][^>]*>")
 _TITLE = re.compile(r"<title\b[^>]*>(.*?)</title\s*>", re.S | re.I)
 _LINK = re.compile(r"""<a\b[^>]*?\bhref\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>"']+))""", re.I)
 
+_CHUNK = re.compile(rb"([0-9a-fA-F]{1,8})[^\r\n]{0,200}\r\n")
+_TEXT = re.compile(r"text/|application/(?:[\w.-]+\+)?(?:xml|json|xhtml)")
+
 
 def digest(data: bytes) -> str:
     return "sha1:" + base64.b32encode(hashlib.sha1(data).digest()).decode()
@@ -70,15 +74,62 @@ def split_response(block: bytes) -> tuple[list[tuple[str, str]], bytes]:
     return [(name.strip(), value.strip()) for name, colon, value in (line.partition(":") for line in lines) if colon], payload
 
 
-def _charset(headers: list[tuple[str, str]]) -> str:
-    for name, value in headers:
-        if name.lower() == "content-type" and (found := re.search(r"charset=[\"']?([\w-]+)", value, re.I)):
-            try:
-                b"".decode(found[1])
-                return found[1]
-            except LookupError:
-                break
-    return "utf-8"
+def _header(headers: list[tuple[str, str]], wanted: str) -> str:
+    return next((value for name, value in headers if name.lower() == wanted), "")
+
+
+def unchunked(payload: bytes) -> bytes:
+    """The body of a chunked transfer, as far as it is sound; other payloads as they are."""
+    parts, at = [], 0
+    while found := _CHUNK.match(payload, at):
+        size = int(found[1], 16)
+        parts.append(payload[found.end() : found.end() + size])
+        at = found.end() + size + 2
+        if not size:
+            break
+    return b"".join(parts) if parts else payload
+
+
+def body(headers: list[tuple[str, str]], payload: bytes) -> bytes | None:
+    """The payload without its transfer and content encodings; None if one is unknown.
+
+    A damaged body is taken as far as it can be read.  Some archives store bodies
+    decoded, but keep the headers; those are taken as they are.
+    """
+    if "chunked" in _header(headers, "transfer-encoding").lower():
+        payload = unchunked(payload)
+    for coding in reversed(_header(headers, "content-encoding").lower().replace(" ", "").split(",")):
+        if coding in ("", "identity"):
+            continue
+        if coding not in ("gzip", "x-gzip", "deflate"):
+            return None
+        zipped = payload[:2] == b"\x1f\x8b" or payload[:1] == b"\x78"
+        if not zipped and coding != "deflate":
+            continue
+        reader, parts = zlib.decompressobj(47 if zipped else -15), []
+        try:
+            for at in range(0, len(payload), 1 << 16):
+                parts.append(reader.decompress(payload[at : at + (1 << 16)]))
+        except zlib.error:
+            if not parts:
+                continue
+        payload = b"".join(parts)
+    return payload
+
+
+def readable(headers: list[tuple[str, str]], payload: bytes) -> tuple[str, bool] | None:
+    """Text of a response and whether it is marked up; None for images, documents
+    and other content that is no text."""
+    content = body(headers, payload)
+    kind = _header(headers, "content-type").partition(";")[0].strip().lower()
+    if content is None or (kind and not _TEXT.match(kind)) or (not kind and b"\0" in content[:1024]):
+        return None
+    charset = re.search(r"charset=[\"']?([\w-]+)", _header(headers, "content-type"), re.I)
+    try:
+        page = content.decode(charset[1] if charset else "utf-8", "replace")
+    except (LookupError, ValueError):  # an unknown character set, or one that is no text encoding
+        page = content.decode("utf-8", "replace")
+    return page, "html" in kind or "xml" in kind or not kind
 
 
 def _derive(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -90,17 +141,18 @@ def _derive(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             rows = []
             for response in batch.slice(start, 500).to_pylist():
                 http, payload = split_response(response["block"] or b"")
-                page = payload.decode(_charset(http), "replace")
+                text = readable(http, payload)
+                page = text[0] if text and text[1] else ""
                 title = _TITLE.search(page)
                 links = ["".join(found) for found in _LINK.findall(page)]
                 fields = [f"http-header-{one_line(n).lower()}: {one_line(v)}" for n, v in http]
                 fields += [f"title: {one_line(html.unescape(title[1]))}"] if title else []
                 fields += [f"outlink: {one_line(html.unescape(link))}" for link in links]
                 source = response["payload_digest"] or digest(payload)
-                for kind, content_type, content in (
-                    ("metadata", "application/warc-fields", "".join(f"{line}\r\n" for line in fields)),
-                    ("conversion", "text/plain; charset=UTF-8", plain_text(page)),
-                ):
+                derived = [("metadata", "application/warc-fields", "".join(f"{line}\r\n" for line in fields))]
+                if text:
+                    derived.append(("conversion", "text/plain; charset=UTF-8", plain_text(page) if text[1] else text[0]))
+                for kind, content_type, content in derived:
                     block = content.encode("utf-8", "replace")
                     # The same response always gives the same ids, so a repeated task repeats its records.
                     name = f"<urn:uuid:{uuid.uuid5(uuid.NAMESPACE_URL, f'{kind} {response["record_id"]} {response["target_uri"]}')}>"
@@ -125,14 +177,17 @@ def _derive(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def derived_records(responses: DataFrame) -> DataFrame:
-    """Two rows per response: its ``metadata`` and its ``conversion`` record.
+    """The ``metadata`` record of each response, and the ``conversion`` record of those with text.
 
     ``responses`` has ``record_id``, ``target_uri``, ``warc_date``,
     ``payload_digest`` (strings) and ``block`` (the HTTP response, binary).  NULL
     headers are left out of the records, a NULL block is an empty page, and a
-    missing payload digest is computed.  Bytes that the declared character set
-    does not allow become U+FFFD.  Repeated responses give repeated records with
-    the same ids; other columns are ignored.
+    missing payload digest is computed.  Chunked and compressed bodies are decoded.
+    An unknown character set counts as UTF-8, and bytes that the character set does
+    not allow become U+FFFD.  Images and other content that is no text have no
+    conversion record.  Repeated responses give repeated records with
+    the same ids; other columns are ignored.  An empty table
+    gives no rows.
     """
     columns = ["record_id", "target_uri", "warc_date", "payload_digest", "block"]
     return responses.select(*columns).mapInArrow(_derive, OUTPUT)

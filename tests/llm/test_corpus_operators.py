@@ -4,6 +4,7 @@ The rows include NULL, empty and very long texts, copies, repeated rows, repeate
 ids and an extra column.
 """
 
+import gzip
 import hashlib
 import math
 import os
@@ -16,7 +17,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from rfmcat.llm import queries
+from rfmcat.llm import queries, sharding
 from rfmcat.llm.attention_lm import WINDOW, AttentionModel, score_texts, train_model
 from rfmcat.llm.chat import format_conversations
 from rfmcat.llm.components import components
@@ -27,7 +28,8 @@ from rfmcat.llm.language_id import LanguageModel, fit_languages, identify_langua
 from rfmcat.llm.paragraph_dedup import repeated_paragraphs, repeated_runs, without_paragraphs, without_runs
 from rfmcat.llm.pieces import PieceTransducer, decode_pieces, encode_texts
 from rfmcat.llm.sharding import hypergeometric, matrix_row, shard_sizes, shuffle_into_shards
-from rfmcat.llm.warc import derived_records, parse_record, plain_text
+from rfmcat.llm.warc import derived_records, parse_record, plain_text, readable
+from rfmcat.runtime import materialize
 
 DOCUMENTS = "doc_id long, text string, lang string, node string"
 MODEL_FILE = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
@@ -192,10 +194,10 @@ def test_languages_are_told_apart_on_held_out_texts(spark):
     rng = random.Random(6)
     syllables = {"p": ["ka", "to", "mi"], "q": ["sch", "ein", "ung"]}  # two made-up languages
     data = [(i, " ".join("".join(rng.choices(syllables[lang], k=3)) for _ in range(20)), lang) for i, lang in enumerate("pq" * 40)]
-    documents = spark.createDataFrame([*data, (98, None, "p"), (99, "12 – 3", "q")], "doc_id long, text string, lang string")
+    documents = spark.createDataFrame([*data, (98, None, "p"), (99, "12 – 3", "q"), (100, "12 ½ x²".replace("x", ""), "q")], "doc_id long, text string, lang string")
     model = fit_languages(documents.where("doc_id < 40"), sorted(PieceTransducer.load(MODEL_FILE).ids))
     found = {r.doc_id: r.lang_pred for r in identify_languages(documents, model).collect()}
-    assert found == {i: lang for i, _, lang in data} | {98: "und", 99: "und"}
+    assert found == {i: lang for i, _, lang in data} | {98: "und", 99: "und", 100: "und"}
 
 
 def test_shards_are_even_gapless_and_complete(spark, documents, rows):
@@ -209,6 +211,33 @@ def test_shards_are_even_gapless_and_complete(spark, documents, rows):
     assert shuffle_into_shards(documents.limit(0), 7).count() == 0
 
 
+def test_shards_hold_every_row_however_the_table_is_read_again(spark, monkeypatch):
+    names = ["_order", "_offset", "_weight", "_slice", "place", "row", "order", "shard"]
+    rows = spark.range(8000).repartition(3).select(*[F.col("id").alias(name) for name in names])
+    split = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    calls = []
+
+    def stored(df):
+        if not calls:  # later reads cut the stored rows differently
+            table = materialize(df)
+            calls.append(table.rdd.getNumPartitions())
+            spark.conf.set("spark.sql.files.maxPartitionBytes", "10k")
+            spark.conf.set("spark.sql.files.openCostInBytes", "1k")
+            return spark.read.parquet(*table.inputFiles())
+        return materialize(df)
+
+    monkeypatch.setattr(sharding, "materialize", stored)
+    try:
+        placed = shuffle_into_shards(rows, 7).collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", split)
+        spark.conf.unset("spark.sql.files.openCostInBytes")
+    assert sorted(r._order for r in placed) == sorted(r.place for r in placed) == list(range(8000))
+    sizes = Counter(r.shard for r in placed)
+    assert set(sizes) == set(range(7)) and max(sizes.values()) - min(sizes.values()) <= 1
+    assert len({(r.shard, r.slot) for r in placed}) == 8000 and set(placed[0].asDict()) == {*names, "slot"}
+
+
 def test_whole_documents_are_dealt_into_shards(spark, documents, tmp_path, monkeypatch):
     documents.write.parquet(f"{tmp_path}/documents.parquet")
     dealt = []
@@ -250,6 +279,31 @@ def test_archive_records_refer_to_their_response(spark):
     assert len(got) == 4
 
 
+def test_archived_bodies_are_decoded():
+    # Made-up responses.
+    page = "<p>café</p>".encode()
+    html = ("Content-Type", "text/html; charset=no-such-set")
+    assert readable([html], page) == ("<p>café</p>", True)
+    assert readable([("content-type", "text/html; charset=hex")], page) == ("<p>café</p>", True)
+    zipped = gzip.compress(page)
+    chunked = b"".join(b"%x\r\n%s\r\n" % (len(part), part) for part in (zipped[:9], zipped[9:], b""))
+    coded = [html, ("Content-Encoding", "gzip"), ("Transfer-Encoding", "chunked")]
+    assert readable(coded, chunked) == readable(coded, zipped) == readable(coded, page) == ("<p>café</p>", True)
+    assert readable([html, ("Content-Encoding", "deflate")], zlib.compress(page)) == ("<p>café</p>", True)
+    assert readable([html, ("Content-Encoding", "gzip")], zipped[:-12])[0].startswith("<p>")
+    assert readable([html, ("Content-Encoding", "unheard-of")], page) is None
+    assert readable([("Content-Type", "image/png")], b"\x89PNG") is None and readable([], b"%PDF\0\1") is None
+    assert readable([("Content-Type", "text/plain")], b"a < b") == ("a < b", False)
+
+
+def test_images_have_metadata_only(spark):
+    block = bytearray(b"HTTP/1.1 200 OK\r\nContent-Type: image/png\r\n\r\n\x89PNG")
+    data = [("<urn:1>", "http://a.example/", None, None, block)]
+    schema = "record_id string, target_uri string, warc_date string, payload_digest string, block binary"
+    assert [r.warc_type for r in derived_records(spark.createDataFrame(data, schema)).collect()] == ["metadata"]
+    assert derived_records(spark.createDataFrame([], schema)).collect() == []
+
+
 def test_a_head_without_end_tag_hides_only_itself():
     # Made-up pages.
     assert plain_text("<head><title>T</title><meta x><body><p>shown</p>") == "shown"
@@ -309,3 +363,26 @@ def test_pipeline_keeps_rows_without_id_and_one_of_repeated_rows(spark):
     for _, stage in corpus_pipeline.STAGES[:2]:
         docs = stage(spark, docs, "")
     assert Counter((r.doc_id, r.text) for r in docs.collect()) == Counter([*data[:2], data[2]])
+
+
+def test_the_pipeline_drops_what_each_stage_rejects(spark, tmp_path):
+    rng = random.Random(2)
+    # Two made-up languages, a made-up benchmark item, and odd rows.
+    syllables = {"p": ["ka", "to", "mi"], "q": ["sch", "ein", "ung"]}
+
+    def text(lang, n):
+        return " ".join("".join(rng.choices(syllables[lang], k=3)) for _ in range(n))
+
+    good = [(i, text("pq"[i % 2], 60), "pq"[i % 2]) for i in range(40)]
+    item = text("p", 12)
+    edited = good[1][1].rsplit(" ", 1)[0] + " ungungung"
+    bad = [(50, good[0][1].replace(" ", "  "), "p"), (51, edited, None), (52, f"{text('p', 20)} {item} {text('p', 20)}", "p"), (53, "12 - 3", "p"), (54, None, None)]
+    table = spark.createDataFrame([(*row, "s", 0) for row in good + bad], "doc_id long, text string, lang string, source string, n_chars long")
+    table.write.parquet(f"{tmp_path}/documents.parquet")
+    spark.createDataFrame([(1, item)], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    left = [corpus_pipeline.with_language(spark, table, str(tmp_path))]
+    assert {r.doc_id: r.lang for r in left[0].collect()} == {i: lang or "q" for i, t, lang in good + bad[:3]}
+    assert {r.lang for r in corpus_pipeline.with_language(spark, table, str(tmp_path), ["q"]).collect()} == {"q"}
+    kept = corpus_pipeline.run(spark, str(tmp_path)).collect()
+    of_copies = {50} | set(range(1, 40))  # of exact copies the longest stays, of near copies one
+    assert len(kept) == 40 and {r.doc_id for r in kept} - {1, 51} == of_copies - {1}
