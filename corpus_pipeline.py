@@ -8,7 +8,7 @@ NULL or repeat.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -33,33 +33,43 @@ def _keyed(docs: DataFrame) -> DataFrame:
     return materialize(ordered.withColumn("_row", F.monotonically_increasing_id()))
 
 
-def with_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents in no recognisable language: those without a letter."""
+def with_language(spark: SparkSession, docs: DataFrame, folder: str, languages: Sequence[str] = ()) -> DataFrame:
+    """Keep documents in a known language (one of ``languages``, if any are named),
+    and write the language found into ``lang``.
+
+    Documents without a letter go, and so do those for which no language is likelier
+    than all others together.  Without any labelled row no language is known; then
+    all documents with a letter stay as they are.
+    """
     docs, model = _keyed(docs), language_model(docs)
     if not model.languages:
         return docs.where(F.col("text").rlike(r"\p{L}"))
-    found = identify_languages(docs, model, "_row")
-    return _keep(docs, found.where(found["lang_pred"] != UNDETERMINED))
+    found = identify_languages(docs, model, "_row").where((F.col("lang_pred") != UNDETERMINED) & (F.col("score") > 0.5))
+    if languages:
+        found = found.where(F.col("lang_pred").isin(list(languages)))
+    named = docs.join(found.withColumnRenamed("doc_id", "_found"), F.col("_row") == F.col("_found"))
+    return named.withColumn("lang", F.col("lang_pred")).select(docs.columns)
 
 
 def without_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep the fullest of the documents that are equal but for white space."""
+    """Keep the fullest of the documents that are equal but for white space; NULL texts
+    equal empty ones."""
     return _keep(docs, exact_duplicates(docs, "_row").where("kept"))
 
 
 def without_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep one document of each component of near copies."""
+    """Keep one document of each component of near copies; texts without words all stay."""
     return _keep(docs, ngram_components(docs, "_row").where("doc_id = component_id"))
 
 
 def without_benchmarks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents that hold an item of the benchmark."""
+    """Drop documents that hold an item of the benchmark; an empty benchmark drops none."""
     leaks = contaminated_documents(docs, read(spark, folder, "benchmark"), "_row")
     return docs.join(leaks.select(F.col("doc_id").alias("_row")).distinct(), "_row", "left_anti").select(docs.columns)
 
 
 def as_pieces(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Piece ids of the documents that are left."""
+    """Piece ids of the documents that are left, one row each; NULL texts have none."""
     return encode_texts(docs, piece_model())
 
 
