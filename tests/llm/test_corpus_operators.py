@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from rfmcat.llm import queries, sharding
-from rfmcat.llm.attention_lm import WINDOW, AttentionModel, score_texts, train_model
+from rfmcat.llm.attention_lm import WINDOW, AttentionModel, gather_counts, score_texts, train_model
 from rfmcat.llm.chat import format_conversations
 from rfmcat.llm.components import components
 from rfmcat.llm.decontamination import contaminated_documents
@@ -341,6 +341,34 @@ def test_next_piece_probabilities_sum_to_one():
     assert math.isclose(np.exp(classes + within).sum(), 1, rel_tol=1e-4)
 
 
+def trained(texts, proto):
+    return train_model(gather_counts(texts, proto), proto)
+
+
+def test_attention_improves_held_out_scores(spark):
+    from sentencepiece import SentencePieceProcessor
+
+    documents = spark.read.parquet(f"{os.environ['TEST_DATA_DIR']}/sf0.01/documents.parquet")
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 10 == 0
+    with open(MODEL_FILE, "rb") as file:
+        proto = file.read()
+    model = trained(documents.where(~held_out), proto)
+    library = SentencePieceProcessor(model_proto=proto)
+    texts = [[*library.encode((r.text or "").lower()), library.eos_id()] for r in documents.where(held_out).collect()]
+    pieces, sizes = np.concatenate(texts).astype(np.int32), np.array(list(map(len, texts)))
+    with_attention = model.score(pieces, sizes, library.eos_id()).sum()
+    # Without attention the model is a table of counts, and any place can be scored by itself.
+    model.w["seen"][:] = 0
+    without = model.score(pieces, sizes, library.eos_id())
+    assert with_attention > without.sum()
+    one = texts[int(np.argmin(sizes))]
+    follows = [library.eos_id(), *one[:-1]]
+    logits = model.w["last"][model.input_of[follows]].astype(np.float64)
+    classes = logits[np.arange(len(one)), model.class_of[one]] - np.log(np.exp(logits).sum(axis=1))
+    plain = (classes + model.log_within(np.array(follows), np.array(one))).sum() / np.log(10)
+    assert math.isclose(without[int(np.argmin(sizes))], plain, rel_tol=1e-4)
+
+
 def test_model_counts_the_pieces_of_all_texts(spark):
     from sentencepiece import SentencePieceProcessor
 
@@ -350,7 +378,7 @@ def test_model_counts_the_pieces_of_all_texts(spark):
     texts = [None, "", *(" ".join(rng.choices(known, k=n)) for n in (3, 40, 9000, *[5] * 2500))]
     pieces = [p for t in texts for p in [*library.encode(t or ""), library.eos_id()]]
     with open(MODEL_FILE, "rb") as file:
-        model = train_model(spark.createDataFrame([(t,) for t in texts], "text string").coalesce(1), file.read())
+        model = trained(spark.createDataFrame([(t,) for t in texts], "text string").coalesce(1), file.read())
     rare = [(a, b) for a, b in zip([library.eos_id(), *pieces], pieces) if model.rare_share[b]]
     size = library.vocab_size()
     assert dict(zip(model.pairs.tolist(), model.pair_counts.tolist())) == Counter(a * size + b for a, b in rare)
