@@ -51,13 +51,15 @@ def rare_differences(placed: DataFrame, sets: DataFrame, percent: int) -> DataFr
         .select("center", "node", F.size("tokens").alias("size"), apart.alias("tokens"))
         .select("center", "node", "size", F.size("tokens").alias("apart"), F.explode("tokens").alias("token"))
     )
-    counts = differences.groupBy("center", "token").agg(F.count(F.lit(1)).alias("nodes"))
+    # Tokens of one difference alone are the rarest, so they need no row to be counted in the rank.
+    shared = differences.groupBy("center", "token").agg(F.count(F.lit(1)).alias("nodes")).where("nodes > 1")
+    own = Window.partitionBy("center", "node")
+    rank = F.col("apart") - F.count(F.lit(1)).over(own) + F.row_number().over(own.orderBy("nodes", "token"))
     most = F.col("size") * (100 - percent) / percent
-    rank = F.row_number().over(Window.partitionBy("center", "node").orderBy("nodes", "token"))
     return (
-        differences.join(counts, ["center", "token"])
+        differences.join(shared, ["center", "token"])
         .withColumn("rank", rank)
-        .where((F.col("rank") <= most + 1) & (F.col("nodes") > 1))
+        .where(F.col("rank") <= most + 1)
         .select("center", "token", "node", "apart", (F.col("rank") > most / 2 + 1).alias("asks"))
     )
 
