@@ -18,11 +18,15 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from rfmcat.operators.positions import UPTO, running_positions
-from rfmcat.runtime import materialize
+from rfmcat.runtime import bounded_broadcast, materialize
+
+#: Rows of a shard that are put in order together, about.
+BUCKET_ROWS = 2_000
+#: Buckets up to which their offsets are sent to every executor.
+BROADCAST_BUCKETS = 1_000_000
 
 _ROW_BITS = 33
 
@@ -107,9 +111,18 @@ def shuffle_into_shards(rows: DataFrame, shards: int, seed: int = 0) -> DataFram
                 out[mine] = places_of_latest[at[mine]]
             yield pd.Series(out)
 
+    # Hashes put each shard in random order.  Their first bits cut it into buckets of even
+    # size, whose offsets are known before the rows are exchanged, which is done once.
+    bits = max(0, int(before[-1]) // (shards * BUCKET_ROWS)).bit_length()
     order = F.xxhash64(F.lit(seed), "place")
-    placed, _, _ = running_positions(stored.select("row", "place", shard("place").alias("shard"), order.alias("order")), ["shard"], ["order", "place"])
-    return placed.select("row.*", "shard", (F.col(UPTO) - 1).alias("slot"))
+    bucket = F.shiftrightunsigned(order, 64 - bits) if bits else F.lit(0).cast("long")
+    placed = stored.withColumns({"shard": shard("place"), "order": order, "bucket": bucket})
+    sizes = materialize(placed.groupBy("shard", "bucket").agg(F.count(F.lit(1)).alias("size")))
+    earlier = Window.partitionBy("shard").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select("shard", "bucket", F.coalesce(F.sum("size").over(earlier), F.lit(0)).alias("offset"))
+    inside = F.row_number().over(Window.partitionBy("shard", "bucket").orderBy("order", "place"))
+    slots = placed.withColumn("inside", inside).join(bounded_broadcast(offsets, BROADCAST_BUCKETS), ["shard", "bucket"])
+    return slots.select("row.*", "shard", (F.col("offset") + F.col("inside") - 1).alias("slot"))
 
 
 def write_shards(placed: DataFrame, path: str) -> None:

@@ -227,6 +227,7 @@ def test_shards_hold_every_row_however_the_table_is_read_again(spark, monkeypatc
         return materialize(df)
 
     monkeypatch.setattr(sharding, "materialize", stored)
+    monkeypatch.setattr(sharding, "BUCKET_ROWS", 100)
     try:
         placed = shuffle_into_shards(rows, 7).collect()
     finally:
