@@ -55,33 +55,3 @@ def filter_known_products(lines: DataFrame, products: DataFrame) -> DataFrame:
     """
     known = products.select(F.col("item_id").alias("_known_item")).where(F.col("_known_item").isNotNull())
     return lines.join(known, lines["product_item_id"] == known["_known_item"], "left_semi")
-
-
-def tag_runs(lines: DataFrame, runs: Sequence[Run], exclude_future: bool = True) -> DataFrame:
-    """Add ``run_date``: one copy of each line per run whose window holds it.
-
-    With one run this is a filter plus a constant.  With several, the scan is
-    bounded by the union of the windows (pushed down) and each line is copied
-    to the runs that count it, so every run is computed in the same jobs.
-    """
-    runs = list(runs)
-    if not runs:
-        raise ValueError("no runs")
-    if len(runs) == 1:
-        run = runs[0]
-        kept = filter_lookback(lines, run.cutoff_key, run.run_key if exclude_future else None)
-        return kept.withColumn("run_date", F.lit(run.run_date))
-    low = min(r.cutoff_key for r in runs)
-    high = max(r.run_key for r in runs) if exclude_future else None
-    kept = filter_lookback(lines, low, high)
-    date = F.col("date_id")
-    choices = []
-    for r in runs:
-        inside = date >= F.lit(r.cutoff_key)
-        if exclude_future:
-            inside = inside & (date <= F.lit(r.run_key))
-        choices.append(F.when(inside, F.lit(r.run_date)))
-    return (
-        kept.withColumn("run_date", F.explode(F.array(*choices)))
-        .where(F.col("run_date").isNotNull())
-    )

@@ -149,7 +149,7 @@ def repurchase_forecast(spark: SparkSession, root: str, history: int = 3) -> Dat
     inputs = Inputs.load(spark, root)
     today = inputs.today
     dates = [today - dt.timedelta(days=FORECAST_DAYS * back) for back in range(history + 1)]
-    runs = [inputs.run_for(date) for date in reversed(dates)]
+    runs = inputs.runs_for(dates[::-1])
     scored = seg.scored_segments(inputs.lines, inputs.products, inputs.scores, runs, FLAT, inputs.bridge(FLAT)).where(F.col("customer_id").isNotNull())
     purchases = category_purchases(inputs, dates[-1] + dt.timedelta(days=1), today)
     spans = F.floor((F.datediff(F.lit(today), "day")) / FORECAST_DAYS).cast("int") + 1

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 from dataclasses import dataclass, field
 from functools import cached_property
 
@@ -13,7 +14,7 @@ from rfmcat.config import ALL_LEVELS, SegmentationConfig
 from rfmcat.operators.bridge import product_bridge
 from rfmcat.operators.lines import Run
 from rfmcat.operators.scoring import Scores
-from rfmcat.plans.segmentation import resolve_run
+from rfmcat.plans.segmentation import resolve_run, resolve_runs
 from rfmcat.runtime import materialize
 from rfmcat.sources.tables import TableSet, calendar_today
 
@@ -74,6 +75,9 @@ class Inputs:
     def run_for(self, as_of: dt.date, lookback_days: int | None = None) -> Run:
         return resolve_run(self.tables.calendar_dim, as_of, lookback_days or self.lookback_days)
 
+    def runs_for(self, dates: Sequence[dt.date]) -> list[Run]:
+        return resolve_runs(self.tables.calendar_dim, dates, self.lookback_days)
+
     @property
     def lines(self) -> DataFrame:
         return self.tables.order_lines

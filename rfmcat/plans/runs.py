@@ -6,9 +6,10 @@ newest complete snapshot dated before the run, and writes the result as the
 run date's snapshot in a :class:`SnapshotStore`.  What is returned is the
 snapshot read back from storage.
 
-Replays sum the lines by day once, then score and write one run date after the
-other, each taking the stored snapshot before it as its history.  Days already
-complete in the store are skipped, so a stopped replay resumes where it stopped.
+Replays score all their run dates in one pass over the lines, then write one
+snapshot after the other, each taking the stored snapshot before it as its history.
+Days already complete in the store are skipped, so a stopped replay resumes where
+it stopped.
 """
 
 from __future__ import annotations
@@ -21,9 +22,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rfmcat.config import FLAT, HIERARCHY, SegmentationConfig
-from rfmcat.operators.bridge import attach_categories
-from rfmcat.operators.lines import Run, filter_lookback, tag_runs
-from rfmcat.operators.metrics import group_metrics
+from rfmcat.functions.dates import date_to_key
+from rfmcat.operators.lines import Run
+from rfmcat.operators.run_dates import metrics_of_runs
 from rfmcat.plans import segmentation as seg
 from rfmcat.plans.inputs import Inputs, todays_run
 from rfmcat.runtime import materialize, new_workspace
@@ -72,7 +73,7 @@ def replay(
 ) -> DataFrame:
     """Write the snapshots of ``runs`` in date order and return them stacked.
 
-    Every snapshot is complete in the store before the next run is scored, and
+    Every snapshot is complete in the store before the next one is written, and
     its history is the newest stored snapshot before it, whether this replay
     wrote that or an earlier job did.  Days the store already holds are kept.
     """
@@ -80,11 +81,10 @@ def replay(
     done = set(store.dates())
     pending = [r for r in runs if r.run_key not in done]
     if pending:
-        lines = seg.segmentation_lines(inputs.lines, inputs.products, config)
-        days = materialize(seg.category_days(lines, inputs.bridge(config), pending, config))
+        scored = seg.scored_segments(inputs.lines, inputs.products, inputs.scores, pending, config, inputs.bridge(config))
+        scored = materialize(scored, by="run_date")
         for run in pending:
-            scored = seg.score_metrics(seg.run_metrics(days, run, config), inputs.scores, [run], config)
-            rows = seg.with_history(scored, _previous(store, run.run_key), config)
+            rows = seg.with_history(scored.where(F.col("run_date") == F.lit(run.run_date)), _previous(store, run.run_key), config)
             store.write(seg.project_snapshot(rows, config), run.run_key, config.file_rows)
     return store.history([r.run_key for r in runs])
 
@@ -98,7 +98,7 @@ def scored_runs(inputs: Inputs, runs: Sequence[Run]) -> DataFrame:
 
 def daily_runs(inputs: Inputs, days: int, last: dt.date | None = None) -> list[Run]:
     end = last or inputs.today
-    return [inputs.run_for(end - dt.timedelta(days=i)) for i in reversed(range(days))]
+    return inputs.runs_for([end - dt.timedelta(days=i) for i in reversed(range(days))])
 
 
 def month_end_runs(inputs: Inputs, months: int, last: dt.date | None = None) -> list[Run]:
@@ -110,7 +110,7 @@ def month_end_runs(inputs: Inputs, months: int, last: dt.date | None = None) ->
         if day <= end:
             ends.append(day)
         y, m = (y, m - 1) if m > 1 else (y - 1, 12)
-    return [inputs.run_for(d) for d in reversed(ends)]
+    return inputs.runs_for(ends[::-1])
 
 
 # -- queries ----------------------------------------------------------------------
@@ -332,19 +332,13 @@ def late_line_recount(spark: SparkSession, root: str, months: int = 12) -> DataF
     inputs = Inputs.load(spark, root)
     runs = month_end_runs(inputs, months)
     lines = seg.segmentation_lines(inputs.lines, inputs.products, FLAT)
-    known = lines.select("customer_id", "order_id", "item_id", "date_id", "nmv", F.to_date(F.to_utc_timestamp("loaded_at", F.current_timezone())).alias("loaded"))
-    tagged = materialize(
-        attach_categories(filter_lookback(known, min(r.cutoff_key for r in runs), runs[-1].run_key), inputs.bridge(FLAT), FLAT.broadcast_rows, FLAT.type_ids)
-        .groupBy("type_id", "category_id", "customer_id", "order_id", "date_id", "loaded")
-        .agg(F.sum("nmv").cast("decimal(28,4)").alias("nmv"))
-    )
+    loaded = date_to_key(F.to_date(F.to_utc_timestamp("loaded_at", F.current_timezone()))).alias("loaded_key")
+    tagged = seg.category_lines(lines, inputs.bridge(FLAT), runs, FLAT, loaded)
 
-    def result(days: DataFrame) -> DataFrame:
-        metrics = group_metrics(days, seg.group_keys(runs))
+    def result(metrics: DataFrame) -> DataFrame:
         return seg.project_snapshot(seg.with_history(seg.score_metrics(metrics, inputs.scores, runs, FLAT), None, FLAT), FLAT)
 
-    every = tag_runs(tagged, runs)
-    changes = changed_customers(result(every.where(F.col("loaded") <= F.col("run_date"))), result(every))
+    changes = changed_customers(result(metrics_of_runs(tagged, runs, known_key="loaded_key")), result(metrics_of_runs(tagged, runs)))
     dates = spark.createDataFrame([(r.run_key,) for r in runs], "date_id int")
     counts = ["customers", "metrics_changed", "code_changed", "changed"]
     return dates.join(changes, "date_id", "left").select("date_id", *[F.coalesce(c, F.lit(0)).alias(c) for c in counts])

@@ -11,7 +11,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rfmcat.config import FLAT, HIERARCHY, SegmentationConfig
@@ -19,8 +19,9 @@ from rfmcat.functions.dates import date_to_key, key_of
 from rfmcat.operators.bridge import attach_categories, product_bridge
 from rfmcat.operators.cuts import attach_cuts, metric_cuts_bounded
 from rfmcat.operators.history import attach_previous, previous_labels
-from rfmcat.operators.lines import Run, filter_known_products, filter_lookback, filter_status, tag_runs
+from rfmcat.operators.lines import Run, filter_known_products, filter_lookback, filter_status
 from rfmcat.operators.metrics import day_totals, filter_eligible, group_metrics
+from rfmcat.operators.run_dates import metrics_of_runs
 from rfmcat.operators.scoring import Scores, attach_scores, band_metrics
 from rfmcat.runtime import materialize
 from rfmcat.sources.tables import default_scores
@@ -57,6 +58,26 @@ def resolve_run(calendar: DataFrame | None, as_of: dt.date, days: int = 750) ->
     return Run(as_of, lookback_cutoff(calendar, days, as_of))
 
 
+def resolve_runs(calendar: DataFrame, dates: Sequence[dt.date], days: int = 750) -> list[Run]:
+    """The runs of several dates, from two reads of the calendar however many there are.
+
+    Raises as :func:`lookback_cutoff` does if a date or its cutoff is missing or repeated.
+    """
+    lags: dict[dt.date, list[int]] = {}
+    for date, lag in calendar.where(F.col("calendar_date").isin(list(dates))).select("calendar_date", "day_lag").collect():
+        lags.setdefault(date, []).append(lag)
+    for date in dates:
+        if len(lags.get(date, [])) != 1 or lags[date][0] is None:
+            raise ValueError(f"the calendar must list {date} exactly once, with its day lag")
+    keys: dict[int, list[int]] = {}
+    for lag, key in calendar.where(F.col("day_lag").isin([lags[d][0] + days for d in dates])).select("day_lag", "date_id").collect():
+        keys.setdefault(lag, []).append(key)
+    for date in dates:
+        if len(keys.get(lags[date][0] + days, [])) != 1:
+            raise ValueError(f"the calendar must have exactly one row {days} days before {date}")
+    return [Run(d, int(keys[lags[d][0] + days][0])) for d in dates]
+
+
 def group_keys(runs: Sequence[Run]) -> list[str]:
     """Cut groups: per level and category, and per run date when there are several."""
     return ["run_date", "type_id", "category_id"] if len(runs) > 1 else ["type_id", "category_id"]
@@ -70,12 +91,20 @@ def segmentation_lines(lines: DataFrame, products: DataFrame, config: Segmentati
     return kept
 
 
-def category_days(lines: DataFrame, bridge: DataFrame, runs: Sequence[Run], config: SegmentationConfig) -> DataFrame:
-    """Day totals of the lines that any of ``runs`` counts, per category of the line's item."""
+def category_lines(
+    lines: DataFrame, bridge: DataFrame, runs: Sequence[Run], config: SegmentationConfig, *extra: Column
+) -> DataFrame:
+    """The lines that any of ``runs`` counts, once per category of the line's item,
+    with ``extra`` columns."""
     first = min(r.cutoff_key for r in runs)
     last = max(r.run_key for r in runs) if config.exclude_future else None
-    kept = filter_lookback(lines.select("customer_id", "order_id", "item_id", "date_id", "nmv"), first, last)
-    return day_totals(attach_categories(kept, bridge, config.broadcast_rows, config.type_ids))
+    kept = filter_lookback(lines, first, last).select("customer_id", "order_id", "item_id", "date_id", "nmv", *extra)
+    return attach_categories(kept, bridge, config.broadcast_rows, config.type_ids)
+
+
+def category_days(lines: DataFrame, bridge: DataFrame, runs: Sequence[Run], config: SegmentationConfig) -> DataFrame:
+    """Day totals of the lines that any of ``runs`` counts, per category of the line's item."""
+    return day_totals(category_lines(lines, bridge, runs, config))
 
 
 def run_metrics(days: DataFrame, run: Run, config: SegmentationConfig) -> DataFrame:
@@ -87,17 +116,12 @@ def run_metrics(days: DataFrame, run: Run, config: SegmentationConfig) -> DataFr
 def customer_metrics(lines: DataFrame, bridge: DataFrame, runs: Sequence[Run], config: SegmentationConfig) -> DataFrame:
     """Recency, frequency and monetary per (run, level, category, customer).
 
-    Several runs share one pass over the lines: these are summed by day first,
-    and only the day totals are copied to the runs whose window holds them.
+    Several runs, given in date order, share one pass over the lines.
     """
+    tagged = category_lines(lines, bridge, runs, config)
     if len(runs) > 1:
-        return group_metrics(tag_runs(category_days(lines, bridge, runs, config), runs, config.exclude_future), group_keys(runs))
-    run = runs[0]
-    kept = filter_lookback(
-        lines.select("customer_id", "order_id", "item_id", "date_id", "nmv"), run.cutoff_key, run.run_key if config.exclude_future else None
-    )
-    tagged = attach_categories(kept, bridge, config.broadcast_rows, config.type_ids)
-    return group_metrics(tagged, group_keys(runs), run.run_date)
+        return metrics_of_runs(tagged, runs, config.exclude_future)
+    return group_metrics(tagged, group_keys(runs), runs[0].run_date)
 
 
 def score_metrics(metrics: DataFrame, scores: Scores, runs: Sequence[Run], config: SegmentationConfig) -> DataFrame:

@@ -228,12 +228,11 @@ def stacked_levels(spark: SparkSession, root: str) -> DataFrame:
 
 def general_scored(inputs: Inputs, config: SegmentationConfig = FLAT) -> DataFrame:
     """Customers of ``inputs`` scored over all categories together (no catalogue join)."""
-    lines = line_ops.filter_status(inputs.lines, config.statuses).select("customer_id", "order_id", "date_id", "nmv")
-    tagged = line_ops.tag_runs(lines, [inputs.run_of(config)], config.exclude_future).select(
-        "*", F.lit(0).alias("type_id"), F.lit(0).alias("category_id")
-    )
-    metrics = group_metrics(tagged.drop("run_date"), ["type_id", "category_id"], inputs.run.run_date)
-    return seg.score_metrics(metrics, inputs.scores, [inputs.run_of(config)], config)
+    run = inputs.run_of(config)
+    lines = line_ops.completed_window_lines(inputs.lines, run, config.statuses, config.exclude_future)
+    tagged = lines.select("customer_id", "order_id", "date_id", "nmv", F.lit(0).alias("type_id"), F.lit(0).alias("category_id"))
+    metrics = group_metrics(tagged, ["type_id", "category_id"], run.run_date)
+    return seg.score_metrics(metrics, inputs.scores, [run], config)
 
 
 def rfm_all_categories(spark: SparkSession, root: str) -> DataFrame:

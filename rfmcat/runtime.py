@@ -41,16 +41,21 @@ def new_workspace(spark: SparkSession, name: str) -> str:
     return f"{shared_dir(spark).rstrip('/')}/rfmcat/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def materialize(df: DataFrame) -> DataFrame:
+def materialize(df: DataFrame, by: str | None = None) -> DataFrame:
     """Write ``df`` as a Parquet table in the shared folder and continue from it.
 
     This cuts the lineage (a lost executor never reruns the plan above it),
     computes ``df`` exactly once, and gives every later branch the same rows.
+    With ``by``, each value of that column gets a folder of its own, so that a
+    filter on it reads nothing else.
     """
     spark = df.sparkSession
     path = new_workspace(spark, "stage")
-    df.write.mode("errorifexists").parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
+    if by is None:
+        df.write.mode("errorifexists").parquet(path)
+    else:
+        df.hint("rebalance", by).write.mode("errorifexists").partitionBy(by).parquet(path)
+    return spark.read.schema(df.schema).parquet(path).select(df.columns)
 
 
 def cached_rows(df: DataFrame) -> tuple[DataFrame, int]:
