@@ -158,6 +158,18 @@ def test_paragraph_clusters_equal_comparing_all_pairs(spark, rows):
     assert {(r.doc_id, r.keep_doc_id) for r in got} == {(i, f) for i, f in first.items() if i != f}
 
 
+def test_short_benchmark_items_are_found_whole(spark):
+    # Made-up texts and items for the test.
+    documents = spark.createDataFrame(
+        [(1, "He asked: who wrote Hamlet? Who wrote Hamlet!"), (2, "who wrote it, Hamlet?"), (3, None), (4, "Who  wrote Hamlet"), (5, "Name the largest moon of Saturn")],
+        "doc_id long, text string",
+    )
+    benchmark = spark.createDataFrame(
+        [(1, "Who wrote Hamlet?"), (2, "the largest moon of"), (3, "Saturn"), (4, ""), (1, "Who wrote Hamlet?")], "item_id long, text string"
+    )
+    assert sorted(tuple(r) for r in contaminated_documents(documents, benchmark).collect()) == [(1, 1, 1, 1, 1.0), (4, 1, 1, 1, 1.0), (5, 2, 1, 1, 1.0)]
+
+
 def test_benchmark_items_are_found_inside_long_texts(spark):
     rng = random.Random(3)
     item = sentence(rng, 25, 5000)
