@@ -358,6 +358,23 @@ def trained(texts, proto):
     return train_model(gather_counts(texts, proto), proto)
 
 
+def test_windows_to_train_on_hold_every_piece(spark, documents):
+    from sentencepiece import SentencePieceProcessor
+
+    with open(MODEL_FILE, "rb") as file:
+        proto = file.read()
+    gathered = gather_counts(documents, proto).collect()
+    counted = Counter()
+    for r in gathered:
+        if r.pair is not None:
+            counted[r.pair >> 32, r.pair & 0xFFFFFFFF] += r["count"]
+    windows = np.concatenate([r.pieces for r in gathered if r.pieces is not None]).reshape(-1, WINDOW + 1)
+    trained = Counter(zip(windows[:, :-1].ravel().tolist(), windows[:, 1:].ravel().tolist()))
+    assert not counted - trained
+    end = SentencePieceProcessor(model_proto=proto).eos_id()
+    assert set(trained - counted) <= {(end, end)}  # padding
+
+
 def test_attention_improves_held_out_scores(spark):
     from sentencepiece import SentencePieceProcessor
 
