@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from rfmcat.config import FLAT, HIERARCHY, SegmentationConfig
 from rfmcat.functions.dates import date_to_key, key_of
 from rfmcat.operators.bridge import attach_categories, product_bridge
+from rfmcat.operators.customers import per_customer
 from rfmcat.operators.cuts import attach_cuts, metric_cuts_bounded
 from rfmcat.operators.history import attach_previous, previous_labels
 from rfmcat.operators.lines import Run, filter_known_products, filter_lookback, filter_status
@@ -91,15 +92,19 @@ def segmentation_lines(lines: DataFrame, products: DataFrame, config: Segmentati
     return kept
 
 
+def counted_lines(lines: DataFrame, runs: Sequence[Run], config: SegmentationConfig, *extra: Column) -> DataFrame:
+    """The lines that any of ``runs`` counts, with ``extra`` columns."""
+    first = min(r.cutoff_key for r in runs)
+    last = max(r.run_key for r in runs) if config.exclude_future else None
+    return filter_lookback(lines, first, last).select("customer_id", "order_id", "item_id", "date_id", "nmv", *extra)
+
+
 def category_lines(
     lines: DataFrame, bridge: DataFrame, runs: Sequence[Run], config: SegmentationConfig, *extra: Column
 ) -> DataFrame:
     """The lines that any of ``runs`` counts, once per category of the line's item,
     with ``extra`` columns."""
-    first = min(r.cutoff_key for r in runs)
-    last = max(r.run_key for r in runs) if config.exclude_future else None
-    kept = filter_lookback(lines, first, last).select("customer_id", "order_id", "item_id", "date_id", "nmv", *extra)
-    return attach_categories(kept, bridge, config.broadcast_rows, config.type_ids)
+    return attach_categories(counted_lines(lines, runs, config, *extra), bridge, config.broadcast_rows, config.type_ids)
 
 
 def category_days(lines: DataFrame, bridge: DataFrame, runs: Sequence[Run], config: SegmentationConfig) -> DataFrame:
@@ -110,7 +115,7 @@ def category_days(lines: DataFrame, bridge: DataFrame, runs: Sequence[Run], conf
 def run_metrics(days: DataFrame, run: Run, config: SegmentationConfig) -> DataFrame:
     """Metrics of one run from day totals."""
     kept = filter_lookback(days, run.cutoff_key, run.run_key if config.exclude_future else None)
-    return group_metrics(kept, ["type_id", "category_id"], run.run_date)
+    return per_customer(kept, lambda rows: group_metrics(rows, ["type_id", "category_id"], run.run_date))
 
 
 def customer_metrics(lines: DataFrame, bridge: DataFrame, runs: Sequence[Run], config: SegmentationConfig) -> DataFrame:
@@ -118,10 +123,14 @@ def customer_metrics(lines: DataFrame, bridge: DataFrame, runs: Sequence[Run], c
 
     Several runs, given in date order, share one pass over the lines.
     """
-    tagged = category_lines(lines, bridge, runs, config)
-    if len(runs) > 1:
-        return metrics_of_runs(tagged, runs, config.exclude_future)
-    return group_metrics(tagged, group_keys(runs), runs[0].run_date)
+
+    def metrics(kept: DataFrame) -> DataFrame:
+        tagged = attach_categories(kept, bridge, config.broadcast_rows, config.type_ids)
+        if len(runs) > 1:
+            return metrics_of_runs(tagged, runs, config.exclude_future)
+        return group_metrics(tagged, group_keys(runs), runs[0].run_date)
+
+    return per_customer(counted_lines(lines, runs, config), metrics)
 
 
 def score_metrics(metrics: DataFrame, scores: Scores, runs: Sequence[Run], config: SegmentationConfig) -> DataFrame:
