@@ -23,6 +23,8 @@ from pyspark.sql import functions as F
 
 from rfmcat.config import FLAT, HIERARCHY, SegmentationConfig
 from rfmcat.functions.dates import date_to_key
+from rfmcat.operators.bridge import attach_categories
+from rfmcat.operators.customers import large_customers, per_customer
 from rfmcat.operators.lines import Run
 from rfmcat.operators.run_dates import metrics_of_runs
 from rfmcat.plans import segmentation as seg
@@ -333,12 +335,17 @@ def late_line_recount(spark: SparkSession, root: str, months: int = 12) -> DataF
     runs = month_end_runs(inputs, months)
     lines = seg.segmentation_lines(inputs.lines, inputs.products, FLAT)
     loaded = date_to_key(F.to_date(F.to_utc_timestamp("loaded_at", F.current_timezone()))).alias("loaded_key")
-    tagged = seg.category_lines(lines, inputs.bridge(FLAT), runs, FLAT, loaded)
+    kept, bridge = seg.counted_lines(lines, runs, FLAT, loaded), inputs.bridge(FLAT)
+    apart = large_customers(kept)
 
-    def result(metrics: DataFrame) -> DataFrame:
+    def result(known_key: str | None) -> DataFrame:
+        def of_lines(rows: DataFrame) -> DataFrame:
+            return metrics_of_runs(attach_categories(rows, bridge, FLAT.broadcast_rows, FLAT.type_ids), runs, known_key=known_key)
+
+        metrics = per_customer(kept, of_lines, apart)
         return seg.project_snapshot(seg.with_history(seg.score_metrics(metrics, inputs.scores, runs, FLAT), None, FLAT), FLAT)
 
-    changes = changed_customers(result(metrics_of_runs(tagged, runs, known_key="loaded_key")), result(metrics_of_runs(tagged, runs)))
+    changes = changed_customers(result("loaded_key"), result(None))
     dates = spark.createDataFrame([(r.run_key,) for r in runs], "date_id int")
     counts = ["customers", "metrics_changed", "code_changed", "changed"]
     return dates.join(changes, "date_id", "left").select("date_id", *[F.coalesce(c, F.lit(0)).alias(c) for c in counts])
