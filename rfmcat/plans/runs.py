@@ -18,13 +18,13 @@ import calendar as pycal
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rfmcat.config import FLAT, HIERARCHY, SegmentationConfig
 from rfmcat.functions.dates import date_to_key
 from rfmcat.operators.bridge import attach_categories
-from rfmcat.operators.customers import large_customers, per_customer
+from rfmcat.operators.customers import per_customer, spread_of
 from rfmcat.operators.lines import Run
 from rfmcat.operators.run_dates import metrics_of_runs
 from rfmcat.plans import segmentation as seg
@@ -72,19 +72,23 @@ def replay(
     config: SegmentationConfig,
     store: SnapshotStore,
     runs: Sequence[Run],
+    lines: DataFrame | None = None,
+    known: Column | None = None,
 ) -> DataFrame:
     """Write the snapshots of ``runs`` in date order and return them stacked.
 
     Every snapshot is complete in the store before the next one is written, and
     its history is the newest stored snapshot before it, whether this replay
-    wrote that or an earlier job did.  Days the store already holds are kept.
+    wrote that or an earlier job did.  Days the store already holds are kept.  With
+    ``known``, the date key from which each of ``lines`` was known, no run counts
+    a line before that day.
     """
     runs = sorted(runs, key=lambda r: r.run_date)
     done = set(store.dates())
     pending = [r for r in runs if r.run_key not in done]
     if pending:
-        scored = seg.scored_segments(inputs.lines, inputs.products, inputs.scores, pending, config, inputs.bridge(config))
-        scored = materialize(scored, by="run_date")
+        source = inputs.lines if lines is None else lines
+        scored = seg.scored_segments(source, inputs.products, inputs.scores, pending, config, inputs.bridge(config), known)
         for run in pending:
             rows = seg.with_history(scored.where(F.col("run_date") == F.lit(run.run_date)), _previous(store, run.run_key), config)
             store.write(seg.project_snapshot(rows, config), run.run_key, config.file_rows)
@@ -336,13 +340,13 @@ def late_line_recount(spark: SparkSession, root: str, months: int = 12) -> DataF
     lines = seg.segmentation_lines(inputs.lines, inputs.products, FLAT)
     loaded = date_to_key(F.to_date(F.to_utc_timestamp("loaded_at", F.current_timezone()))).alias("loaded_key")
     kept, bridge = seg.counted_lines(lines, runs, FLAT, loaded), inputs.bridge(FLAT)
-    apart = large_customers(kept)
+    spread = spread_of(kept)
 
     def result(known_key: str | None) -> DataFrame:
         def of_lines(rows: DataFrame) -> DataFrame:
             return metrics_of_runs(attach_categories(rows, bridge, FLAT.broadcast_rows, FLAT.type_ids), runs, known_key=known_key)
 
-        metrics = per_customer(kept, of_lines, apart)
+        metrics = per_customer(kept, of_lines, spread)
         return seg.project_snapshot(seg.with_history(seg.score_metrics(metrics, inputs.scores, runs, FLAT), None, FLAT), FLAT)
 
     changes = changed_customers(result("loaded_key"), result(None))

@@ -109,7 +109,12 @@ def category_lines(
 
 def category_days(lines: DataFrame, bridge: DataFrame, runs: Sequence[Run], config: SegmentationConfig) -> DataFrame:
     """Day totals of the lines that any of ``runs`` counts, per category of the line's item."""
-    return day_totals(category_lines(lines, bridge, runs, config))
+    return totals_per_day(counted_lines(lines, runs, config), bridge, config)
+
+
+def totals_per_day(lines: DataFrame, bridge: DataFrame, config: SegmentationConfig) -> DataFrame:
+    """Day totals of all ``lines``, which are exchanged before they are repeated per category."""
+    return per_customer(lines, lambda rows: day_totals(attach_categories(rows, bridge, config.broadcast_rows, config.type_ids)))
 
 
 def run_metrics(days: DataFrame, run: Run, config: SegmentationConfig) -> DataFrame:
@@ -118,30 +123,38 @@ def run_metrics(days: DataFrame, run: Run, config: SegmentationConfig) -> DataFr
     return per_customer(kept, lambda rows: group_metrics(rows, ["type_id", "category_id"], run.run_date))
 
 
-def customer_metrics(lines: DataFrame, bridge: DataFrame, runs: Sequence[Run], config: SegmentationConfig) -> DataFrame:
+def customer_metrics(
+    lines: DataFrame, bridge: DataFrame, runs: Sequence[Run], config: SegmentationConfig, known: Column | None = None
+) -> DataFrame:
     """Recency, frequency and monetary per (run, level, category, customer).
 
-    Several runs, given in date order, share one pass over the lines.
+    Several runs, given in date order, share one pass over the lines.  With
+    ``known``, a date key, a line counts from that day on only.
     """
+    extra = [] if known is None else [known.alias("known_key")]
 
     def metrics(kept: DataFrame) -> DataFrame:
         tagged = attach_categories(kept, bridge, config.broadcast_rows, config.type_ids)
-        if len(runs) > 1:
-            return metrics_of_runs(tagged, runs, config.exclude_future)
+        if len(runs) > 1 or extra:
+            return metrics_of_runs(tagged, runs, config.exclude_future, "known_key" if extra else None)
         return group_metrics(tagged, group_keys(runs), runs[0].run_date)
 
-    return per_customer(counted_lines(lines, runs, config), metrics)
+    return per_customer(counted_lines(lines, runs, config, *extra), metrics)
 
 
 def score_metrics(metrics: DataFrame, scores: Scores, runs: Sequence[Run], config: SegmentationConfig) -> DataFrame:
     """Eligible customers with their bands and segment code.
 
     The eligible rows feed both the cuts and the banding, so they are written
-    once to the shared checkpoint folder and both branches read that copy.
+    once to the shared checkpoint folder and both branches read that copy.  Of
+    several runs each can be read alone.
     """
     keys = group_keys(runs)
-    eligible = materialize(filter_eligible(metrics, config.min_orders, config.max_recency))
+    several = len(runs) > 1
+    eligible = materialize(filter_eligible(metrics, config.min_orders, config.max_recency), by="run_date" if several else None)
     cuts, bound = metric_cuts_bounded(eligible, keys, config)
+    if several:
+        cuts = materialize(cuts)
     banded = band_metrics(attach_cuts(eligible, cuts, keys, config.broadcast_rows, bound), config)
     scored = attach_scores(banded, scores.recency, scores.frequency, scores.monetary, config.broadcast_rows)
     return scored.select("run_date", "type_id", "category_id", "customer_id", *METRICS, *BANDS, "segment_code")
@@ -154,11 +167,13 @@ def scored_segments(
     runs: Sequence[Run],
     config: SegmentationConfig,
     bridge: DataFrame | None = None,
+    known: Column | None = None,
 ) -> DataFrame:
-    """Scored segments of every run in ``runs``, without history."""
+    """Scored segments of every run in ``runs``, without history; ``known`` as in
+    :func:`customer_metrics`."""
     if bridge is None:
         bridge = materialize(product_bridge(products, config.levels))
-    metrics = customer_metrics(segmentation_lines(lines, products, config), bridge, runs, config)
+    metrics = customer_metrics(segmentation_lines(lines, products, config), bridge, runs, config, known)
     return score_metrics(metrics, scores, runs, config)
 
 

@@ -5,7 +5,8 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from rfmcat.config import HIERARCHY
-from rfmcat.operators.customers import large_customers, per_customer
+from rfmcat.operators import customers
+from rfmcat.operators.customers import large_customers, per_customer, spread_of
 from rfmcat.operators.lines import Run
 from rfmcat.operators.metrics import group_metrics
 from rfmcat.plans.segmentation import customer_metrics
@@ -40,3 +41,11 @@ def test_lines_are_exchanged_by_customer_before_they_are_repeated_per_level(spar
     exchanges = [line for line in plan.splitlines() if "Exchange hashpartitioning(" in line]
     # One for most customers; two for the large ones, by order and then by customer.
     assert len(exchanges) == 3 and sum("hashpartitioning(customer_id" in line for line in exchanges) == 1
+
+
+def test_more_lines_are_dealt_to_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(customers, "LINES_A_TASK", 100)
+    lines = made_up_lines(spark).where("customer_id is not null")
+    spread = spread_of(lines)
+    assert spread.tasks == -(-lines.count() // 100)
+    assert per_customer(lines, lambda rows: rows, spread).rdd.getNumPartitions() >= spread.tasks
