@@ -1,10 +1,11 @@
 """Discrete percentiles per group: the value at position ceil(p * n).
 
-``exact_percentiles`` counts each distinct value once per group and picks,
-for each requested p, the value whose range of positions holds ceil(p * n).
-The ranges come from :func:`running_positions`, which never holds a group in
-one task.  Positions are computed in exact decimal arithmetic, so p = 0.07 over 100 values is
-position 7, and the cut is always one of the input values, in full precision.
+``exact_percentiles`` first counts the values of each group in narrow stretches of
+the number line, which shows in which stretch the position ceil(p * n) lies.  Only
+the values of these stretches are then put in order, by :func:`running_positions`,
+which never holds a group in one task.  Positions are computed in exact decimal
+arithmetic, so p = 0.07 over 100 values is position 7, and the cut is always one of
+the input values, in full precision.
 
 ``approx_percentiles`` is the fast path for very large groups: Spark's
 mergeable quantile sketch, whose rank error is at most n / accuracy.
@@ -15,13 +16,15 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from decimal import Decimal
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rfmcat.operators.positions import UPTO, WEIGHT, running_positions
-from rfmcat.runtime import small_table
+from rfmcat.runtime import cached_rows, small_table
 
 P_TYPE = "decimal(9,6)"
+#: Stretches of values for each factor of e; more make more counts, fewer leave more values to order.
+STRETCHES = 50
 
 
 def _probability_expr(probabilities: Sequence[Decimal] | Mapping[str, Sequence[Decimal]], by: str | None):
@@ -44,14 +47,23 @@ def _rank() -> Column:
     return F.greatest(F.ceil(F.col("p") * F.col("_total").cast("decimal(20,0)")).cast("long"), F.lit(1).cast("long"))
 
 
-def _targets(totals: DataFrame, groups: list[str], probabilities, by: str | None, prefix: str) -> DataFrame:
-    """One row per group and p with its rank; group columns get ``prefix``."""
-    wanted = totals.select(
-        *[F.col(g).alias(f"{prefix}{g}") for g in groups],
-        "_total",
-        F.explode(_probability_expr(probabilities, by)).alias("p"),
-    )
-    return wanted.withColumn("_rank", _rank())
+def _stretch(value: Column) -> Column:
+    """The stretch of numbers that holds ``value``; it never falls while the value rises."""
+    number = value.cast("double")
+    return F.signum(number) * F.rint(F.log1p(F.abs(number)) * STRETCHES)
+
+
+def _targets(values: DataFrame, groups: list[str], probabilities, by: str | None) -> DataFrame:
+    """One row per group and p: its ``_stretch`` and the ``_rank`` of its cut in there."""
+    counts = values.groupBy(*groups, "_stretch").agg(F.count(F.lit(1)).alias("_count"))
+    # A group has a few thousand stretches at most, however many values there are.
+    whole = Window.partitionBy(*groups)
+    upto = F.sum("_count").over(whole.orderBy("_stretch").rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    placed = counts.select("*", upto.alias("_end"), F.sum("_count").over(whole).alias("_total"))
+    ranked = placed.select("*", F.explode(_probability_expr(probabilities, by)).alias("p")).withColumn("_rank", _rank())
+    start = F.col("_end") - F.col("_count")
+    inside = ranked.where((F.col("_rank") > start) & (F.col("_rank") <= F.col("_end")))
+    return inside.select(*[F.col(g).alias(f"_w_{g}") for g in groups], F.col("_stretch").alias("_w__stretch"), "p", (F.col("_rank") - start).alias("_rank"))
 
 
 def exact_percentiles_bounded(
@@ -66,21 +78,21 @@ def exact_percentiles_bounded(
     """:func:`exact_percentiles` plus a proven upper bound on the number of
     groups in the result, known without counting it."""
     groups = list(group_cols)
-    counts = df.where(F.col(value_col).isNotNull()).groupBy(*groups, value_col).agg(F.count(F.lit(1)).alias("_count"))
-    positioned, totals, group_bound = running_positions(
-        counts, groups, [value_col], weight_col="_count", slices=slices, broadcast_rows=broadcast_rows
-    )
-    wanted = _targets(totals, groups, probabilities, by, "_w_")
-    # At most one row per group and probability.
-    most_ps = max(len(v) for v in probabilities.values()) if isinstance(probabilities, Mapping) else len(probabilities)
-    if group_bound * most_ps <= broadcast_rows:
+    values = df.where(F.col(value_col).isNotNull()).select(*groups, value_col, _stretch(F.col(value_col)).alias("_stretch"))
+    wanted, n_wanted = cached_rows(_targets(values, groups, probabilities, by))
+    if n_wanted <= broadcast_rows:
         wanted = F.broadcast(wanted)
 
-    cond = (F.col("_rank") <= F.col(UPTO)) & (F.col("_rank") > F.col(UPTO) - F.col(WEIGHT))
-    for g in groups:
-        cond = cond & F.col(g).eqNullSafe(F.col(f"_w_{g}"))
-    cuts = positioned.join(wanted, cond, "inner").select(*groups, "p", F.col(value_col).alias("cut"))
-    return cuts, group_bound
+    parts = [*groups, "_stretch"]
+    same = F.lit(True)
+    for g in parts:
+        same = same & F.col(g).eqNullSafe(F.col(f"_w_{g}"))
+    near = values.join(wanted, same, "left_semi")
+    counts = near.groupBy(*parts, value_col).agg(F.count(F.lit(1)).alias("_count"))
+    positioned, _, _ = running_positions(counts, parts, [value_col], weight_col="_count", slices=slices, broadcast_rows=broadcast_rows)
+    at = (F.col("_rank") <= F.col(UPTO)) & (F.col("_rank") > F.col(UPTO) - F.col(WEIGHT))
+    cuts = positioned.join(wanted, same & at, "inner").select(*groups, "p", F.col(value_col).alias("cut"))
+    return cuts, n_wanted
 
 
 def exact_percentiles(

@@ -7,8 +7,9 @@ from decimal import Decimal
 
 from pyspark.sql import functions as F
 
+from rfmcat.operators import percentiles
 from rfmcat.operators.percentiles import approx_percentiles, exact_percentiles
-from rfmcat.operators.positions import number_rows
+from rfmcat.operators.positions import number_rows, running_positions
 
 PS = [Decimal("0.02"), Decimal("0.07"), Decimal("0.13"), Decimal("0.5"), Decimal("0.87"), Decimal("0.98"), Decimal("1")]
 
@@ -76,3 +77,17 @@ def test_number_rows_is_consecutive_and_follows_order(spark):
     assert [r.row_num for r in numbered] == list(range(1, 301))
     expected = sorted(rows, key=lambda t: (t[0] is not None, t[0] if t[0] is not None else 0, t[1]))
     assert [(r.c, r.k) for r in numbered] == expected
+
+
+def test_only_values_near_a_cut_are_put_in_order(spark, monkeypatch):
+    ordered = []
+
+    def counting(rows, *args, **kwargs):
+        ordered.append(rows.count())
+        return running_positions(rows, *args, **kwargs)
+
+    monkeypatch.setattr(percentiles, "running_positions", counting)
+    df = spark.range(1, 50_001).select(F.lit(1).alias("g"), (F.col("id") - 20_000).cast("decimal(28,4)").alias("v"))
+    cuts = {r.p: r.cut for r in exact_percentiles(df, ["g"], "v", [Decimal("0.1"), Decimal("0.4"), Decimal("0.9")]).collect()}
+    assert sorted(cuts.values()) == [-15_000, 0, 25_000]
+    assert ordered[0] < 2_500
