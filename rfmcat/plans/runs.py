@@ -34,6 +34,10 @@ from rfmcat.schemas import snapshot_schema
 from rfmcat.sources.snapshots import SnapshotStore
 
 
+#: Runs whose marks fit one number.
+_RUNS_A_WORD = 62
+
+
 def snapshot_store(spark: SparkSession, root: str, config: SegmentationConfig) -> SnapshotStore:
     return SnapshotStore(spark, root, snapshot_schema(config.flat))
 
@@ -233,20 +237,19 @@ def code_tenure(history: DataFrame, run_keys: Sequence[int]) -> DataFrame:
     """For each (category, customer) of the last run: how many consecutive
     runs, ending with the last, scored it with its current code.
 
-    Runs are numbered 1..N in ``run_keys`` order; a window per customer and
-    category holds at most N rows.
+    Each code that a customer had is one row with a bit for every run, the newest
+    last; the ones at its end are the runs asked for.
     """
-    keys = list(run_keys)
-    n = len(keys)
-    pos = F.array_position(F.array(*[F.lit(k) for k in keys]), F.col("date_id")).cast("int")
-    labels = history.select("date_id", "category_id", "customer_id", "segment_code").distinct()
-    final = labels.where((F.col("date_id") == F.lit(keys[-1])) & F.col("customer_id").isNotNull()).drop("date_id")
-    same = labels.join(final, ["category_id", "customer_id", "segment_code"], "inner").withColumn("_pos", pos)
-    newest_first = Window.partitionBy("category_id", "customer_id", "segment_code").orderBy(F.col("_pos").desc())
-    streak = same.withColumn("_rank", F.row_number().over(newest_first))
-    return streak.groupBy("category_id", "customer_id", "segment_code").agg(
-        F.count(F.when(F.col("_pos") + F.col("_rank") - 1 == F.lit(n), 1)).cast("int").alias("tenure_days")
-    )
+    n = len(run_keys)
+    back = F.lit(n) - F.array_position(F.array(*[F.lit(k) for k in run_keys]), F.col("date_id")).cast("int")
+    words = range((n - 1) // _RUNS_A_WORD, -1, -1)
+    bits = [F.when(F.floor(back / _RUNS_A_WORD) == w, F.call_function("shiftleft", F.lit(1).cast("long"), back % _RUNS_A_WORD)) for w in words]
+    keys = ["category_id", "customer_id", "segment_code"]
+    named = history.where(F.col("date_id").isin(list(run_keys))).dropna(subset=keys)
+    codes = named.groupBy(*keys).agg(*[F.coalesce(F.bit_or(b), F.lit(0)).alias(f"_{w}") for w, b in zip(words, bits)])
+    kept = F.concat(*[F.lpad(F.bin(f"_{w}"), _RUNS_A_WORD, "0") for w in words])
+    tenure = F.length(kept) - F.length(F.rtrim(kept, F.lit("1")))
+    return codes.select(*keys, tenure.cast("int").alias("tenure_days")).where("tenure_days > 0")
 
 
 def segment_tenure(spark: SparkSession, root: str, days: int = 30) -> DataFrame:

@@ -11,6 +11,7 @@ from rfmcat.functions.dates import key_of
 from rfmcat.operators.lines import Run, filter_lookback
 from rfmcat.operators.metrics import group_metrics
 from rfmcat.operators.run_dates import metrics_of_runs
+from rfmcat.plans.runs import code_tenure
 
 START = dt.date(2024, 1, 1)
 SCHEMA = "type_id int, category_id int, customer_id bigint, order_id bigint, date_id int, nmv decimal(18,4), loaded_key int"
@@ -72,3 +73,12 @@ def test_no_lines_and_runs_out_of_order(spark, lines):
     for runs in ([], [run(21, 5), run(20, 5)], [run(20, 5), run(21, 9)]):
         with pytest.raises(ValueError):
             metrics_of_runs(lines, runs)
+
+
+def test_tenure_counts_the_last_runs_with_the_code_of_the_last(spark):
+    keys = list(range(1, 71))
+    stays = {1: range(1, 71), 2: range(3, 71), 3: [*range(1, 60), *range(61, 71)], 4: range(1, 70), 5: [70]}
+    rows = [(k, 1, customer, 555) for customer, runs in stays.items() for k in runs] + [(70, 1, None, 555), (69, 1, 5, 111)]
+    tenure = code_tenure(spark.createDataFrame(rows, "date_id int, category_id int, customer_id long, segment_code int"), keys)
+    assert {r.customer_id: r.tenure_days for r in tenure.collect()} == {1: 70, 2: 68, 3: 10, 5: 1}
+    assert "Join" not in tenure._jdf.queryExecution().executedPlan().toString()
