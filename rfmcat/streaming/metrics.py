@@ -18,10 +18,8 @@ from pyspark.sql import types as T
 
 from rfmcat.config import SegmentationConfig
 from rfmcat.functions.dates import is_valid_key
-from rfmcat.operators.bridge import attach_categories
 from rfmcat.operators.lines import Run
-from rfmcat.operators.metrics import day_totals
-from rfmcat.plans.segmentation import run_metrics, segmentation_lines
+from rfmcat.plans.segmentation import run_metrics, segmentation_lines, totals_per_day
 from rfmcat.sources.snapshots import SnapshotStore
 
 DAY_TOTALS = T.StructType(
@@ -64,10 +62,8 @@ def start_metrics_stream(
 
     def add(batch: DataFrame, batch_id: int) -> None:
         lines = segmentation_lines(batch, products, config).where(is_valid_key("date_id"))
-        tagged = attach_categories(
-            lines.select("customer_id", "order_id", "item_id", "date_id", "nmv"), bridge, config.broadcast_rows, config.type_ids
-        )
-        totals.write(day_totals(tagged), batch_id)
+        lines = lines.select("customer_id", "order_id", "item_id", "date_id", "nmv")
+        totals.write(totals_per_day(lines, bridge, config), batch_id)
         if on_refresh is not None:
             on_refresh(batch_id)
 
