@@ -17,6 +17,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
+from rfmcat.llm import pieces as pieces_module
 from rfmcat.llm import queries, sharding
 from rfmcat.llm.attention_lm import WINDOW, AttentionModel, gather_counts, score_texts, train_model
 from rfmcat.llm.chat import format_conversations
@@ -338,6 +339,18 @@ def test_scores_learn_from_the_marked_rows_only(spark, documents, rows):
             assert math.isclose(r.base_score, base, rel_tol=1e-9) and r.score < 0
 
 
+def test_kept_words_are_bounded_and_frequent_ones_stay(monkeypatch):
+    monkeypatch.setattr(pieces_module, "CACHED", 50)
+    model = PieceTransducer.load(MODEL_FILE)
+    searched = Counter()
+    path = model.path
+    monkeypatch.setattr(model, "path", lambda text: searched.update([text]) or path(text))
+    for i in range(1000):
+        model.encode(f"often word{i}")
+        assert len(model.words) + len(model.earlier_words) <= 100
+    assert searched["\u2581often"] == 1
+
+
 def test_next_piece_probabilities_sum_to_one():
     pieces = np.random.default_rng(4).zipf(1.3, 3000).astype(np.int64) % 60
     model = AttentionModel(np.bincount(pieces, minlength=60), classes=8, inputs=16)
