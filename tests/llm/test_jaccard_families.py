@@ -7,7 +7,7 @@ from collections import Counter
 import pytest
 
 from rfmcat.llm import jaccard_join
-from rfmcat.llm.jaccard_join import ngram_components
+from rfmcat.llm.jaccard_join import common_centers, ngram_components
 
 
 def family(size, words, edits, seed):
@@ -54,3 +54,12 @@ def test_families_keep_their_links(spark, monkeypatch, edits):
     found = ngram_components(table, width=3, percent=90, rows=4)
     assert Counter((r.doc_id, r.component_id) for r in found.collect()) == plain_roots(texts, 3, 90)
     assert sum(compared) < len(texts) ** 2 / 10
+
+
+def test_linked_centers_stand_behind_one(spark):
+    """A node in buckets with several centers of one family is set against one of them only."""
+    rows = [(1, 10, 10, 2, 10), (1, 20, 10, 5, 20), (2, 11, 11, 1, 10), (2, 20, 11, 5, 20), (2, 21, 11, 5, 10), (3, 30, 30, 0, 30), (3, 20, 30, 5, 20)]
+    found = common_centers(spark.createDataFrame(rows, "band long, node long, center long, lone long, root long"))
+    assert sorted(map(tuple, found.collect())) == [
+        (10, 11, False), (11, 11, False), (20, 11, True), (20, 30, True), (21, 11, False), (30, 30, False)
+    ]
