@@ -197,6 +197,24 @@ def test_pieces_equal_the_librarys_and_decode_back(spark, rows):
     assert {r.doc_id: r.text for r in decode_pieces(encoded, model).collect()} == dict(enumerate(texts))
 
 
+def test_search_weighs_little_beside_its_path():
+    from sentencepiece import SentencePieceProcessor
+
+    rng = random.Random(9)
+    syllables = ["th", "in", "er", "wh", "ou", "ea", "st", "an", "q"]
+    model, library = PieceTransducer.load(MODEL_FILE), SentencePieceProcessor(model_file=MODEL_FILE)
+    words = ["".join(rng.choices(syllables, k=rng.randint(1, 9))) for _ in range(2000)]  # made up for the test
+    weighed, pieces = Counter(), 0
+    weight = model.weight
+    model.weight = lambda left, right: weighed.update([(left, right)]) or weight(left, right)
+    for word in words:
+        model.pairs.clear()
+        found = model.encode(word)
+        assert found == library.encode(word)
+        pieces += len(found)
+    assert weighed.total() < 2 * pieces
+
+
 def test_word_probability_sums_over_all_segmentations():
     model = LanguageModel(["a", "b", "ab", "ba"], ["x"])
     p = model.probabilities[0, 0]
